@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stampbook.functions.editscript import edit_script_column
+from stampbook.operators.joins import keep_small
 from stampbook.operators.ordering import top_n_per_group
 
 MAX_CANDIDATES = 5
@@ -78,7 +79,8 @@ def fuzzy_candidates(
 
 def set_heads(set_objects: DataFrame, sets: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """(first ``length`` elements of each set with 0-based ``i``, per-set length and last element time)."""
-    rows = set_objects.join(sets.select(*SET_KEY).distinct(), SET_KEY, "left_semi")
+    keys, _ = keep_small(sets.select(*SET_KEY).distinct())
+    rows = set_objects.join(keys, SET_KEY, "left_semi")
     heads = top_n_per_group(rows, SET_KEY, ["timestamp", "id"], max(int(length), 1), "_r")
     heads = heads.select(*SET_KEY, (F.col("_r") - 1).alias("i"), "object_cid", "timestamp")
     stats = rows.groupBy(*SET_KEY).agg(
@@ -96,7 +98,8 @@ def _max_int(df: DataFrame, expr: Column) -> int:
 def head_matches(criteria: DataFrame, set_objects: DataFrame, freshness_ms: int) -> DataFrame:
     """Sets whose first n elements equal the time-ordered list, ranked by total timestamp distance."""
     c = clean_criteria(criteria)
-    cands = head_candidates(criteria, set_objects)
+    # Candidates are at most five per list and feed two joins below.
+    cands = head_candidates(criteria, set_objects).persist()
     max_n = _max_int(c, F.col("n"))
     heads, stats = set_heads(set_objects, cands, max_n)
     crit = c.select("criteria_id", "i", "n", F.col("object_cid").alias("_c_cid"), F.col("timestamp").alias("_c_ts"))
@@ -122,16 +125,24 @@ def head_matches(criteria: DataFrame, set_objects: DataFrame, freshness_ms: int)
     )
 
 
-def _fuzzy_pairs(criteria: DataFrame, set_objects: DataFrame, tolerance: float):
+def fuzzy_head_length(criteria: DataFrame, tolerance: float) -> int:
+    """Elements of each candidate set needed for fuzzy ranking: max over lists of 2n + m."""
+    sizes = criteria.dropDuplicates(["criteria_id", "pos"]).groupBy("criteria_id").agg(F.count(F.lit(1)).alias("n"))
+    _, allowed = tolerance_terms(F.col("n"), tolerance)
+    return _max_int(sizes, 2 * F.col("n") + allowed)
+
+
+def _fuzzy_pairs(criteria: DataFrame, set_objects: DataFrame, tolerance: float, head_len: int | None = None):
     c = clean_criteria(criteria)
-    cands = fuzzy_candidates(criteria, set_objects, tolerance)
+    cands = fuzzy_candidates(criteria, set_objects, tolerance).persist()
     _, allowed = tolerance_terms(F.col("n"), tolerance)
     lists = c.groupBy("criteria_id").agg(
         F.array_sort(F.collect_list(F.struct("timestamp", "pos", "object_cid"))).alias("_a"),
         F.count(F.lit(1)).alias("n"),
     ).select("criteria_id", F.col("_a.object_cid").alias("_a"), "n", allowed.alias("m"))
     # Heads long enough for the truncated sequence (n + m) and for the projected index (at most 2n + m - 1).
-    head_len = _max_int(lists, 2 * F.col("n") + F.col("m"))
+    if head_len is None:
+        head_len = fuzzy_head_length(criteria, tolerance)
     heads, stats = set_heads(set_objects, cands, head_len)
     head_arrays = heads.groupBy(*SET_KEY).agg(
         F.array_sort(F.collect_list(F.struct("i", "object_cid", "timestamp"))).alias("_h")
@@ -163,9 +174,12 @@ def _project(ops: Column, start: Column) -> Column:
     )
 
 
-def fuzzy_matches(criteria: DataFrame, set_objects: DataFrame, freshness_ms: int, tolerance: float = 0.2) -> DataFrame:
+def fuzzy_matches(
+    criteria: DataFrame, set_objects: DataFrame, freshness_ms: int, tolerance: float = 0.2,
+    head_len: int | None = None,
+) -> DataFrame:
     """Fuzzy candidates ranked by the edits inside the list's projected span: rank = 1 - edits / n."""
-    pairs = _fuzzy_pairs(criteria, set_objects, tolerance)
+    pairs = _fuzzy_pairs(criteria, set_objects, tolerance, head_len)
     ops = F.col("_e.operations")
     pairs = pairs.withColumn("_p", _project(ops, (F.col("n") - 1).cast("int")))
     pairs = pairs.withColumn("_hits", F.size(F.filter(ops, lambda o: o["pos"] <= F.col("_p"))))
@@ -185,8 +199,12 @@ def fuzzy_matches(criteria: DataFrame, set_objects: DataFrame, freshness_ms: int
 
 def match_sets(criteria: DataFrame, set_objects: DataFrame, freshness_ms: int, tolerance: float = 0.2) -> DataFrame:
     """Head matches where a list has any; fuzzy matches for the other lists; tagged by strategy."""
-    head = head_matches(criteria, set_objects, freshness_ms).withColumn("strategy", F.lit("head"))
+    # Head results are at most five rows per list; keeping them avoids planning the head job twice.
+    head = head_matches(criteria, set_objects, freshness_ms).withColumn("strategy", F.lit("head")).persist()
     rest = criteria.join(head.select("criteria_id").distinct(), "criteria_id", "left_anti")
-    fuzzy = fuzzy_matches(rest, set_objects, freshness_ms, tolerance).withColumn("strategy", F.lit("fuzzy"))
+    head_len = fuzzy_head_length(criteria, tolerance)
+    fuzzy = fuzzy_matches(rest, set_objects, freshness_ms, tolerance, head_len).withColumn(
+        "strategy", F.lit("fuzzy")
+    )
     cols = ["criteria_id", "strategy", *MATCH_COLUMNS[1:]]
     return head.select(*cols).unionByName(fuzzy.select(*cols))
