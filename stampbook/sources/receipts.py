@@ -52,8 +52,12 @@ def _explode_events(receipts: DataFrame) -> DataFrame:
     return logs.where(F.col("log.event").isin(*LEDGER_EVENTS))
 
 
-def normalize(receipts: DataFrame) -> DataFrame:
-    """Distinct normalised ledger events of successful, parsable receipts."""
+def normalized_logs(receipts: DataFrame) -> DataFrame:
+    """Normalised ledger events of successful, parsable receipts, one row per log (copies not removed).
+
+    Stateless, so it works on batch and streaming frames alike; also carries
+    ``block_time_ms`` for advancing the index heartbeat.
+    """
     good, _ = split_parsable(receipts)
     logs = _explode_events(good)
     is_set = F.col("log.event") == "AddSet"
@@ -69,8 +73,18 @@ def normalize(receipts: DataFrame) -> DataFrame:
         F.col("log.log_index").alias("log_index"),
         "block_number",
         (seconds * F.lit(1000)).alias("timestamp"),
+        (chain_number(F.col("block_timestamp")) * F.lit(1000)).alias("block_time_ms"),
     )
-    keys = ["chain_id", "transaction_hash", "log_index"]
+    return events
+
+
+EVENT_KEY = ["chain_id", "transaction_hash", "log_index"]
+
+
+def normalize(receipts: DataFrame) -> DataFrame:
+    """Distinct normalised ledger events of successful, parsable receipts."""
+    events = normalized_logs(receipts).drop("block_time_ms")
+    keys = EVENT_KEY
     rest = [c for c in EVENT_COLUMNS if c not in keys]
     # Copies of one receipt normalise to equal rows; the smallest is kept so the choice is deterministic.
     out = pick_by(events, keys, [F.col(c) for c in rest], rest, largest=False)
@@ -115,8 +129,15 @@ def events_to_tables(events: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def advance_heartbeat(heartbeats: DataFrame, events: DataFrame, index_id: str) -> DataFrame:
-    """Heartbeat table with ``index_id`` moved to the newest block time among ``events`` (never backwards)."""
-    newest = events.agg(F.max("timestamp").alias("timestamp")).withColumn("id", F.lit(index_id))
+def quarantined(receipts: DataFrame) -> DataFrame:
+    """Successful receipts whose numbers cannot be parsed, with the reason."""
+    _, bad = split_parsable(receipts)
+    return bad.select(normalize_hex(F.col("transaction_hash")).alias("transaction_hash"), "chain_id", "block_number",
+                      "block_timestamp", "reason")
+
+
+def advance_heartbeat(heartbeats: DataFrame, logs: DataFrame, index_id: str) -> DataFrame:
+    """Heartbeat table with ``index_id`` moved to the newest block time in ``logs`` (never backwards)."""
+    newest = logs.agg(F.max("block_time_ms").alias("timestamp")).withColumn("id", F.lit(index_id))
     both = heartbeats.select("id", "timestamp").unionByName(newest.select("id", "timestamp"))
     return both.where(F.col("timestamp").isNotNull()).groupBy("id").agg(F.max("timestamp").alias("timestamp"))
