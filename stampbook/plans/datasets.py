@@ -10,23 +10,38 @@ from pyspark.sql import functions as F
 
 from stampbook.operators import appends, datasets, pit
 from stampbook.sources import documents
+from stampbook.sources.outputs import save_table, saved
 from stampbook.sources.tables import Ledger
 from stampbook.sources.workspace import new_run_dir
 
 # Simulation grids of the point-in-time reports (UTC, inclusive).
 GRID_START = dt.date(2024, 1, 1)
 GRID_END = dt.date(2025, 7, 1)
+# Chain and time (epoch ms) of AddSet events created when committing datasets.
+COMMIT_CHAIN = 1
+COMMIT_MS = 1_751_328_000_000
 
 
 def stamp_dataset_records(spark: SparkSession, base: str) -> DataFrame:
-    """CID of every record by its type, and whether it can be committed."""
-    out = datasets.stamp(Ledger(spark, base).dataset_records)
-    return out.select("dataset", "seq", "record_type", "cid", "valid")
+    """CID of every record by its type, and whether it can be committed.
+
+    The stamped rows are written once; records that cannot be stamped go to a
+    quarantine table with their reason.
+    """
+    run = new_run_dir(spark, "stamp")
+    stamped = datasets.stamp(Ledger(spark, base).dataset_records).select(
+        "dataset", "seq", "record_type", "cid", "valid", "reason"
+    )
+    stored = saved(spark, stamped, os.path.join(run, "stamped"))
+    save_table(stored.where(~F.col("valid")).select("dataset", "seq", "record_type", "reason"),
+               os.path.join(run, "quarantine"))
+    return stored.drop("reason")
 
 
 def dataset_record_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Records that cannot be committed, with the first reason that applies."""
-    return datasets.quarantine(Ledger(spark, base).dataset_records)
+    """Records that cannot be committed, with the first reason that applies, written to a quarantine table."""
+    run = new_run_dir(spark, "quarantine")
+    return saved(spark, datasets.quarantine(Ledger(spark, base).dataset_records), os.path.join(run, "quarantine"))
 
 
 def normalize_record_timestamps(spark: SparkSession, base: str) -> DataFrame:
@@ -68,15 +83,30 @@ def verify_record_commitments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_datasets(spark: SparkSession, base: str) -> DataFrame:
-    """Audit log of every dataset against the ledger: failing records, failing sums, summaries."""
+    """Audit log of every dataset against the ledger: failing records, failing sums, summaries.
+
+    The log is written as a table and returned as stored.
+    """
     led = Ledger(spark, base)
-    return datasets.audit(led.dataset_records, led.event_add_set_object)
+    run = new_run_dir(spark, "audit")
+    return saved(spark, datasets.audit(led.dataset_records, led.event_add_set_object), os.path.join(run, "audit_log"))
 
 
 def restore_dataset_timestamps(spark: SparkSession, base: str) -> DataFrame:
-    """Each record's earliest ledger commit time of its CID in its dataset's set."""
+    """Each record's earliest ledger commit time of its CID in its dataset's set.
+
+    Records that could not be restored keep their own time and are written
+    to a restore log.
+    """
     led = Ledger(spark, base)
-    return datasets.restore_timestamps(led.dataset_records, led.event_add_set_object)
+    run = new_run_dir(spark, "restore")
+    restored = saved(spark, datasets.restore_timestamps(led.dataset_records, led.event_add_set_object),
+                     os.path.join(run, "restored"))
+    log = restored.where(~F.col("restored")).select(
+        "dataset", "seq", "restored_ts", F.lit("no ledger commit of the record's CID in its set").alias("message")
+    )
+    save_table(log, os.path.join(run, "restore_log"))
+    return restored
 
 
 def dataset_receipts(spark: SparkSession, base: str) -> DataFrame:
@@ -85,10 +115,26 @@ def dataset_receipts(spark: SparkSession, base: str) -> DataFrame:
     return datasets.dataset_receipts(led.dataset_records, led.event_add_set_object)
 
 
-def commit_dataset_records(spark: SparkSession, base: str) -> DataFrame:
-    """The events that committing every valid, time-stamped record would append."""
-    led = Ledger(spark, base)
-    return appends.commit_records(led.dataset_records, led.event_add_set, led.event_add_set_object)
+def commit_dataset_records(
+    spark: SparkSession, base: str, ledger_dir: str | None = None, chain_id: int = COMMIT_CHAIN,
+    commit_ms: int = COMMIT_MS,
+) -> DataFrame:
+    """Commit every valid, time-stamped record to the ledger and return the events appended.
+
+    Events go to the three event tables under ``ledger_dir`` (by default a
+    new folder that extends the ledger in ``base``). AddSetObject and AddObject
+    of a record share one transaction hash and chain; ids are derived from the
+    event's content, so a rerun appends nothing new. ``commit_ms`` is the
+    time of new AddSet events (records keep their own times).
+    """
+    run = new_run_dir(spark, "commit")
+    ledger_dir = ledger_dir or os.path.join(run, "ledger")
+    led = Ledger(spark, base, appended=ledger_dir)
+    commits = appends.commit_records(led.dataset_records, led.event_add_set, led.event_add_set_object)
+    stored = saved(spark, commits, os.path.join(run, "commits"))
+    appends.append_to_ledger(spark, ledger_dir, appends.commit_events_to_tables(stored, chain_id, commit_ms),
+                             current=led)
+    return stored
 
 
 def pit_last_record_grid(spark: SparkSession, base: str) -> DataFrame:
@@ -111,10 +157,20 @@ def pit_portfolio_weights(spark: SparkSession, base: str) -> DataFrame:
     return pit.portfolio_weights(Ledger(spark, base).dataset_records, grid)
 
 
-def save_dataset_documents(spark: SparkSession, base: str) -> DataFrame:
-    """One document row per non-bytes dataset with ordered payloads and timestamps."""
-    good, _ = documents.document_rows(Ledger(spark, base).dataset_records)
-    return good
+def save_dataset_documents(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write one JSON document per non-bytes dataset and return the document rows.
+
+    Documents go to ``folder`` (by default a new folder in the shared
+    workspace); bytes datasets, which have no JSON form, are written to a
+    rejects table beside it.
+    """
+    run = new_run_dir(spark, "documents")
+    folder = folder or os.path.join(run, "docs")
+    good, rejects = documents.document_rows(Ledger(spark, base).dataset_records)
+    stored = saved(spark, good, os.path.join(run, "document_rows"))
+    documents.write_documents(stored, folder)
+    save_table(rejects, os.path.join(run, "rejects"))
+    return stored
 
 
 def load_dataset_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.operators import appends, combine, lookups, verify
-from stampbook.sources.tables import Ledger
+from stampbook.sources.outputs import saved
+from stampbook.sources.tables import Ledger, table_path
+from stampbook.sources.workspace import new_run_dir
 
 # Fixed evaluation time and staleness threshold of the freshness reports.
 REPORT_NOW_MS = 1750118430000
 STALENESS_THRESHOLD_S = 60
+# Chain and time (epoch ms) of AddSet events created for claimed named sets.
+NEW_SET_CHAIN = 1
+NEW_SET_MS = 1_751_328_000_000
 
 
 def _sources(led: Ledger) -> list[tuple[str, DataFrame]]:
@@ -143,13 +150,36 @@ def verify_named_sets(spark: SparkSession, base: str) -> DataFrame:
     return verify.verify_named_sets(led.set_names, led.event_add_set)
 
 
-def append_new_sets(spark: SparkSession, base: str) -> DataFrame:
-    """Named sets that claimants have not added yet: the rows an idempotent append adds."""
-    led = Ledger(spark, base)
-    return appends.new_named_sets(led.set_names, led.event_add_set)
+def append_new_sets(
+    spark: SparkSession, base: str, ledger_dir: str | None = None, chain_id: int = NEW_SET_CHAIN,
+    commit_ms: int = NEW_SET_MS,
+) -> DataFrame:
+    """Add every claimed named set its claimant has not added yet; return the requests appended.
+
+    AddSet events go to ``event_add_set`` under ``ledger_dir`` (by default a
+    new folder that extends the ledger in ``base``) with ids and transaction
+    hashes derived from (user, set_cid, chain), so a rerun adds nothing.
+    """
+    run = new_run_dir(spark, "new-sets")
+    ledger_dir = ledger_dir or os.path.join(run, "ledger")
+    led = Ledger(spark, base, appended=ledger_dir)
+    stored = saved(spark, appends.new_named_sets(led.set_names, led.event_add_set), os.path.join(run, "new_sets"))
+    appends.append_to_ledger(
+        spark, ledger_dir, {"event_add_set": appends.set_events(stored, chain_id, commit_ms)}, current=led
+    )
+    return stored
+
 
+def clear_set_objects(spark: SparkSession, base: str, ledger_dir: str | None = None) -> DataFrame:
+    """Rewrite the set-object table without every claimed named set; return the kept rows as stored.
 
-def clear_set_objects(spark: SparkSession, base: str) -> DataFrame:
-    """The set-object table after clearing every claimed named set."""
+    The kept rows are written as ``event_add_set_object`` under ``ledger_dir``
+    (by default a new folder); the table read comes from ``base``, so the
+    rewrite never overwrites the folder it reads.
+    """
+    ledger_dir = ledger_dir or os.path.join(new_run_dir(spark, "cleared"), "ledger")
+    if os.path.normpath(ledger_dir) == os.path.normpath(base):
+        raise ValueError("write the cleared table to a new ledger folder, not over the one being read")
     led = Ledger(spark, base)
-    return appends.clear_named_set_objects(led.event_add_set_object, led.set_names)
+    kept = appends.clear_named_set_objects(led.event_add_set_object, led.set_names)
+    return saved(spark, kept, table_path(ledger_dir, "event_add_set_object"))

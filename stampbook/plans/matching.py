@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stampbook.operators import combine, matching
+from stampbook.sources.outputs import saved
 from stampbook.sources.tables import Ledger
+from stampbook.sources.workspace import new_run_dir
 
 # Fuzzy matching tolerance: share of a list's elements that may differ.
 TOLERANCE = 0.2
@@ -44,7 +48,8 @@ def fuzzy_match_sets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def match_sets(spark: SparkSession, base: str) -> DataFrame:
-    """Best sets per list: head matches when any exist, else fuzzy matches."""
+    """Best sets per list: head matches when any exist, else fuzzy matches; written as the match table."""
     led = Ledger(spark, base)
     fresh = combine.data_freshness_timestamp(led.last_batch_processing_time)
-    return matching.match_sets(led.match_criteria, led.event_add_set_object, fresh, TOLERANCE)
+    matches = matching.match_sets(led.match_criteria, led.event_add_set_object, fresh, TOLERANCE)
+    return saved(spark, matches, os.path.join(new_run_dir(spark, "matches"), "matches"))

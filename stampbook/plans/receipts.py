@@ -2,18 +2,45 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stampbook.sources import receipts
-from stampbook.sources.tables import Ledger
+from stampbook.operators.appends import append_to_ledger
+from stampbook.sources import receipts, schemas
+from stampbook.sources.outputs import save_table, saved
+from stampbook.sources.tables import HEARTBEAT_TABLE, Ledger, table_path
+from stampbook.sources.workspace import new_run_dir
 
 # Window of recent blocks per chain for the recent-receipts report.
 N_LAST_BLOCKS = 100_000
-
-
-def ingest_chain_receipts(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct normalised ledger events of successful, parsable receipts."""
-    return receipts.normalize(Ledger(spark, base).chain_receipts)
+# Heartbeat id of the index that chain receipts are ingested into.
+MAIN_INDEX = "index-main"
+
+
+def ingest_chain_receipts(spark: SparkSession, base: str, ledger_dir: str | None = None) -> DataFrame:
+    """Ingest the chain receipts into the ledger and return every distinct normalised event.
+
+    New events are appended to the three event tables under ``ledger_dir``
+    (by default a new folder that extends the ledger in ``base``); events the
+    ledger already holds (same id) are skipped, so a rerun or a restart after
+    a stop appends nothing twice. Unparsable successful receipts are written
+    to a quarantine table, and the main index heartbeat moves to the newest
+    block time ingested.
+    """
+    run = new_run_dir(spark, "receipt-ingest")
+    ledger_dir = ledger_dir or os.path.join(run, "ledger")
+    led = Ledger(spark, base, appended=ledger_dir)
+    chain = led.chain_receipts
+    stored = saved(spark, receipts.normalize(chain, keep_block_time=True), os.path.join(run, "events"))
+    events = stored.drop("block_time_ms")
+    append_to_ledger(spark, ledger_dir, receipts.events_to_tables(events), current=led)
+    save_table(receipts.quarantined(chain), os.path.join(run, "receipt_quarantine"))
+    newest = stored.agg(F.max("block_time_ms").alias("m")).first()["m"]
+    beats = receipts.newest_heartbeats(led.last_batch_processing_time, MAIN_INDEX, newest)
+    save_table(spark.createDataFrame(beats, schemas.HEARTBEAT), table_path(ledger_dir, HEARTBEAT_TABLE))
+    return events
 
 
 def receipt_consistency_violations(spark: SparkSession, base: str) -> DataFrame:

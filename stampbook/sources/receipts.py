@@ -81,14 +81,20 @@ def normalized_logs(receipts: DataFrame) -> DataFrame:
 EVENT_KEY = ["chain_id", "transaction_hash", "log_index"]
 
 
-def normalize(receipts: DataFrame) -> DataFrame:
-    """Distinct normalised ledger events of successful, parsable receipts."""
-    events = normalized_logs(receipts).drop("block_time_ms")
+def normalize(receipts: DataFrame, keep_block_time: bool = False) -> DataFrame:
+    """Distinct normalised ledger events of successful, parsable receipts.
+
+    With ``keep_block_time`` the block time (epoch ms) of each event's receipt
+    is kept as ``block_time_ms``, for advancing the index heartbeat.
+    """
+    events = normalized_logs(receipts)
+    if not keep_block_time:
+        events = events.drop("block_time_ms")
     keys = EVENT_KEY
-    rest = [c for c in EVENT_COLUMNS if c not in keys]
+    rest = [c for c in events.columns if c not in keys]
     # Copies of one receipt normalise to equal rows; the smallest is kept so the choice is deterministic.
     out = pick_by(events, keys, [F.col(c) for c in rest], rest, largest=False)
-    return out.select(*EVENT_COLUMNS)
+    return out.select(*EVENT_COLUMNS, *(["block_time_ms"] if keep_block_time else []))
 
 
 def recent_blocks(receipts: DataFrame, n_last_blocks: int) -> DataFrame:
@@ -141,3 +147,15 @@ def advance_heartbeat(heartbeats: DataFrame, logs: DataFrame, index_id: str) ->
     newest = logs.agg(F.max("block_time_ms").alias("timestamp")).withColumn("id", F.lit(index_id))
     both = heartbeats.select("id", "timestamp").unionByName(newest.select("id", "timestamp"))
     return both.where(F.col("timestamp").isNotNull()).groupBy("id").agg(F.max("timestamp").alias("timestamp"))
+
+
+def newest_heartbeats(current: DataFrame, index_id: str, newest_ms: int | None) -> list[tuple[str, int]]:
+    """Heartbeat rows with ``index_id`` moved to ``newest_ms`` (never backwards).
+
+    The heartbeat table holds one row per index, so it is read on the driver.
+    """
+    beats = {r["id"]: r["timestamp"] for r in current.select("id", "timestamp").collect()}
+    if newest_ms is not None:
+        old = beats.get(index_id)
+        beats[index_id] = newest_ms if old is None else max(old, newest_ms)
+    return sorted(beats.items())

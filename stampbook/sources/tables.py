@@ -1,13 +1,26 @@
-"""Read ledger tables from a folder of parquet tables with their fixed schemas."""
+"""Read ledger tables from a folder of parquet tables with their fixed schemas.
+
+A ledger can be read through an *appended* folder: new event rows written
+there are read together with the base folder's rows, and a heartbeat table
+written there replaces the base one. This lets a job append to a ledger whose
+base folder it may not modify (a published snapshot), and lets a rerun see
+what the previous run appended. When both folders are the same, the ledger is
+read once.
+"""
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stampbook.sources.schemas import TABLES
 
+# Event tables: rows appended to the ledger add to the base rows.
+EVENT_TABLES = ("event_add_object", "event_add_set_object", "event_add_set")
+HEARTBEAT_TABLE = "last_batch_processing_time"
+
 
 def table_path(base: str, name: str) -> str:
     """Path of table ``name`` under ``base``: ``<base>/<name>.parquet`` (file or folder)."""
@@ -19,14 +32,31 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
 
 
+def try_read_table(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """The table under ``base``, or None when it has not been written there."""
+    try:
+        return read_table(spark, base, name)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+
+
 class Ledger:
-    """The ledger tables under one folder, read lazily by name."""
+    """The ledger tables under one folder, read lazily by name, plus rows appended elsewhere."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, appended: str | None = None):
         self.spark = spark
         self.base = base
+        self.appended = appended if appended and appended != base else None
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.base, name)
-        raise AttributeError(name)
+        if name not in TABLES:
+            raise AttributeError(name)
+        df = read_table(self.spark, self.base, name)
+        if self.appended is None or name not in (*EVENT_TABLES, HEARTBEAT_TABLE):
+            return df
+        extra = try_read_table(self.spark, self.appended, name)
+        if extra is None:
+            return df
+        return extra if name == HEARTBEAT_TABLE else df.unionByName(extra)
