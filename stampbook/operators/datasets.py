@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stampbook.functions import fieldcodec, hashing, records, timestamps, uint256
 from stampbook.operators.ordering import running_sums, value_bucket
+from stampbook.sources.workspace import checkpointed
 
 
 def unique_records(dataset_records: DataFrame) -> DataFrame:
@@ -105,8 +106,14 @@ def record_checks(stamped: DataFrame, set_objects: DataFrame) -> DataFrame:
 
 
 def audit(dataset_records: DataFrame, set_objects: DataFrame) -> DataFrame:
-    """Audit log: one row per failing record, one per failing CID sum, one summary per dataset."""
-    st = stamped_unique(dataset_records)
+    """Audit log: one row per failing record, one per failing CID sum, one summary per dataset.
+
+    The stamped records (keys, CID and validity only, no payloads) feed three
+    branches, so they are computed once and checkpointed.
+    """
+    st = checkpointed(
+        stamped_unique(dataset_records).select("dataset", "seq", "user", "set_cid", "cid", "valid", "ts_utc")
+    )
     checked = record_checks(st, set_objects)
     rec_fail = checked.where(~F.col("passed")).select(
         "dataset", "seq", F.lit("record").alias("code"), F.lit(False).alias("ok")
