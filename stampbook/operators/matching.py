@@ -51,12 +51,30 @@ def _wanted_rows(set_objects: DataFrame, crit: DataFrame) -> DataFrame:
 
 
 def head_candidates(criteria: DataFrame, set_objects: DataFrame, limit: int = MAX_CANDIDATES) -> DataFrame:
-    """Up to ``limit`` sets per list, by (user, set_cid), holding every distinct criteria CID."""
+    """Up to ``limit`` sets per list, by (user, set_cid), holding every distinct criteria CID.
+
+    Candidates are seeded from each list's rarest CID (fewest sets holding
+    it), so a list that mixes very common and rare CIDs only looks at the
+    sets of the rare one. Each seed set is then probed for the list's other
+    CIDs with an equi join on (object_cid, user, set_cid), which spreads
+    evenly however common a CID is.
+    """
     crit = criteria.select("criteria_id", "object_cid").distinct()
-    need = crit.groupBy("criteria_id").agg(F.count(F.lit(1)).alias("_k"))
     index = _wanted_rows(set_objects, crit).select("object_cid", *SET_KEY).distinct()
-    hits = crit.join(index, "object_cid").groupBy("criteria_id", *SET_KEY).agg(F.count(F.lit(1)).alias("_hits"))
-    full = hits.join(need, "criteria_id").where(F.col("_hits") == F.col("_k"))
+    spread = index.groupBy("object_cid").agg(F.count(F.lit(1)).alias("_sets"))
+    per_list = crit.join(spread, "object_cid", "left").groupBy("criteria_id").agg(
+        F.min(F.struct(F.coalesce(F.col("_sets"), F.lit(0)).alias("n"), F.col("object_cid"))).alias("_seed"),
+        F.count(F.lit(1)).alias("_k"),
+    )
+    # A CID held by no set leaves the list without candidates.
+    seeds = per_list.where(F.col("_seed.n") > 0).select(
+        "criteria_id", F.col("_seed.object_cid").alias("object_cid"), "_k"
+    )
+    cands = seeds.join(index, "object_cid").select("criteria_id", *SET_KEY, "_k")
+    probes = cands.join(crit, "criteria_id").join(index, ["object_cid", *SET_KEY], "left_semi")
+    full = probes.groupBy("criteria_id", *SET_KEY, "_k").agg(F.count(F.lit(1)).alias("_hits")).where(
+        F.col("_hits") == F.col("_k")
+    )
     top = top_n_per_group(full, ["criteria_id"], SET_KEY, limit, "cand_pos")
     return top.select("criteria_id", *SET_KEY, F.col("cand_pos").cast("int"))
 
