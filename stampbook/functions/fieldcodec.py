@@ -6,13 +6,22 @@ columns: the binary product ``x * 1e9`` is a double, ``cast(.. as bigint)``
 truncates toward zero and ``bround(.., -6)`` rounds half to even.
 
 The native path covers |x * 1e9| < 9e18 (|x| < 9e9), which keeps the integer
-inside a signed 64-bit value; larger magnitudes are reported as out of range.
+inside a signed 64-bit value. Larger finite magnitudes go through a small
+Arrow function with Python integers (it receives null for every in-range
+row); a value whose field element would not be below P cannot be encoded.
+Inside higher-order functions (portfolio weights) only the native path is
+available.
 """
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # Field modulus P (BN254 scalar field), as decimal and as 64 hex digits.
 FIELD_MODULUS = 21888242871839275222246405745257275088548364400416034343698204186575808495617
@@ -32,6 +41,32 @@ _P_DEC_TAIL = 8204186575808495617
 _NATIVE_LIMIT = 9.0e18
 
 
+WIDE_FIELD_TYPE = StructType(
+    [StructField("hex", StringType()), StructField("dec", StringType()), StructField("decoded", DoubleType())]
+)
+
+
+def _wide_one(x: float) -> tuple[str, str, float] | tuple[None, None, None]:
+    if x is None or not math.isfinite(x):
+        return None, None, None
+    v = round(int(x * 1e9), -6)
+    field = v if v >= 0 else FIELD_MODULUS + v
+    if field < 0 or field >= FIELD_MODULUS:
+        return None, None, None
+    decoded = (field - FIELD_MODULUS) / 1e9 if field > FIELD_MODULUS / 2 else field / 1e9
+    return format(field, "064x"), str(field), decoded
+
+
+@pandas_udf(WIDE_FIELD_TYPE)
+def _wide_field(xs: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_wide_one(x) for x in xs], columns=["hex", "dec", "decoded"])
+
+
+def _wide(x: Column) -> Column:
+    """Field element of finite values beyond the native range (null for every other row)."""
+    return _wide_field(F.when(is_finite(x) & ~in_range(x), x))
+
+
 def _scaled(x: Column) -> Column:
     return x * F.lit(1e9)
 
@@ -52,7 +87,17 @@ def fixed_point(x: Column) -> Column:
 
 
 def field_hex(x: Column) -> Column:
-    """The field element of x as 64 lower-case hex digits (32 bytes big-endian)."""
+    """The field element of x as 64 lower-case hex digits (32 bytes big-endian); null when it has none."""
+    return F.coalesce(native_field_hex(x), _wide(x)["hex"])
+
+
+def representable(x: Column) -> Column:
+    """True when x is finite and has a field element below P."""
+    return in_range(x) | (is_finite(x) & _wide(x)["hex"].isNotNull())
+
+
+def native_field_hex(x: Column) -> Column:
+    """``field_hex`` for |x| < 9e9 only (null beyond); usable inside higher-order functions."""
     v = fixed_point(x)
     mag = F.abs(v)
     negative = F.concat(
@@ -64,6 +109,10 @@ def field_hex(x: Column) -> Column:
 
 def field_decimal(x: Column) -> Column:
     """The field element of x as a decimal string (v, or P + v when v < 0)."""
+    return F.coalesce(_native_field_decimal(x), _wide(x)["dec"])
+
+
+def _native_field_decimal(x: Column) -> Column:
     v = fixed_point(x)
     tail = F.lit(_P_DEC_TAIL) + v
     negative = F.when(
@@ -79,4 +128,4 @@ def field_decimal(x: Column) -> Column:
 
 def field_to_float(x: Column) -> Column:
     """Decode the field element of x back to a double: (field - P) / 1e9 above P/2, else field / 1e9."""
-    return fixed_point(x).cast("double") / F.lit(1e9)
+    return F.coalesce(fixed_point(x).cast("double") / F.lit(1e9), _wide(x)["decoded"])

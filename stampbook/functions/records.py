@@ -69,7 +69,7 @@ def invalid_reason() -> Column:
         .when(is_int & (F.col("int_value") < 0), F.lit("negative_int"))
         .when(is_float & ~fieldcodec.is_finite(F.col("float_value")), F.lit("not_finite"))
         .when((rt == "portfolio") & _bad_weight(), F.lit("bad_weight"))
-        .when(is_float & ~fieldcodec.in_range(F.col("float_value")), F.lit("out_of_range"))
+        .when(is_float & ~fieldcodec.representable(F.col("float_value")), F.lit("out_of_range"))
         .when((rt == "portfolio") & _weight_out_of_range(), F.lit("out_of_range"))
     )
 
@@ -86,7 +86,7 @@ def _portfolio_bytes() -> Column:
     pf = F.col("portfolio")
     digests = hashing.sha3_hex_each(F.when(_rt() == "portfolio", pf["id"]))
     ids_hex = F.array_join(F.transform(digests, lambda d: F.substring(d, 49, 16)), "")
-    weights_hex = F.array_join(F.transform(pf, lambda e: fieldcodec.field_hex(e["weight"])), "")
+    weights_hex = F.array_join(F.transform(pf, lambda e: fieldcodec.native_field_hex(e["weight"])), "")
     return F.unhex(F.concat(ids_hex, weights_hex))
 
 

@@ -62,7 +62,7 @@ def float_codec(dataset_records: DataFrame) -> DataFrame:
     """Fixed-point field encoding of every non-null float value and its decoding."""
     rows = dataset_records.where(F.col("float_value").isNotNull())
     x = F.col("float_value")
-    valid = fieldcodec.in_range(x)
+    valid = fieldcodec.representable(x)
     return rows.select(
         "dataset", "seq", "float_value",
         F.when(valid, fieldcodec.field_decimal(x)).alias("field"),

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest key frame broadcast to every executor (rows); beyond it joins shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest key frame broadcast to every executor, in rows. Key rows here are
+# (user, set_cid) pairs of about 120 bytes, so the limit keeps a broadcast
+# near 30 MB; beyond it the join shuffles.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def keep_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:

@@ -102,6 +102,16 @@ DATASET_DOCUMENT = _s(
     ("timestamps", ArrayType(StringType())),
 )
 
+DOCUMENTS = _s(
+    ("doc_id", LongType()),
+    ("text", StringType()),
+    ("lang", StringType()),
+    ("source", StringType()),
+    ("n_chars", LongType()),
+)
+
+PAGES = _s(("page_id", LongType()), ("url", StringType()), ("html", StringType()))
+
 TABLES = {
     "event_add_object": EVENT_ADD_OBJECT,
     "event_add_set_object": EVENT_ADD_SET_OBJECT,
@@ -112,4 +122,6 @@ TABLES = {
     "chain_receipts": CHAIN_RECEIPTS,
     "match_criteria": MATCH_CRITERIA,
     "set_names": SET_NAMES,
+    "documents": DOCUMENTS,
+    "pages": PAGES,
 }

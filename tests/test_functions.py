@@ -62,13 +62,34 @@ def test_field_codec_matches_python(spark):
         assert r.f == round(r.f, 3)
 
 
-def test_field_codec_rejects_non_finite_and_huge(spark):
-    df = spark.createDataFrame([(float("nan"),), (float("inf"),), (1e12,), (None,)], "x double")
-    rows = df.select(fieldcodec.field_hex(F.col("x")), fieldcodec.in_range(F.col("x"))).collect()
+def test_field_codec_rejects_non_finite(spark):
+    df = spark.createDataFrame([(float("nan"),), (float("inf"),), (float("-inf"),), (None,)], "x double")
+    rows = df.select(fieldcodec.field_hex(F.col("x")), fieldcodec.representable(F.col("x"))).collect()
     assert all(r[0] is None for r in rows)
     assert [r[1] for r in rows[:3]] == [False, False, False]
 
 
+def test_field_codec_encodes_values_beyond_64_bits_exactly(spark):
+    xs = [1e12, -1e12, 9.2e9, -9.2e9, 123456789012.345678, -3.5e20, 1.5e40, -2.5e60]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    rows = df.select(
+        "x", fieldcodec.field_hex(F.col("x")).alias("h"), fieldcodec.field_decimal(F.col("x")).alias("d"),
+        fieldcodec.field_to_float(F.col("x")).alias("f"), fieldcodec.representable(F.col("x")).alias("ok"),
+    ).collect()
+    for r in rows:
+        e = models.field(r.x)
+        assert r.ok
+        assert int(r.h, 16) == e and len(r.h) == 64
+        assert int(r.d) == e
+        assert r.f == ((e - models.P) / 1e9 if e > models.P / 2 else e / 1e9)
+
+
+def test_field_codec_rejects_values_at_or_past_the_modulus(spark):
+    df = spark.createDataFrame([(3e67,), (-3e67,)], "x double")
+    rows = df.select(fieldcodec.field_hex(F.col("x")), fieldcodec.representable(F.col("x"))).collect()
+    assert [tuple(r) for r in rows] == [(None, False), (None, False)]
+
+
 def _record_rows():
     # Made-up records covering every type and the invalid cases.
     pf = [{"id": "AAA", "weight": 0.2}, {"id": "BBB", "weight": 0.31}, {"id": "CCC", "weight": 0.49}]
