@@ -17,8 +17,9 @@ STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 def _state_on_disk(spark: SparkSession) -> None:
     """Use the RocksDB state store unless the session already names a provider.
 
-    De-duplication state grows with the number of distinct events; RocksDB
-    keeps it off the executor heap and checkpoints it incrementally.
+    The running sums de-duplicate event ids in state, which grows with the
+    number of distinct events; RocksDB keeps it off the executor heap and
+    checkpoints it incrementally.
     """
     current = spark.conf.get(STATE_PROVIDER_KEY, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
@@ -27,7 +28,6 @@ def _state_on_disk(spark: SparkSession) -> None:
 
 def stream_ingest_receipts(spark: SparkSession, base: str) -> DataFrame:
     """Ingest the chain receipts as a stream into a new ledger folder and return the events appended."""
-    _state_on_disk(spark)
     run = new_run_dir(spark, "receipt-ingest")
     query = ingest.start_ingest(spark, table_path(base, "chain_receipts"), os.path.join(run, "ledger"),
                                 os.path.join(run, "checkpoint"))

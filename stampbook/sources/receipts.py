@@ -81,6 +81,17 @@ def normalized_logs(receipts: DataFrame) -> DataFrame:
 EVENT_KEY = ["chain_id", "transaction_hash", "log_index"]
 
 
+def distinct_events(logs: DataFrame) -> DataFrame:
+    """One row per event identity from rows of ``normalized_logs`` (copies of a receipt collapse).
+
+    Copies normalise to equal rows; the smallest is kept so the choice is
+    deterministic. A min-of-struct aggregate, combined on the map side.
+    """
+    rest = [c for c in logs.columns if c not in EVENT_KEY]
+    out = pick_by(logs, EVENT_KEY, [F.col(c) for c in rest], rest, largest=False)
+    return out.select(*[c for c in logs.columns])
+
+
 def normalize(receipts: DataFrame, keep_block_time: bool = False) -> DataFrame:
     """Distinct normalised ledger events of successful, parsable receipts.
 
@@ -90,10 +101,7 @@ def normalize(receipts: DataFrame, keep_block_time: bool = False) -> DataFrame:
     events = normalized_logs(receipts)
     if not keep_block_time:
         events = events.drop("block_time_ms")
-    keys = EVENT_KEY
-    rest = [c for c in events.columns if c not in keys]
-    # Copies of one receipt normalise to equal rows; the smallest is kept so the choice is deterministic.
-    out = pick_by(events, keys, [F.col(c) for c in rest], rest, largest=False)
+    out = distinct_events(events)
     return out.select(*EVENT_COLUMNS, *(["block_time_ms"] if keep_block_time else []))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
@@ -33,9 +34,29 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(os.path.join(folder, f"{BATCH_COLUMN}={batch_id}"))
 
 
+def _read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame | None:
+    full = StructType([*schema.fields]).add(BATCH_COLUMN, IntegerType())
+    try:
+        return spark.read.schema(full).parquet(folder)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+
+
 def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All batches written under ``folder`` (empty frame when none), with the ``batch_id`` column."""
-    if not os.path.isdir(folder.removeprefix("file:")):
+    rows = _read_folder(spark, folder, schema)
+    if rows is None:
         return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(None).cast("int"))
-    full = StructType([*schema.fields]).add(BATCH_COLUMN, IntegerType())
-    return spark.read.schema(full).parquet(folder)
+    return rows
+
+
+def earlier_batches(spark: SparkSession, folder: str, schema: StructType, batch_id: int) -> DataFrame | None:
+    """Rows written under ``folder`` by batches before ``batch_id`` (None when nothing was written yet).
+
+    The batch folders are partitions, so the filter prunes the current and
+    later batches' folders: a replayed batch never sees its own earlier output.
+    """
+    rows = _read_folder(spark, folder, schema)
+    return None if rows is None else rows.where(F.col(BATCH_COLUMN) < F.lit(batch_id))

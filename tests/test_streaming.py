@@ -62,3 +62,20 @@ def test_set_sums_stream_equals_batch(spark, scratch):
     got = set_sums.read_set_sums(spark, out)
     want = verify.set_object_sums(read_table(spark, base, "event_add_set_object"))
     assert diff_rows(spark_rows(got), spark_rows(want)) == ""
+
+
+def test_replayed_batch_and_later_copies_write_each_event_once(spark, scratch):
+    base = os.path.join(data_root(), "sf0.01")
+    chain = read_table(spark, base, "chain_receipts")
+    first, second = chain.randomSplit([0.5, 0.5], seed=7)
+    ledger_dir = os.path.join(scratch, "ledger")
+    ingest.ingest_batch(spark, ingest.tagged_receipts(first), 0, ledger_dir, "index-main")
+    # A replay of batch 0 after a failure must overwrite, not drop, its own events.
+    ingest.ingest_batch(spark, ingest.tagged_receipts(first), 0, ledger_dir, "index-main")
+    # Batch 1 delivers the rest together with copies of everything already ingested.
+    ingest.ingest_batch(spark, ingest.tagged_receipts(second.unionByName(chain)), 1, ledger_dir, "index-main")
+    got = ingest.read_event_log(spark, ledger_dir)
+    want = receipts.normalize(chain)
+    assert diff_rows(spark_rows(got), spark_rows(want)) == ""
+    objects = spark.read.parquet(os.path.join(ledger_dir, "event_add_object"))
+    assert objects.count() == objects.select("id").distinct().count() == want.where("event = 'AddObject'").count()
