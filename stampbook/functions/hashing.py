@@ -69,3 +69,14 @@ def normalize_hex(value: Column) -> Column:
     """Lower-case a hex string and add the '0x' prefix when it is missing."""
     low = F.lower(F.trim(value))
     return F.when(low.startswith("0x"), low).otherwise(F.concat(F.lit("0x"), low))
+
+
+def hex_of_bytes(data: Column) -> Column:
+    """'0x' + lower-case hex of a binary column."""
+    return F.concat(F.lit("0x"), F.lower(F.hex(data)))
+
+
+def bytes_of_hex(text: Column) -> Column:
+    """Binary value of a hex string with or without the '0x' prefix (null when it is not hex)."""
+    digits = F.regexp_replace(F.trim(text), "^0[xX]", "")
+    return F.when(digits.rlike("^([0-9a-fA-F]{2})*$"), F.unhex(digits))

@@ -116,3 +116,28 @@ def with_stamp(records, reason_col: str = "reason"):
     return checked.withColumn("valid", F.col(reason_col).isNull()).withColumn(
         "cid", hashing.cid_of_bytes(packed)
     )
+
+
+# Packing of one value by its type name, for CIDs over several typed values.
+def _packed_value(value: Column, type_name: str) -> Column:
+    if type_name == "uint256":
+        return F.when(value.cast("decimal(38,0)") >= 0, _uint256_bytes(value.cast("bigint")))
+    if type_name == "uint64":
+        return F.when(value.cast("decimal(38,0)") >= 0, F.unhex(F.lpad(F.hex(value.cast("bigint")), 16, "0")))
+    if type_name == "string":
+        return _utf8(value.cast("string"))
+    if type_name == "bytes":
+        return value.cast("binary")
+    if type_name == "field":
+        return F.unhex(fieldcodec.field_hex(value.cast("double")))
+    raise ValueError(f"unknown packed type {type_name!r}; one of uint256, uint64, string, bytes, field")
+
+
+def typed_cid(values: list[tuple[Column, str]]) -> Column:
+    """CID of several values packed in order by type: uint256 and uint64 big-endian, string as UTF-8,
+    bytes as they are, field as the fixed-point field element of a float. Null when any part is null
+    or a number is negative. Integers go through ``bigint``, so they must be below 2**63.
+    """
+    if not values:
+        raise ValueError("typed_cid needs at least one value")
+    return hashing.cid_of_bytes(F.concat(*[_packed_value(v, t) for v, t in values]))

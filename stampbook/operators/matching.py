@@ -38,8 +38,17 @@ def clean_criteria(criteria: DataFrame) -> DataFrame:
     return c.withColumn("i", F.row_number().over(w) - 1).withColumn("n", F.count(F.lit(1)).over(wn))
 
 
+def check_tolerance(tolerance: float) -> float:
+    """The tolerance as a float; it must lie in [0, 1]."""
+    value = float(tolerance)
+    if not 0.0 <= value <= 1.0:
+        raise ValueError(f"tolerance must be between 0 and 1, got {tolerance}")
+    return value
+
+
 def tolerance_terms(n: Column, tolerance: float) -> tuple[Column, Column]:
     """(required matching rows, allowed edits) for a list of size n, in double precision."""
+    tolerance = check_tolerance(tolerance)
     t = F.when(n < MIN_SIZE_FOR_TOLERANCE, F.lit(0.0)).otherwise(F.lit(float(tolerance)))
     need = F.ceil(n.cast("double") * (F.lit(1.0) - t))
     return F.greatest(F.lit(1).cast("bigint"), need), (n - need)
