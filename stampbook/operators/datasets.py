@@ -73,7 +73,8 @@ def float_codec(dataset_records: DataFrame) -> DataFrame:
 
 def running_cid_sum(dataset_records: DataFrame, bucket_width: int = 1024) -> DataFrame:
     """Running 256-bit CID sum and count of each dataset's valid records in append order."""
-    st = stamp(unique_records(dataset_records)).where("valid")
+    # Stamped once (keys and CID only): the running sums read the rows twice.
+    st = checkpointed(stamp(unique_records(dataset_records)).where("valid").select("dataset", "seq", "cid"))
     limbs = dict(zip(uint256.limb_names("_l"), uint256.limbs(F.col("cid"))))
     sums = {"n": F.lit(1).cast("bigint"), **limbs}
     out = running_sums(st, ["dataset"], ["seq"], value_bucket(F.col("seq"), bucket_width), sums)
@@ -145,7 +146,9 @@ def audit(dataset_records: DataFrame, set_objects: DataFrame) -> DataFrame:
 
 def restore_timestamps(dataset_records: DataFrame, set_objects: DataFrame) -> DataFrame:
     """Each record's earliest ledger commit time of its CID in its dataset's set; own time when none."""
-    st = with_dataset_set(stamp(dataset_records)).withColumn("ts_utc", timestamps.parse_record_ts(F.col("ts")))
+    stamped = stamp(dataset_records).select("dataset", "seq", "owner", "ts", "cid")
+    # Stamped once (keys and CID only): the rows feed both the lookup keys and the result.
+    st = checkpointed(with_dataset_set(stamped).withColumn("ts_utc", timestamps.parse_record_ts(F.col("ts"))))
     wanted = st.where(F.col("cid").isNotNull()).select("user", "set_cid", "cid").distinct()
     ledger = _ledger_keys(set_objects).join(wanted, ["user", "set_cid", "cid"], "left_semi")
     first = ledger.groupBy("user", "set_cid", "cid").agg(F.min(F.struct("timestamp", "id")).alias("_first"))
@@ -160,8 +163,13 @@ def restore_timestamps(dataset_records: DataFrame, set_objects: DataFrame) -> Da
 
 def verify_record_commitments(dataset_records: DataFrame, event_add_object: DataFrame) -> DataFrame:
     """Per input row: committed by its owner with its CID at the exact second of its timestamp."""
-    st = stamp(dataset_records).withColumn("ts_utc", timestamps.parse_record_ts(F.col("ts")))
-    keyed = st.withColumn("_u", F.lower("owner")).withColumn("_sec", timestamps.epoch_s(F.col("ts_utc")))
+    stamped = stamp(dataset_records).select(
+        "dataset", "seq", "owner", "cid", timestamps.parse_record_ts(F.col("ts")).alias("ts_utc")
+    )
+    # Stamped once (keys and CID only): the rows feed both the lookup keys and the result.
+    keyed = checkpointed(
+        stamped.withColumn("_u", F.lower("owner")).withColumn("_sec", timestamps.epoch_s(F.col("ts_utc")))
+    )
     keys = keyed.where(F.col("cid").isNotNull() & F.col("_sec").isNotNull()).select(
         "_u", F.col("cid").alias("_c"), "_sec"
     )
