@@ -11,6 +11,12 @@ import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
+# Jobs whose final result is by definition that of another job (streams end equal to their batch job).
+SAME_RESULT_AS = {
+    "stream_ingest_receipts": "ingest_chain_receipts",
+    "stream_set_object_sums": "set_object_cid_sums",
+}
+
 
 def reference_sql() -> dict[str, str]:
     out = {}
@@ -18,4 +24,7 @@ def reference_sql() -> dict[str, str]:
         if fname.endswith(".sql"):
             with open(os.path.join(SQL_DIR, fname)) as fh:
                 out[fname[:-4]] = fh.read()
+    for job, same in SAME_RESULT_AS.items():
+        if same in out:
+            out[job] = out[same]
     return out
