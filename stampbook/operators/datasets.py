@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stampbook.functions import fieldcodec, hashing, records, timestamps, uint256
 from stampbook.operators.ordering import running_sums, value_bucket
+from stampbook.operators.partitioning import spread
 from stampbook.sources.workspace import checkpointed
 
 
@@ -23,7 +24,7 @@ def unique_records(dataset_records: DataFrame) -> DataFrame:
 
 def stamp(dataset_records: DataFrame) -> DataFrame:
     """Every input row with ``cid`` (null when invalid), ``valid`` and the invalid ``reason``."""
-    return records.with_stamp(dataset_records)
+    return records.with_stamp(spread(dataset_records))
 
 
 def quarantine(dataset_records: DataFrame) -> DataFrame:

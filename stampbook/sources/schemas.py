@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 
@@ -110,6 +111,20 @@ DOCUMENTS = _s(
     ("n_chars", LongType()),
 )
 
+LINEITEM = _s(
+    ("l_orderkey", LongType()),
+    ("l_partkey", LongType()),
+    ("l_suppkey", LongType()),
+    ("l_linenumber", IntegerType()),
+    ("l_quantity", DoubleType()),
+    ("l_extendedprice", DoubleType()),
+    ("l_discount", DoubleType()),
+    ("l_tax", DoubleType()),
+    ("l_returnflag", StringType()),
+    ("l_linestatus", StringType()),
+    ("l_shipdate", TimestampNTZType()),
+)
+
 PAGES = _s(("page_id", LongType()), ("url", StringType()), ("html", StringType()))
 
 TABLES = {
@@ -124,4 +139,5 @@ TABLES = {
     "set_names": SET_NAMES,
     "documents": DOCUMENTS,
     "pages": PAGES,
+    "lineitem": LINEITEM,
 }
