@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stampbook.functions.editscript import edit_script_column
 from stampbook.operators.joins import keep_small
 from stampbook.operators.ordering import top_n_per_group
+from stampbook.sources.workspace import checkpointed
 
 MAX_CANDIDATES = 5
 MAX_MATCHES = 5
@@ -228,7 +229,8 @@ def match_sets(criteria: DataFrame, set_objects: DataFrame, freshness_ms: int, t
     """Head matches where a list has any; fuzzy matches for the other lists; tagged by strategy."""
     # Head results are at most five rows per list; keeping them avoids planning the head job twice.
     head = head_matches(criteria, set_objects, freshness_ms).withColumn("strategy", F.lit("head")).persist()
-    rest = criteria.join(head.select("criteria_id").distinct(), "criteria_id", "left_anti")
+    # The lists left for fuzzy matching feed several branches; they are stored once (criteria rows only).
+    rest = checkpointed(criteria.join(head.select("criteria_id").distinct(), "criteria_id", "left_anti"))
     head_len = fuzzy_head_length(criteria, tolerance)
     fuzzy = fuzzy_matches(rest, set_objects, freshness_ms, tolerance, head_len).withColumn(
         "strategy", F.lit("fuzzy")
