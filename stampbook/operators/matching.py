@@ -60,49 +60,73 @@ def _wanted_rows(set_objects: DataFrame, crit: DataFrame) -> DataFrame:
     return set_objects.join(cids, "object_cid", "left_semi")
 
 
+def _signatures(crit: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(criteria_id -> ``_sig``, ``_sig`` -> object_cid) from distinct (criteria_id, object_cid) pairs.
+
+    A list's signature is its sorted distinct CIDs. Candidate search depends
+    only on it, so lists that share one (often lists of very common CIDs) are
+    searched once and the result is attached to each of them.
+    """
+    lists = crit.groupBy("criteria_id").agg(F.array_sort(F.collect_list("object_cid")).alias("_sig"))
+    sig_cids = lists.select("_sig").distinct().select("_sig", F.explode("_sig").alias("object_cid"))
+    return lists, sig_cids
+
+
 def head_candidates(criteria: DataFrame, set_objects: DataFrame, limit: int = MAX_CANDIDATES) -> DataFrame:
     """Up to ``limit`` sets per list, by (user, set_cid), holding every distinct criteria CID.
 
-    Candidates are seeded from each list's rarest CID (fewest sets holding
-    it), so a list that mixes very common and rare CIDs only looks at the
-    sets of the rare one. Each seed set is then probed for the list's other
-    CIDs with an equi join on (object_cid, user, set_cid), which spreads
-    evenly however common a CID is.
+    The search runs once per distinct CID signature. Candidates are seeded
+    from the signature's rarest CID (fewest sets holding it), so a list that
+    mixes very common and rare CIDs only looks at the sets of the rare one.
+    Each seed set is then probed for the other CIDs with an equi join on
+    (object_cid, user, set_cid), which spreads evenly however common a CID is.
     """
     crit = criteria.select("criteria_id", "object_cid").distinct()
+    lists, sig_cids = _signatures(crit)
     index = _wanted_rows(set_objects, crit).select("object_cid", *SET_KEY).distinct()
     spread = index.groupBy("object_cid").agg(F.count(F.lit(1)).alias("_sets"))
-    per_list = crit.join(spread, "object_cid", "left").groupBy("criteria_id").agg(
+    per_sig = sig_cids.join(spread, "object_cid", "left").groupBy("_sig").agg(
         F.min(F.struct(F.coalesce(F.col("_sets"), F.lit(0)).alias("n"), F.col("object_cid"))).alias("_seed"),
         F.count(F.lit(1)).alias("_k"),
     )
-    # A CID held by no set leaves the list without candidates.
-    seeds = per_list.where(F.col("_seed.n") > 0).select(
-        "criteria_id", F.col("_seed.object_cid").alias("object_cid"), "_k"
-    )
-    cands = seeds.join(index, "object_cid").select("criteria_id", *SET_KEY, "_k")
-    probes = cands.join(crit, "criteria_id").join(index, ["object_cid", *SET_KEY], "left_semi")
-    full = probes.groupBy("criteria_id", *SET_KEY, "_k").agg(F.count(F.lit(1)).alias("_hits")).where(
+    # A CID held by no set leaves the signature without candidates.
+    seeds = per_sig.where(F.col("_seed.n") > 0).select("_sig", F.col("_seed.object_cid").alias("object_cid"), "_k")
+    cands = seeds.join(index, "object_cid").select("_sig", *SET_KEY, "_k")
+    probes = cands.join(sig_cids, "_sig").join(index, ["object_cid", *SET_KEY], "left_semi")
+    full = probes.groupBy("_sig", *SET_KEY, "_k").agg(F.count(F.lit(1)).alias("_hits")).where(
         F.col("_hits") == F.col("_k")
     )
-    top = top_n_per_group(full, ["criteria_id"], SET_KEY, limit, "cand_pos")
-    return top.select("criteria_id", *SET_KEY, F.col("cand_pos").cast("int"))
+    top = top_n_per_group(full, ["_sig"], SET_KEY, limit, "cand_pos")
+    out = lists.join(top, "_sig")
+    return out.select("criteria_id", *SET_KEY, F.col("cand_pos").cast("int"))
 
 
 def fuzzy_candidates(
     criteria: DataFrame, set_objects: DataFrame, tolerance: float = 0.2, limit: int = MAX_CANDIDATES
 ) -> DataFrame:
-    """Up to ``limit`` sets per list holding at least the required number of rows with a criteria CID."""
+    """Up to ``limit`` sets per list holding at least the required number of rows with a criteria CID.
+
+    The count of a set depends only on the list's distinct CIDs and the
+    required number only on its size, so the search runs once per distinct
+    (signature, required) and is attached to each list. Set rows are
+    pre-aggregated per (object_cid, set) before the join.
+    """
     c = clean_criteria(criteria)
     sizes = c.groupBy("criteria_id").agg(F.count(F.lit(1)).alias("n"))
     required, _ = tolerance_terms(F.col("n"), tolerance)
-    sizes = sizes.withColumn("_required", required)
     crit = c.select("criteria_id", "object_cid").distinct()
+    lists, _ = _signatures(crit)
+    lists = lists.join(sizes.select("criteria_id", required.alias("_required")), "criteria_id")
+    keys = lists.select("_sig", "_required").distinct()
+    key_cids = keys.select("_sig", "_required", F.explode("_sig").alias("object_cid"))
     per_cid = _wanted_rows(set_objects, crit).groupBy("object_cid", *SET_KEY).agg(F.count(F.lit(1)).alias("_rows"))
-    counts = crit.join(per_cid, "object_cid").groupBy("criteria_id", *SET_KEY).agg(F.sum("_rows").alias("count"))
-    kept = counts.join(sizes, "criteria_id").where(F.col("count") >= F.col("_required"))
-    top = top_n_per_group(kept, ["criteria_id"], [F.col("count").desc(), *SET_KEY], limit, "cand_pos")
-    return top.select("criteria_id", *SET_KEY, "count", F.col("cand_pos").cast("int"))
+    counts = key_cids.join(per_cid, "object_cid").groupBy("_sig", "_required", *SET_KEY).agg(
+        F.sum("_rows").alias("count")
+    )
+    kept = counts.where(F.col("count") >= F.col("_required"))
+    top = top_n_per_group(kept, ["_sig", "_required"], [F.col("count").desc(), *SET_KEY], limit, "cand_pos")
+    out = lists.join(top, ["_sig", "_required"])
+    return out.select("criteria_id", *SET_KEY, "count", F.col("cand_pos").cast("int"))
 
 
 def set_heads(set_objects: DataFrame, sets: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
