@@ -212,3 +212,21 @@ def test_float_codec_law(spark, base):
             assert abs(r.decoded - r.float_value) <= 0.0005 + 1e-9 * abs(r.float_value)
         else:
             assert r.field is None and not math.isfinite(r.float_value)
+
+
+def test_dataset_receipts_match_model(spark, base):
+    owners = {(r["dataset"], r["owner"].lower()) for r in table(base, "dataset_records")}
+    sets = defaultdict(list)
+    for d, o in owners:
+        sets[(o, models.cid(d.encode("utf-8")))].append(d)
+    per_dataset = defaultdict(list)
+    for e in table(base, "event_add_set_object"):
+        for d in sets.get((e["user"].lower(), e["set_cid"].lower()), []):
+            per_dataset[d].append((e["timestamp"], e["id"], e["object_cid"], e["set_cid"]))
+    want = set()
+    for d, rows in per_dataset.items():
+        for seq, (ts, i, o, s) in enumerate(sorted(rows), 1):
+            want.add((d, i, o, s, ts, seq))
+    got = {(r.dataset, r.id, r.object_cid, r.set_cid, r.timestamp, r.seq)
+           for r in datasets.dataset_receipts(spark, base).collect()}
+    assert got == want
