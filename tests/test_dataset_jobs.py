@@ -230,3 +230,29 @@ def test_dataset_receipts_match_model(spark, base):
     got = {(r.dataset, r.id, r.object_cid, r.set_cid, r.timestamp, r.seq)
            for r in datasets.dataset_receipts(spark, base).collect()}
     assert got == want
+
+
+def test_commit_dataset_records_match_model(spark, base):
+    recs = unique_records(base)
+    have_sets = {(e["user"].lower(), e["set_cid"].lower()) for e in table(base, "event_add_set")}
+    present = {(e["user"].lower(), e["set_cid"].lower(), e["object_cid"].lower(), e["timestamp"])
+               for e in table(base, "event_add_set_object")}
+    want = []
+    sets = {(r["dataset"], r["owner"].lower()) for r in table(base, "dataset_records")}
+    for d, o in sets:
+        s = models.cid(d.encode("utf-8"))
+        if (o, s) not in have_sets:
+            want.append(("AddSet", o, s, None, None, d, None))
+    for (d, seq), r in recs.items():
+        c, ts = stamped(r), parse_ts(r["ts"])
+        if c is None or ts is None:
+            continue
+        o, s = r["owner"].lower(), models.cid(d.encode("utf-8"))
+        ms = int(ts.timestamp() * 1_000_000) // 1000
+        if (o, s, c, ms) in present:
+            continue
+        want.append(("AddSetObject", o, s, c, ms, d, seq))
+        want.append(("AddObject", o, None, c, ms, d, seq))
+    got = [tuple(r) for r in datasets.commit_dataset_records(spark, base).select(
+        "event", "user", "set_cid", "object_cid", "timestamp", "dataset", "seq").collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
