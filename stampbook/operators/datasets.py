@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stampbook.functions import fieldcodec, hashing, records, timestamps, uint256
 from stampbook.operators.ordering import running_sums, value_bucket
-from stampbook.operators.partitioning import spread
 from stampbook.sources.workspace import checkpointed
 
 
@@ -24,7 +23,7 @@ def unique_records(dataset_records: DataFrame) -> DataFrame:
 
 def stamp(dataset_records: DataFrame) -> DataFrame:
     """Every input row with ``cid`` (null when invalid), ``valid`` and the invalid ``reason``."""
-    return records.with_stamp(spread(dataset_records))
+    return records.with_stamp(dataset_records)
 
 
 def quarantine(dataset_records: DataFrame) -> DataFrame:
@@ -46,7 +45,9 @@ def dataset_sets(dataset_records: DataFrame) -> DataFrame:
 
 def stamped_unique(dataset_records: DataFrame) -> DataFrame:
     """Unique records, stamped, with parsed ``ts_utc`` and the dataset's set key."""
-    st = stamp(unique_records(dataset_records)).withColumn("ts_utc", timestamps.parse_record_ts(F.col("ts")))
+    # Stamped before de-duplication: copies are exact, so they get the same CID, and the digests run
+    # on the input's own partitions rather than on the shuffled ones.
+    st = unique_records(stamp(dataset_records)).withColumn("ts_utc", timestamps.parse_record_ts(F.col("ts")))
     return st.join(dataset_sets(dataset_records), ["dataset"])
 
 
@@ -75,7 +76,7 @@ def float_codec(dataset_records: DataFrame) -> DataFrame:
 def running_cid_sum(dataset_records: DataFrame, bucket_width: int = 1024) -> DataFrame:
     """Running 256-bit CID sum and count of each dataset's valid records in append order."""
     # Stamped once (keys and CID only): the running sums read the rows twice.
-    st = checkpointed(stamp(unique_records(dataset_records)).where("valid").select("dataset", "seq", "cid"))
+    st = checkpointed(unique_records(stamp(dataset_records)).where("valid").select("dataset", "seq", "cid"))
     limbs = dict(zip(uint256.limb_names("_l"), uint256.limbs(F.col("cid"))))
     sums = {"n": F.lit(1).cast("bigint"), **limbs}
     out = running_sums(st, ["dataset"], ["seq"], value_bucket(F.col("seq"), bucket_width), sums)

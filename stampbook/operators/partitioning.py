@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` in at least as many partitions as the cluster has task slots, for per-row Python work.
+    """A table scan in at least as many partitions as the cluster has task slots, for per-row Python work.
 
     A small table stored as one file is read as one partition, so its SHA3
-    digests would run in one task. Such frames are spread round-robin; large
+    digests would run in one task. Such scans are spread round-robin; large
     inputs already arrive in many file splits and are returned unchanged,
-    without a shuffle.
+    without a shuffle. Use it on a scan (as read), not on a frame that has
+    been shuffled: finding the partition count of a shuffled frame runs its
+    shuffle stages.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

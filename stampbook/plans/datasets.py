@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.operators import appends, datasets, pit
+from stampbook.operators.partitioning import spread
 from stampbook.sources import documents
 from stampbook.sources.outputs import save_table, saved
 from stampbook.sources.tables import Ledger
@@ -29,7 +30,7 @@ def stamp_dataset_records(spark: SparkSession, base: str) -> DataFrame:
     quarantine table with their reason.
     """
     run = new_run_dir(spark, "stamp")
-    stamped = datasets.stamp(Ledger(spark, base).dataset_records).select(
+    stamped = datasets.stamp(spread(Ledger(spark, base).dataset_records)).select(
         "dataset", "seq", "record_type", "cid", "valid", "reason"
     )
     stored = saved(spark, stamped, os.path.join(run, "stamped"))
@@ -73,13 +74,13 @@ def json_record_fields(spark: SparkSession, base: str) -> DataFrame:
 
 def dataset_running_cid_sum(spark: SparkSession, base: str) -> DataFrame:
     """Running 256-bit CID sum of each dataset after every appended valid record."""
-    return datasets.running_cid_sum(Ledger(spark, base).dataset_records)
+    return datasets.running_cid_sum(spread(Ledger(spark, base).dataset_records))
 
 
 def verify_record_commitments(spark: SparkSession, base: str) -> DataFrame:
     """Whether each record was committed by its owner with its CID at its exact second."""
     led = Ledger(spark, base)
-    return datasets.verify_record_commitments(led.dataset_records, led.event_add_object)
+    return datasets.verify_record_commitments(spread(led.dataset_records), led.event_add_object)
 
 
 def audit_datasets(spark: SparkSession, base: str) -> DataFrame:
@@ -89,7 +90,8 @@ def audit_datasets(spark: SparkSession, base: str) -> DataFrame:
     """
     led = Ledger(spark, base)
     run = new_run_dir(spark, "audit")
-    return saved(spark, datasets.audit(led.dataset_records, led.event_add_set_object), os.path.join(run, "audit_log"))
+    audit_log = datasets.audit(spread(led.dataset_records), led.event_add_set_object)
+    return saved(spark, audit_log, os.path.join(run, "audit_log"))
 
 
 def restore_dataset_timestamps(spark: SparkSession, base: str) -> DataFrame:
@@ -100,7 +102,7 @@ def restore_dataset_timestamps(spark: SparkSession, base: str) -> DataFrame:
     """
     led = Ledger(spark, base)
     run = new_run_dir(spark, "restore")
-    restored = saved(spark, datasets.restore_timestamps(led.dataset_records, led.event_add_set_object),
+    restored = saved(spark, datasets.restore_timestamps(spread(led.dataset_records), led.event_add_set_object),
                      os.path.join(run, "restored"))
     log = restored.where(~F.col("restored")).select(
         "dataset", "seq", "restored_ts", F.lit("no ledger commit of the record's CID in its set").alias("message")
@@ -130,7 +132,7 @@ def commit_dataset_records(
     run = new_run_dir(spark, "commit")
     ledger_dir = ledger_dir or os.path.join(run, "ledger")
     led = Ledger(spark, base, appended=ledger_dir)
-    commits = appends.commit_records(led.dataset_records, led.event_add_set, led.event_add_set_object)
+    commits = appends.commit_records(spread(led.dataset_records), led.event_add_set, led.event_add_set_object)
     stored = saved(spark, commits, os.path.join(run, "commits"))
     appends.append_to_ledger(spark, ledger_dir, appends.commit_events_to_tables(stored, chain_id, commit_ms),
                              current=led)
