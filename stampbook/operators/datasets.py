@@ -228,3 +228,14 @@ def portfolio_symbol_ids(dataset_records: DataFrame) -> DataFrame:
 def name_cids(names: DataFrame) -> DataFrame:
     """CID of each distinct name (column ``name``), taken exactly as given."""
     return names.select("name").distinct().select("name", hashing.cid_of_text(F.col("name")).alias("cid"))
+
+
+def json_fields_wide(dataset_records: DataFrame, keys: list[str]) -> DataFrame:
+    """JSON records as one row per record with one double column per requested key (null when absent).
+
+    The keys are given, so the pivot needs no pass to find them and the
+    width of the result is bounded by the request.
+    """
+    fields = json_fields(dataset_records).where(F.col("parsed"))
+    wide = fields.groupBy("dataset", "seq", "ts").pivot("key", list(keys)).agg(F.first("value"))
+    return wide.select("dataset", "seq", "ts", *[F.col(f"`{k}`") for k in keys])

@@ -99,3 +99,37 @@ def test_simulation_callback_squares_the_current_value(spark):
 
     out = pit.simulate(df, grid, ["int_value"], square, "sim_t timestamp, value bigint")
     assert [r.value for r in out.orderBy("sim_t").collect()] == [1, 4, 9, 16, 25]
+
+
+def test_objects_committed_at_whole_seconds(spark):
+    led = Ledger(spark, os.path.join(data_root(), "sf0.01"))
+    r = led.event_add_object.orderBy("id").first()
+    claims = spark.createDataFrame(
+        [(r.user.upper(), r.object_cid.upper(), r.timestamp // 1000 * 1000 + 999),
+         (r.user, r.object_cid, r.timestamp + 1000), (r.user, r.object_cid, None)],
+        "user string, object_cid string, timestamp bigint",
+    )
+    assert [x.verified for x in verify.objects_committed_at(claims, led.event_add_object).collect()] == [True, False, False]
+
+
+def test_clear_set_events_removes_only_the_given_sets(spark):
+    led = Ledger(spark, os.path.join(data_root(), "sf0.01"))
+    first = led.event_add_set.orderBy("id").first()
+    sets = spark.createDataFrame([(first.user.upper(), first.set_cid)], "user string, set_cid string")
+    kept = appends.clear_set_events(led.event_add_set, sets)
+    removed = led.event_add_set.where(
+        (F.lower("user") == first.user.lower()) & (F.lower("set_cid") == first.set_cid.lower())
+    ).count()
+    assert removed >= 1 and kept.count() == led.event_add_set.count() - removed
+
+
+def test_json_fields_wide_pivots_requested_keys(spark):
+    # Made-up JSON records, one malformed.
+    rows = [("d", "o", "json", 0, None, None, '{"AAA": 0.2, "BBB": 0.3}', None, None, None, "t0"),
+            ("d", "o", "json", 1, None, None, '{"BBB": 1}', None, None, None, "t1"),
+            ("d", "o", "json", 2, None, None, "{not json", None, None, None, "t2")]
+    df = spark.createDataFrame(rows, schemas.DATASET_RECORDS)
+    from stampbook.operators import datasets
+
+    out = {r.seq: (r.AAA, r.BBB, r.CCC) for r in datasets.json_fields_wide(df, ["AAA", "BBB", "CCC"]).collect()}
+    assert out == {0: (0.2, 0.3, None), 1: (None, 1.0, None)}
