@@ -15,7 +15,11 @@ def spread(df: DataFrame) -> DataFrame:
     been shuffled: finding the partition count of a shuffled frame runs its
     shuffle stages.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (e.g. Spark Connect) keep the scan as it is
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
