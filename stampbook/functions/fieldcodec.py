@@ -9,8 +9,9 @@ The native path covers |x * 1e9| < 9e18 (|x| < 9e9), which keeps the integer
 inside a signed 64-bit value. Larger finite magnitudes go through a small
 Arrow function with Python integers (it receives null for every in-range
 row); a value whose field element would not be below P cannot be encoded.
-Inside higher-order functions (portfolio weights) only the native path is
-available.
+Arrays of values (portfolio weights) are encoded element by element
+natively, or whole by the Arrow function when any element is beyond the
+native range, since a Python function cannot run inside ``transform``.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 # Field modulus P (BN254 scalar field), as decimal and as 64 hex digits.
 FIELD_MODULUS = 21888242871839275222246405745257275088548364400416034343698204186575808495617
@@ -62,6 +63,23 @@ def _wide_field(xs: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_wide_one(x) for x in xs], columns=["hex", "dec", "decoded"])
 
 
+@pandas_udf(ArrayType(StringType()))
+def _wide_field_hex_each(arrays: pd.Series) -> pd.Series:
+    out = []
+    for arr in arrays:
+        out.append(None if arr is None else [None if x is None else _wide_one(float(x))[0] for x in arr])
+    return pd.Series(out, dtype=object)
+
+
+def field_hex_each(values: Column) -> Column:
+    """``field_hex`` of every element of an array of doubles (null elements where there is none)."""
+    native = F.transform(values, native_field_hex)
+    wide_needed = F.exists(values, lambda x: is_finite(x) & ~in_range(x))
+    return F.when(F.coalesce(wide_needed, F.lit(False)), _wide_field_hex_each(F.when(wide_needed, values))).otherwise(
+        native
+    )
+
+
 def _wide(x: Column) -> Column:
     """Field element of finite values beyond the native range (null for every other row)."""
     return _wide_field(F.when(is_finite(x) & ~in_range(x), x))

@@ -55,7 +55,7 @@ def _bad_weight() -> Column:
 
 
 def _weight_out_of_range() -> Column:
-    return F.exists(F.col("portfolio"), lambda e: ~fieldcodec.in_range(e["weight"]))
+    return F.exists(fieldcodec.field_hex_each(F.col("portfolio")["weight"]), lambda h: h.isNull())
 
 
 def invalid_reason() -> Column:
@@ -86,7 +86,7 @@ def _portfolio_bytes() -> Column:
     pf = F.col("portfolio")
     digests = hashing.sha3_hex_each(F.when(_rt() == "portfolio", pf["id"]))
     ids_hex = F.array_join(F.transform(digests, lambda d: F.substring(d, 49, 16)), "")
-    weights_hex = F.array_join(F.transform(pf, lambda e: fieldcodec.native_field_hex(e["weight"])), "")
+    weights_hex = F.array_join(fieldcodec.field_hex_each(pf["weight"]), "")
     return F.unhex(F.concat(ids_hex, weights_hex))
 
 

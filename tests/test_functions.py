@@ -183,3 +183,15 @@ def test_edit_script_udf_matches_python(spark):
         want = editscript.edit_script(a, b)
         assert r.e.distance == want["distance"]
         assert [(o.op, o.pos) for o in r.e.operations] == [(o["op"], o["pos"]) for o in want["operations"]]
+
+
+def test_portfolio_weights_beyond_64_bits_are_encoded_exactly(spark):
+    # Made-up portfolios: one with a huge weight, one with a weight past the field modulus.
+    pf_big = [{"id": "AAA", "weight": 0.25}, {"id": "BBB", "weight": 1e12}]
+    pf_bad = [{"id": "AAA", "weight": 3e67}]
+    rows = [("d", "o", "portfolio", 0, None, None, None, None, pf_big, None, None),
+            ("d", "o", "portfolio", 1, None, None, None, None, pf_bad, None, None)]
+    df = spark.createDataFrame(rows, schemas.DATASET_RECORDS)
+    out = {r.seq: (r.cid, r.reason) for r in records.with_stamp(df).collect()}
+    assert out[0] == (models.record_cid("portfolio", None, None, None, None, pf_big, None), None)
+    assert out[1] == (None, "out_of_range")
