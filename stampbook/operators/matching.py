@@ -23,6 +23,8 @@ MAX_CANDIDATES = 5
 MAX_MATCHES = 5
 # Lists shorter than this are matched with zero tolerance.
 MIN_SIZE_FOR_TOLERANCE = 5
+# A CID held by more sets than this is common: fuzzy search keeps only the top sets of its combinations.
+COMMON_CID_SETS = 10_000
 
 SET_KEY = ["user", "set_cid"]
 MATCH_COLUMNS = [
@@ -102,14 +104,23 @@ def head_candidates(criteria: DataFrame, set_objects: DataFrame, limit: int = MA
 
 
 def fuzzy_candidates(
-    criteria: DataFrame, set_objects: DataFrame, tolerance: float = 0.2, limit: int = MAX_CANDIDATES
+    criteria: DataFrame, set_objects: DataFrame, tolerance: float = 0.2, limit: int = MAX_CANDIDATES,
+    common_sets: int = COMMON_CID_SETS,
 ) -> DataFrame:
     """Up to ``limit`` sets per list holding at least the required number of rows with a criteria CID.
 
-    The count of a set depends only on the list's distinct CIDs and the
-    required number only on its size, so the search runs once per distinct
-    (signature, required) and is attached to each list. Set rows are
-    pre-aggregated per (object_cid, set) before the join.
+    A set's count depends only on the list's distinct CIDs and the required
+    number only on its size, so the search runs once per distinct (signature,
+    required) and is attached to each list. A CID held by more than
+    ``common_sets`` sets is common. Sets holding a rare CID of a signature are
+    few and all counted. For the common CIDs, only the top ``limit`` sets by
+    their rows in the signature's common CIDs are kept, computed once per
+    distinct combination of common CIDs: a set holding none of the rare CIDs
+    can only be among a signature's top sets if it is among those, because
+    every set ranked above it by common rows has at least as many rows in
+    total. The kept candidates then get their exact counts by a probe on
+    (object_cid, user, set_cid), so no join pairs every signature with every
+    set of a common CID.
     """
     c = clean_criteria(criteria)
     sizes = c.groupBy("criteria_id").agg(F.count(F.lit(1)).alias("n"))
@@ -117,15 +128,40 @@ def fuzzy_candidates(
     crit = c.select("criteria_id", "object_cid").distinct()
     lists, _ = _signatures(crit)
     lists = lists.join(sizes.select("criteria_id", required.alias("_required")), "criteria_id")
-    keys = lists.select("_sig", "_required").distinct()
-    key_cids = keys.select("_sig", "_required", F.explode("_sig").alias("object_cid"))
-    per_cid = _wanted_rows(set_objects, crit).groupBy("object_cid", *SET_KEY).agg(F.count(F.lit(1)).alias("_rows"))
-    counts = key_cids.join(per_cid, "object_cid").groupBy("_sig", "_required", *SET_KEY).agg(
-        F.sum("_rows").alias("count")
+    key = ["_sig", "_required"]
+    keys = lists.select(*key).distinct()
+    # Rows per (CID, set) of the wanted CIDs feed every branch below, so they are stored once.
+    per_cid = checkpointed(
+        _wanted_rows(set_objects, crit).groupBy("object_cid", *SET_KEY).agg(F.count(F.lit(1)).alias("_rows"))
     )
+    n_sets = per_cid.groupBy("object_cid").agg(F.count(F.lit(1)).alias("_sets"))
+    if _max_int(n_sets, F.col("_sets")) <= common_sets:
+        # No common CID: every candidate set holds a rare CID, so counting all pairs is already small.
+        counts = (
+            keys.select(*key, F.explode("_sig").alias("object_cid")).join(per_cid, "object_cid")
+            .groupBy(*key, *SET_KEY).agg(F.sum("_rows").alias("count"))
+        )
+        kept = counts.where(F.col("count") >= F.col("_required"))
+        top = top_n_per_group(kept, key, [F.col("count").desc(), *SET_KEY], limit, "cand_pos")
+        return lists.join(top, key).select("criteria_id", *SET_KEY, "count", F.col("cand_pos").cast("int"))
+    key_cids = keys.select(*key, F.explode("_sig").alias("object_cid")).join(n_sets, "object_cid", "left")
+    common = F.coalesce(F.col("_sets"), F.lit(0)) > F.lit(common_sets)
+    rare_pairs = key_cids.where(~common).join(per_cid, "object_cid").select(*key, *SET_KEY)
+    common_sub = key_cids.where(common).groupBy(*key).agg(F.array_sort(F.collect_list("object_cid")).alias("_common"))
+    common_rows = (
+        common_sub.select("_common").distinct()
+        .select("_common", F.explode("_common").alias("object_cid"))
+        .join(per_cid, "object_cid")
+        .groupBy("_common", *SET_KEY).agg(F.sum("_rows").alias("_common_rows"))
+    )
+    common_top = top_n_per_group(common_rows, ["_common"], [F.col("_common_rows").desc(), *SET_KEY], limit, "_r")
+    common_pairs = common_sub.join(common_top, "_common").select(*key, *SET_KEY)
+    pairs = rare_pairs.unionByName(common_pairs).distinct()
+    probes = pairs.join(key_cids.select(*key, "object_cid"), key).join(per_cid, ["object_cid", *SET_KEY])
+    counts = probes.groupBy(*key, *SET_KEY).agg(F.sum("_rows").alias("count"))
     kept = counts.where(F.col("count") >= F.col("_required"))
-    top = top_n_per_group(kept, ["_sig", "_required"], [F.col("count").desc(), *SET_KEY], limit, "cand_pos")
-    out = lists.join(top, ["_sig", "_required"])
+    top = top_n_per_group(kept, key, [F.col("count").desc(), *SET_KEY], limit, "cand_pos")
+    out = lists.join(top, key)
     return out.select("criteria_id", *SET_KEY, "count", F.col("cand_pos").cast("int"))
 
 

@@ -127,3 +127,16 @@ def test_candidate_laws_on_tables(spark):
     per = match_jobs.match_sets(spark, base).groupBy("criteria_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("strategy").alias("k"))
     assert per.where((F.col("n") > 5) | (F.col("k") != 1)).count() == 0
+
+
+def test_fuzzy_candidates_same_when_every_cid_is_common(spark):
+    from stampbook.sources.tables import Ledger
+    from tests.conftest import data_root
+
+    for folder in ("sf0.01", "odd"):
+        led = Ledger(spark, os.path.join(data_root(), folder))
+        crit, rows = led.match_criteria, led.event_add_set_object
+        plain = matching.fuzzy_candidates(crit, rows, 0.2)
+        for threshold in (0, 1, 3):
+            split = matching.fuzzy_candidates(crit, rows, 0.2, common_sets=threshold)
+            assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect())), (folder, threshold)
