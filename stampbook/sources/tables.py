@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stampbook.sources.schemas import TABLES
+from stampbook.sources.workspace import ship_package
 
 # Event tables: rows appended to the ledger add to the base rows.
 EVENT_TABLES = ("event_add_object", "event_add_set_object", "event_add_set")
@@ -46,6 +47,7 @@ class Ledger:
     """The ledger tables under one folder, read lazily by name, plus rows appended elsewhere."""
 
     def __init__(self, spark: SparkSession, base: str, appended: str | None = None):
+        ship_package(spark)
         self.spark = spark
         self.base = base
         self.appended = appended if appended and appended != base else None

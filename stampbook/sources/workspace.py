@@ -8,6 +8,7 @@ that setting gets a fresh folder of its own.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -44,3 +45,31 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers, once per application.
+
+    The Arrow functions are imported by module name on the workers. When the
+    package is neither installed there nor in their working folder, they
+    cannot load it; so the package is zipped into the shared folder and added
+    with ``addPyFile``. When the shared folder is not a local path (a
+    cluster file system), nothing is shipped: install the package on the
+    executors instead.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    folder = shared_dir(spark)
+    if "://" in folder:
+        return
+    package_parent = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    target = new_run_dir(spark, "package")
+    os.makedirs(target)
+    archive = shutil.make_archive(os.path.join(target, "stampbook"), "zip", root_dir=package_parent,
+                                  base_dir="stampbook")
+    spark.sparkContext.addPyFile(archive)
