@@ -50,6 +50,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
 _SHIPPED: set[str] = set()
 
 
+def _workers_can_import(spark: SparkSession, package_parent: str) -> bool:
+    """True when the workers find the package without help: installed, on PYTHONPATH, or (local mode) in
+    the working folder the workers start in."""
+    if os.path.basename(package_parent) in ("site-packages", "dist-packages"):
+        return True
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if any(os.path.abspath(p) == package_parent for p in paths):
+        return True
+    return spark.sparkContext.master.startswith("local") and os.path.abspath(os.getcwd()) == package_parent
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers, once per application.
 
@@ -64,10 +75,12 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     _SHIPPED.add(app)
+    package_parent = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    if _workers_can_import(spark, package_parent):
+        return
     folder = shared_dir(spark)
     if "://" in folder:
         return
-    package_parent = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     target = new_run_dir(spark, "package")
     os.makedirs(target)
     archive = shutil.make_archive(os.path.join(target, "stampbook"), "zip", root_dir=package_parent,
