@@ -187,7 +187,7 @@ def head_matches(criteria: DataFrame, set_objects: DataFrame, freshness_ms: int)
     """Sets whose first n elements equal the time-ordered list, ranked by total timestamp distance."""
     c = clean_criteria(criteria)
     # Candidates are at most five per list and feed two joins below.
-    cands = head_candidates(criteria, set_objects).persist()
+    cands = checkpointed(head_candidates(criteria, set_objects))
     max_n = _max_int(c, F.col("n"))
     heads, stats = set_heads(set_objects, cands, max_n)
     crit = c.select("criteria_id", "i", "n", F.col("object_cid").alias("_c_cid"), F.col("timestamp").alias("_c_ts"))
@@ -222,7 +222,8 @@ def fuzzy_head_length(criteria: DataFrame, tolerance: float) -> int:
 
 def _fuzzy_pairs(criteria: DataFrame, set_objects: DataFrame, tolerance: float, head_len: int | None = None):
     c = clean_criteria(criteria)
-    cands = fuzzy_candidates(criteria, set_objects, tolerance).persist()
+    # At most five candidates per list; stored once for the joins below.
+    cands = checkpointed(fuzzy_candidates(criteria, set_objects, tolerance))
     _, allowed = tolerance_terms(F.col("n"), tolerance)
     lists = c.groupBy("criteria_id").agg(
         F.array_sort(F.collect_list(F.struct("timestamp", "pos", "object_cid"))).alias("_a"),
@@ -288,7 +289,7 @@ def fuzzy_matches(
 def match_sets(criteria: DataFrame, set_objects: DataFrame, freshness_ms: int, tolerance: float = 0.2) -> DataFrame:
     """Head matches where a list has any; fuzzy matches for the other lists; tagged by strategy."""
     # Head results are at most five rows per list; keeping them avoids planning the head job twice.
-    head = head_matches(criteria, set_objects, freshness_ms).withColumn("strategy", F.lit("head")).persist()
+    head = checkpointed(head_matches(criteria, set_objects, freshness_ms).withColumn("strategy", F.lit("head")))
     # The lists left for fuzzy matching feed several branches; they are stored once (criteria rows only).
     rest = checkpointed(criteria.join(head.select("criteria_id").distinct(), "criteria_id", "left_anti"))
     head_len = fuzzy_head_length(criteria, tolerance)
