@@ -17,6 +17,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -33,8 +34,8 @@ SPLIT = (
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Ranks that one word of the lower bitmap covers.
 SPAN = 256
-# Encoded words that a worker remembers (about 200 bytes each); those longer than REMEMBERED characters are not.
-MEMORY, REMEMBERED = 500_000, 40
+# Words and pieces whose token ids a worker remembers, and the longest that it does.
+MEMORY, REMEMBERED = 800_000, 40
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -60,7 +61,18 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     buckets: dict[int, list[int]] = {}
     spans: dict[int, int] = {}
     top = 0
-    changed = range(n - 1)
+    for at in range(n - 1):
+        rank = rank_of(piece[at : at + 2])
+        if rank is not None:
+            pair[at] = rank
+            if rank in buckets:
+                buckets[rank].append(at)
+            else:
+                buckets[rank] = [at]
+                span = rank // SPAN
+                spans[span] = spans.get(span, 0) | 1 << rank % SPAN
+                top |= 1 << span
+    changed: tuple[int, ...] = ()
     while True:
         for at in changed:
             middle = after[at]
@@ -111,24 +123,31 @@ def encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
     and merged once, as long as it is remembered.
     """
     pieces, cut = regex.compile(SPLIT).findall, re.compile(r"(?<=\S) (?=\S)").split
-    known: dict[str, bytes] = {}
-    recall = known.get
+    words: dict[str, bytes] = {}
+    merged: dict[str, bytes] = {}
+    recall = words.get
+
+    def remember(known: dict[str, bytes], text: str, ids: bytes) -> bytes:
+        if len(text) <= REMEMBERED:
+            if len(known) >= MEMORY:  # forget the older half
+                for old in list(islice(known, MEMORY // 2)):
+                    del known[old]
+            known[text] = ids
+        return ids
 
-    def merged(text: str) -> bytes:
-        ids = [i for piece in pieces(text) for i in merge_piece(piece.encode("utf-8", "replace"), ranks)]
-        return array("I", ids).tobytes()
+    def encode_piece(piece: str) -> bytes:
+        ids = array("I", merge_piece(piece.encode("utf-8", "replace"), ranks)).tobytes()
+        return remember(merged, piece, ids)
+
+    def encode_part(text: str) -> bytes:
+        return b"".join([merged.get(piece) or encode_piece(piece) for piece in pieces(text)])
 
     def word(rest: str) -> bytes:
-        ids = merged(" " + rest)
-        if len(rest) <= REMEMBERED:
-            if len(known) >= MEMORY:
-                known.clear()
-            known[rest] = ids
-        return ids
+        return remember(words, rest, encode_part(" " + rest))
 
     def encode(text: str) -> np.ndarray:
         first, *rest = cut(text)
-        return np.frombuffer(merged(first) + b"".join([recall(w) or word(w) for w in rest]), dtype="<u4")
+        return np.frombuffer(encode_part(first) + b"".join([recall(w) or word(w) for w in rest]), dtype="<u4")
 
     return encode
 

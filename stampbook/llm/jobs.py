@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.llm import bytepairs, exactdups, mixing, neardups, toxicity
+from stampbook.llm import bytepairs, exactdups, language, maintext, mixing, neardups, ngrams, tokencounts, topk, toxicity
 from stampbook.sources.tables import table_path
 from stampbook.sources.workspace import ship_package
 
@@ -48,3 +48,34 @@ def byte_pair_digests(spark: SparkSession, base: str) -> DataFrame:
     """Token counts and digests of the token ids, and of the bytes they decode to, of every document."""
     ranks = bytepairs.read_ranks(bytepairs.default_rank_file())
     return bytepairs.round_trip_digests(read(spark, base, "documents"), ranks)
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents outside part 2 of 4."""
+    docs = read(spark, base, "documents")
+    found = language.identify_languages(docs, language.learn_field(docs.where(fold(4) != 2)))
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score", "n_words")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    return maintext.extract_main_text(read(spark, base, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others, by integer inner product."""
+    return topk.top_k(read(spark, base, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def line_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens of every line of every document, as the tokenizer counts them in the whole document."""
+    ranks = bytepairs.read_ranks(bytepairs.default_rank_file())
+    return tokencounts.count_line_tokens(read(spark, base, "documents"), ranks)
+
+
+def document_log_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of every document under a word model of the documents outside part 1 of 5."""
+    docs = read(spark, base, "documents").select("doc_id", "text", (fold(5) != 1).alias("learn"))
+    return ngrams.score_texts(docs).select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
