@@ -8,9 +8,10 @@ single words; words that the corpus doesn't hold share one symbol, which gets
 the discounted mass. A text is read once from left to right.
 
 The model grows with the corpus, so no task holds all of it. Documents are
-dealt to blocks. Each block asks for its own distinct words and pairs, one
-window adds up what all blocks counted, and every block gets the answers it
-asked for and builds the part of the automaton that its texts can reach.
+dealt to blocks. A block sends its own distinct words and pairs, as sorted
+hashes with counts, to the owners of ranges of hashes. An owner adds up what
+all blocks counted and answers each block with the totals, in the order asked.
+The block then builds the part of the automaton that its texts can reach.
 
 How much probability the failure arcs of a state take is learned: states fall
 into classes by how frequent they are, and the training texts show how often
@@ -23,14 +24,14 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.llm.words import Words, chunks, hash_words, mix
 from stampbook.sources.workspace import checkpointed
 
-# Characters of text in a block.
-BLOCK_CHARS = 12_000_000
+# Characters of text in a block, and characters of the corpus for each range of hashes.
+BLOCK_CHARS, RANGE_CHARS = 12_000_000, 24_000_000
 DISCOUNT = 0.5
 # A pair becomes an arc when the training texts hold it this often.
 ARC_COUNT = 2
@@ -55,12 +56,21 @@ def _keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
     pair = np.zeros(len(single), dtype=np.uint64)
     pair[1:] = mix(words.hashes[:-1] * np.uint64(0x100000001B3) + words.hashes[1:]) | np.uint64(1)
     pair[words.first[:-1]] = 0
-    return single.view(np.int64), pair.view(np.int64)
+    return single, pair
 
 
-def _count_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """The distinct keys of a block's texts with their counts in its training texts."""
-    keys, counts = [], []
+def _pack(numbers: np.ndarray) -> bytes:
+    """Unsigned 64-bit numbers with their first bytes together, then their second bytes and so on, to compress well."""
+    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def _block_keys(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys of a block's texts and their counts in its training texts."""
+    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0)]
     texts = rows["text"].tolist()
     for part in chunks(texts):
         words = _with_ends(hash_words(texts[part]))
@@ -70,8 +80,28 @@ def _count_block(rows: pd.DataFrame) -> pd.DataFrame:
             keys.append(distinct)
             counts.append(np.bincount(place, learn, minlength=len(distinct)))
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    count = np.bincount(place, np.concatenate(counts)).astype(np.int64)
-    return pd.DataFrame({"key": distinct, "block": rows["block"].iloc[0], "n": count})[distinct != 0]
+    return distinct, np.bincount(place, np.concatenate(counts), minlength=len(distinct))
+
+
+def _ask(rows: pd.DataFrame, n_ranges: int) -> pd.DataFrame:
+    """What a block sends to the owner of each range: its keys there, as steps from one to the next, and their counts."""
+    keys, counts = _block_keys(rows)
+    limits = np.array([(2**64 * i) // n_ranges for i in range(1, n_ranges)], dtype=np.uint64)
+    cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
+    out = [(i, rows["block"].iloc[0], _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(counts[a:b]))
+           for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+    return pd.DataFrame(out, columns=["part", "block", "steps", "counts"])
+
+
+def _answer(asked: pd.DataFrame) -> pd.DataFrame:
+    """The totals over all blocks of the keys that each block asked for, and how many different words are in the range."""
+    keys = [np.cumsum(_unpack(steps), dtype=np.uint64) for steps in asked["steps"]]
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(place, np.concatenate([_unpack(c) for c in asked["counts"]]))
+    cuts = np.cumsum([0] + [len(k) for k in keys])
+    out = asked[["part", "block"]].assign(totals=[_pack(total[place[a:b]]) for a, b in zip(cuts, cuts[1:], strict=False)])
+    words = int(((total > 0) & (distinct & np.uint64(1) == 0) & (distinct != 0)).sum())
+    return out.assign(new_words=[words] + [0] * (len(out) - 1))
 
 
 def _traverse(ids: list[int], pairs: list[int], learn: bool, word_logs: list[float], classes: list[int],
@@ -102,17 +132,14 @@ def _traverse(ids: list[int], pairs: list[int], learn: bool, word_logs: list[flo
     return total, single, unknown
 
 
-def _score_block(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+def _score_block(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """Sums over each text from which its scores follow once the size of the corpus is known."""
-    model = model.sort_values("key")
-    keys, n = model["key"].to_numpy(), model["total"].to_numpy()
+    keys, _ = _block_keys(rows)
+    n = np.concatenate([_unpack(t) for t in answers.sort_values("part")["totals"]]).astype(np.int64)
     texts, learn, out = rows["text"].tolist(), rows["learn"].to_numpy(), []
 
     def count(wanted: np.ndarray) -> np.ndarray:
-        if not len(keys):
-            return np.zeros(len(wanted), dtype=np.int64)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, n[at], 0)
+        return n[np.searchsorted(keys, wanted)]
 
     for part in chunks(texts):
         words = _with_ends(hash_words(texts[part]))
@@ -140,9 +167,8 @@ def _score_block(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     result = pd.DataFrame(out, columns=["n_tokens", "n_known", "base", "total", "single", "unknown", "found", "failed"])
     result.insert(0, "learn", learn)
     result.insert(0, "doc_id", rows["doc_id"].to_numpy())
-    own = model["owner"].to_numpy() & (keys & 1 == 0)
     result["new_words"] = 0
-    result.loc[result.index[:1], "new_words"] = int(own.sum())
+    result.loc[result.index[:1], "new_words"] = int(answers["new_words"].sum())
     return result
 
 
@@ -161,13 +187,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     place = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n_blocks)).cast("int")
     dealt = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"), place.alias("block"))
 
-    asked = dealt.groupBy("block").applyInPandas(_count_block, "key long, block int, n long")
-    same_key = Window.partitionBy("key")
-    answers = (
-        asked.select("key", "block", F.sum("n").over(same_key).alias("total"),
-                     (F.min("block").over(same_key) == F.col("block")).alias("owner"))
-        .where(f"total >= if(key & 1 = 0, 1, {ARC_COUNT})")
+    n_ranges = max(1, math.ceil(size / RANGE_CHARS))
+    asked = dealt.groupBy("block").applyInPandas(
+        lambda rows: _ask(rows, n_ranges), "part int, block int, steps binary, counts binary"
     )
+    answers = asked.groupBy("part").applyInPandas(_answer, "part int, block int, totals binary, new_words long")
     sums = checkpointed(dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         _score_block,
         f"doc_id {kind}, learn boolean, n_tokens long, n_known long, base double, total double, single long, "
