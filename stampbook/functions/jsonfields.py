@@ -30,7 +30,10 @@ def _fields(text):
         return None
     out = []
     for k, v in obj.items():
-        num = float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+        try:
+            num = float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+        except OverflowError:  # an integer beyond the range of a double has no value here
+            num = None
         out.append({"key": k, "value": num})
     return out
 

@@ -19,6 +19,15 @@ def parse_record_ts(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(RECORD_TS_FORMAT))
 
 
+def parse_any_ts(text: Column) -> Column:
+    """A time with any number of fractional digits and any UTC offset (UTC if it has none) to TIMESTAMP; else null."""
+    parts = r"^\s*(\d{4}-\d\d-\d\d)[ T](\d\d:\d\d:\d\d)(\.\d*)?\s*(Z|[+-]\d\d:?\d\d)?\s*$"
+    offset = F.regexp_replace(F.regexp_extract(text, parts, 4), r"^(|Z)$", "+00:00")
+    offset = F.regexp_replace(offset, r"^([+-]\d\d)(\d\d)$", "$1:$2")
+    second = F.concat(F.regexp_extract(text, parts, 1), F.lit(" "), F.regexp_extract(text, parts, 2), offset)
+    return F.try_to_timestamp(second, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+
+
 def epoch_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
@@ -27,10 +36,6 @@ def epoch_s(ts: Column) -> Column:
     return F.unix_seconds(ts)
 
 
-def from_epoch_ms(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
 def render_record_ts(ts: Column) -> Column:
     """Inverse of ``parse_record_ts``: UTC wall time, '.ffffff' only when micros are nonzero, '+00:00'."""
     wall = F.to_utc_timestamp(ts, F.current_timezone())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stampbook.functions.editscript import edit_script_column
 from stampbook.operators.joins import keep_small
-from stampbook.operators.ordering import top_n_per_group
+from stampbook.operators.ordering import position_in_group, time_bucket, top_n_per_group
 from stampbook.sources.workspace import checkpointed
 
 MAX_CANDIDATES = 5
@@ -298,3 +298,40 @@ def match_sets(criteria: DataFrame, set_objects: DataFrame, freshness_ms: int, t
     )
     cols = ["criteria_id", "strategy", *MATCH_COLUMNS[1:]]
     return head.select(*cols).unionByName(fuzzy.select(*cols))
+
+
+def head_matches_of_all_sets(criteria: DataFrame, set_objects: DataFrame) -> DataFrame:
+    """Every set that begins with a list's CIDs, ranked by how close its times are; neither search nor result is limited.
+
+    Each set's first rows (one more than the longest list has) are gathered
+    once, and its beginnings of every length that occurs among the lists are
+    joined to the lists on the digest of their CIDs, so a common CID costs no
+    more than any other. A match's position counts within its list.
+    """
+    lists = criteria.distinct().groupBy("criteria_id").agg(
+        F.array_sort(F.collect_list(F.struct("timestamp", "pos", "object_cid"))).alias("items")
+    )
+    lists = checkpointed(lists.select("criteria_id", F.size("items").alias("n"), "items",
+                                      F.sha2(F.to_json("items.object_cid"), 256).alias("head")))
+    sizes = [r["n"] for r in lists.select("n").distinct().collect()]
+    if not sizes:
+        sizes = [0]
+    first = top_n_per_group(set_objects, ["user", "set_cid"], ["timestamp", "id"], max(sizes) + 1, "i")
+    sets = first.groupBy("user", "set_cid").agg(
+        F.array_sort(F.collect_list(F.struct("i", "object_cid", "timestamp"))).alias("rows")
+    )
+    begun = sets.withColumn("n", F.explode(F.array(*[F.lit(n) for n in sorted(sizes)]))).where(F.size("rows") >= F.col("n"))
+    begun = begun.withColumn("head", F.sha2(F.to_json(F.slice("rows.object_cid", 1, F.col("n"))), 256))
+    gaps = F.zip_with(F.slice("rows", 1, F.col("n")), "items", lambda r, c: F.abs(r["timestamp"] - c["timestamp"]))
+    found = checkpointed(begun.join(lists, ["n", "head"]).select(
+        "criteria_id", "user", "set_cid", F.aggregate(gaps, F.lit(0).cast("bigint"), lambda s, g: s + g).alias("d"),
+        F.element_at("rows", F.col("n"))["timestamp"].alias("last_matching_element_timestamp"),
+        (F.size("rows") == F.col("n")).alias("is_full_match"),
+    ))
+    placed = position_in_group(found, ["criteria_id"], ["d", "user", "set_cid"], time_bucket(F.col("d")), "match_pos")
+    farthest = found.groupBy("criteria_id").agg(F.max("d").alias("farthest"))
+    rank = F.when(F.col("farthest") == 0, F.lit(1.0)).otherwise(1 - F.col("d") / F.col("farthest"))
+    return placed.join(farthest, "criteria_id").select(
+        "criteria_id", "user", "set_cid", F.col("match_pos").cast("bigint").alias("match_pos"), rank.alias("rank"),
+        "last_matching_element_timestamp", "is_full_match",
+    )

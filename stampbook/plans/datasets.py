@@ -181,3 +181,10 @@ def load_dataset_documents(spark: SparkSession, base: str) -> DataFrame:
     documents.save_documents(Ledger(spark, base).dataset_records, folder)
     rows, _ = documents.load_documents(documents.read_documents(spark, folder))
     return rows
+
+
+def pit_simulation_callback(spark: SparkSession, base: str, fn=pit.drawdowns,
+                            schema: str = "dataset string, n bigint, latest double, max_drawdown double") -> DataFrame:
+    """A backtest over daily times: what ``fn`` returns when it sees only the float records visible then."""
+    records = Ledger(spark, base).dataset_records.where(F.col("record_type") == "float")
+    return pit.simulate_visible(records, pit.Grid.daily(GRID_START, GRID_END), ["float_value"], fn, schema)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stampbook.functions import timestamps
 from stampbook.operators import appends, combine, lookups, verify
 from stampbook.sources.outputs import saved
 from stampbook.sources.tables import Ledger, table_path
@@ -183,3 +184,29 @@ def clear_set_objects(spark: SparkSession, base: str, ledger_dir: str | None = N
     led = Ledger(spark, base)
     kept = appends.clear_named_set_objects(led.event_add_set_object, led.set_names)
     return saved(spark, kept, table_path(ledger_dir, "event_add_set_object"))
+
+
+def verify_set_object_claims(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each claimed sum of a set's objects is what the ledger holds for that user and set."""
+    led = Ledger(spark, base)
+    claims = led.set_claims.where(F.col("set_cid").isNotNull()).select(
+        F.lower("user").alias("user"), F.lower("set_cid").alias("set_cid"), "cid_sum"
+    )
+    return verify.verify_set_object_claims(claims, led.event_add_set_object)
+
+
+def verify_user_set_claims(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each claimed sum of a user's sets is what the ledger holds for that user."""
+    led = Ledger(spark, base)
+    claims = led.set_claims.where(F.col("set_cid").isNull()).select(F.lower("user").alias("user"), "cid_sum")
+    return verify.verify_user_set_claims(claims, led.event_add_set)
+
+
+def user_object_receipts_by_second(spark: SparkSession, base: str) -> DataFrame:
+    """The receipts that prove each claim of a user to have committed an object at a given second."""
+    led = Ledger(spark, base)
+    claims = led.object_claims.select(
+        F.lower("user").alias("user"), F.lower("object_cid").alias("object_cid"), "ts",
+        timestamps.epoch_s(timestamps.parse_any_ts(F.col("ts"))).alias("second"),
+    )
+    return verify.receipts_at_second(claims, led.event_add_object).drop("second")

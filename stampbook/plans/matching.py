@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stampbook.operators import combine, matching
 from stampbook.sources.outputs import saved
@@ -53,3 +54,11 @@ def match_sets(spark: SparkSession, base: str) -> DataFrame:
     fresh = combine.data_freshness_timestamp(led.last_batch_processing_time)
     matches = matching.match_sets(led.match_criteria, led.event_add_set_object, fresh, TOLERANCE)
     return saved(spark, matches, os.path.join(new_run_dir(spark, "matches"), "matches"))
+
+
+def head_match_all_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Every set that begins with a list's CIDs, ranked by timestamp closeness, without a limit on matches."""
+    led = Ledger(spark, base)
+    fresh = combine.data_freshness_timestamp(led.last_batch_processing_time)
+    found = matching.head_matches_of_all_sets(led.match_criteria, led.event_add_set_object)
+    return found.withColumn("data_freshness_timestamp", F.lit(fresh).cast("bigint"))

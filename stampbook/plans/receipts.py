@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stampbook.operators.appends import append_to_ledger
 from stampbook.sources import receipts, schemas
@@ -27,17 +26,16 @@ def ingest_chain_receipts(spark: SparkSession, base: str, ledger_dir: str | None
     ledger already holds (same id) are skipped, so a rerun or a restart after
     a stop appends nothing twice. Unparsable successful receipts are written
     to a quarantine table, and the main index heartbeat moves to the newest
-    block time ingested.
+    time of a successful block, also when its receipts hold no ledger events.
     """
     run = new_run_dir(spark, "receipt-ingest")
     ledger_dir = ledger_dir or os.path.join(run, "ledger")
     led = Ledger(spark, base, appended=ledger_dir)
     chain = led.chain_receipts
-    stored = saved(spark, receipts.normalize(chain, keep_block_time=True), os.path.join(run, "events"))
-    events = stored.drop("block_time_ms")
+    events = saved(spark, receipts.normalize(chain), os.path.join(run, "events"))
     append_to_ledger(spark, ledger_dir, receipts.events_to_tables(events), current=led)
     save_table(receipts.quarantined(chain), os.path.join(run, "receipt_quarantine"))
-    newest = stored.agg(F.max("block_time_ms").alias("m")).first()["m"]
+    newest = receipts.newest_block_ms(chain)
     beats = receipts.newest_heartbeats(led.last_batch_processing_time, MAIN_INDEX, newest)
     save_table(spark.createDataFrame(beats, schemas.HEARTBEAT), table_path(ledger_dir, HEARTBEAT_TABLE))
     return events

@@ -92,25 +92,16 @@ def distinct_events(logs: DataFrame) -> DataFrame:
     return out.select(*[c for c in logs.columns])
 
 
-def normalize(receipts: DataFrame, keep_block_time: bool = False) -> DataFrame:
-    """Distinct normalised ledger events of successful, parsable receipts.
-
-    With ``keep_block_time`` the block time (epoch ms) of each event's receipt
-    is kept as ``block_time_ms``, for advancing the index heartbeat.
-    """
-    events = normalized_logs(receipts)
-    if not keep_block_time:
-        events = events.drop("block_time_ms")
-    out = distinct_events(events)
-    return out.select(*EVENT_COLUMNS, *(["block_time_ms"] if keep_block_time else []))
+def normalize(receipts: DataFrame) -> DataFrame:
+    """Distinct normalised ledger events of successful, parsable receipts."""
+    return distinct_events(normalized_logs(receipts).drop("block_time_ms")).select(*EVENT_COLUMNS)
 
 
 def recent_blocks(receipts: DataFrame, n_last_blocks: int) -> DataFrame:
     """Events of receipts within ``n_last_blocks`` of the newest block seen on their chain."""
     newest = receipts.groupBy("chain_id").agg(F.max("block_number").alias("_newest"))
-    events = normalize(receipts).join(newest, "chain_id")
-    kept = events.where(F.col("block_number") >= F.col("_newest") - F.lit(n_last_blocks))
-    return kept.select(
+    recent = receipts.join(newest, "chain_id").where(F.col("block_number") >= F.col("_newest") - F.lit(n_last_blocks))
+    return normalize(recent.drop("_newest")).select(
         "chain_id", "transaction_hash", "log_index", "block_number", "event", "user", "set_cid", "object_cid",
         "timestamp",
     )
@@ -150,11 +141,10 @@ def quarantined(receipts: DataFrame) -> DataFrame:
                       "block_timestamp", "reason")
 
 
-def advance_heartbeat(heartbeats: DataFrame, logs: DataFrame, index_id: str) -> DataFrame:
-    """Heartbeat table with ``index_id`` moved to the newest block time in ``logs`` (never backwards)."""
-    newest = logs.agg(F.max("block_time_ms").alias("timestamp")).withColumn("id", F.lit(index_id))
-    both = heartbeats.select("id", "timestamp").unionByName(newest.select("id", "timestamp"))
-    return both.where(F.col("timestamp").isNotNull()).groupBy("id").agg(F.max("timestamp").alias("timestamp"))
+def newest_block_ms(receipts: DataFrame) -> int | None:
+    """Time of the newest block with a successful, parsable receipt, in epoch milliseconds."""
+    good, _ = split_parsable(receipts)
+    return good.agg(F.max(chain_number(F.col("block_timestamp")) * F.lit(1000))).first()[0]
 
 
 def newest_heartbeats(current: DataFrame, index_id: str, newest_ms: int | None) -> list[tuple[str, int]]:

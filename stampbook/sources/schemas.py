@@ -125,6 +125,10 @@ LINEITEM = _s(
     ("l_shipdate", TimestampNTZType()),
 )
 
+SET_CLAIMS = _s(("user", StringType()), ("set_cid", StringType()), ("cid_sum", StringType()))
+
+OBJECT_CLAIMS = _s(("user", StringType()), ("object_cid", StringType()), ("ts", StringType()))
+
 PAGES = _s(("page_id", LongType()), ("url", StringType()), ("html", StringType()))
 
 TABLES = {
@@ -137,6 +141,8 @@ TABLES = {
     "chain_receipts": CHAIN_RECEIPTS,
     "match_criteria": MATCH_CRITERIA,
     "set_names": SET_NAMES,
+    "set_claims": SET_CLAIMS,
+    "object_claims": OBJECT_CLAIMS,
     "documents": DOCUMENTS,
     "pages": PAGES,
     "lineitem": LINEITEM,

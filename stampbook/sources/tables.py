@@ -1,8 +1,8 @@
 """Read ledger tables from a folder of parquet tables with their fixed schemas.
 
 A ledger can be read through an *appended* folder: new event rows written
-there are read together with the base folder's rows, and a heartbeat table
-written there replaces the base one. This lets a job append to a ledger whose
+there are read together with the base folder's rows, and the newest heartbeat
+of each index counts. This lets a job append to a ledger whose
 base folder it may not modify (a published snapshot), and lets a rerun see
 what the previous run appended. When both folders are the same, the ledger is
 read once.
@@ -14,6 +14,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stampbook.sources.schemas import TABLES
 from stampbook.sources.workspace import ship_package
@@ -30,7 +31,8 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one ledger table with its declared schema so that scans prune and push filters."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
+    # A table can hold folders, as streams write one for each micro-batch.
+    return spark.read.schema(TABLES[name]).option("recursiveFileLookup", "true").parquet(table_path(base, name))
 
 
 def try_read_table(spark: SparkSession, base: str, name: str) -> DataFrame | None:
@@ -61,4 +63,5 @@ class Ledger:
         extra = try_read_table(self.spark, self.appended, name)
         if extra is None:
             return df
-        return extra if name == HEARTBEAT_TABLE else df.unionByName(extra)
+        both = df.unionByName(extra)
+        return both.groupBy("id").agg(F.max("timestamp").alias("timestamp")) if name == HEARTBEAT_TABLE else both

@@ -9,7 +9,8 @@ day, and a receipt's copies share its block, so only the earlier batches'
 folders of the days present in the micro-batch are read. Each micro-batch
 writes its new events to the event log and the three event tables, its new
 unparsable receipts to a quarantine table, and the newest block time to the
-index heartbeat, all into folders of its own batch id. The checkpoint holds
+index heartbeat, all into folders of its own batch id. A ledger read through
+the stream's folder shows its events and heartbeat like those of batch jobs. The checkpoint holds
 the source offsets; a replayed batch reads only earlier batches and
 overwrites its own folders, so a restart neither loses nor repeats events.
 """
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from stampbook.functions.timestamps import chain_number
 from stampbook.sources import receipts, schemas
+from stampbook.sources.tables import HEARTBEAT_TABLE, table_path
 from stampbook.streaming.sinks import BATCH_COLUMN, earlier_batches, read_batches, read_stream, write_batch
 
 DAY_MS = 86_400_000
@@ -75,7 +78,12 @@ def _tagged(stream: DataFrame) -> DataFrame:
         F.lit("quarantine").alias("_kind"), "transaction_hash", "chain_id", "block_number", "block_timestamp", "reason",
         F.lit(-1).alias("log_index"),
     )
-    return events.unionByName(bad, allowMissingColumns=True)
+    # Every successful receipt moves the heartbeat, also one without ledger events.
+    good, _ = receipts.split_parsable(stream)
+    blocks = good.select(
+        F.lit("block").alias("_kind"), (chain_number(F.col("block_timestamp")) * F.lit(1000)).alias("block_time_ms")
+    )
+    return events.unionByName(bad, allowMissingColumns=True).unionByName(blocks, allowMissingColumns=True)
 
 
 def _new_events(spark: SparkSession, logs: DataFrame, ledger_dir: str, batch_id: int) -> DataFrame:
@@ -109,12 +117,12 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_di
         os.path.join(ledger_dir, "event_log", f"{BATCH_COLUMN}={batch_id}")
     )
     for table, rows in receipts.events_to_tables(events).items():
-        write_batch(rows, os.path.join(ledger_dir, table), batch_id)
+        write_batch(rows, table_path(ledger_dir, table), batch_id)
     bad = batch.where(F.col("_kind") == "quarantine")
     write_batch(_new_quarantine(spark, bad, ledger_dir, batch_id), os.path.join(ledger_dir, "receipt_quarantine"),
                 batch_id)
-    beat = logs.agg(F.max("block_time_ms").alias("timestamp")).where(F.col("timestamp").isNotNull())
-    write_batch(beat.select(F.lit(index_id).alias("id"), "timestamp"), os.path.join(ledger_dir, "heartbeat"), batch_id)
+    beat = batch.agg(F.max("block_time_ms").alias("timestamp")).where(F.col("timestamp").isNotNull())
+    write_batch(beat.select(F.lit(index_id).alias("id"), "timestamp"), table_path(ledger_dir, HEARTBEAT_TABLE), batch_id)
     events.unpersist()
     batch.unpersist()
 
@@ -153,5 +161,5 @@ def read_event_log(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 def read_heartbeat(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Current heartbeat of the ingest index: the newest block time over all batches."""
-    beats = read_batches(spark, os.path.join(ledger_dir, "heartbeat"), schemas.HEARTBEAT)
+    beats = read_batches(spark, table_path(ledger_dir, HEARTBEAT_TABLE), schemas.HEARTBEAT)
     return beats.groupBy("id").agg(F.max("timestamp").alias("timestamp"))

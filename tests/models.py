@@ -58,3 +58,18 @@ def edit_distance(a, b) -> int:
             cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (x != y)))
         prev = cur
     return prev[-1]
+
+
+def script_leads_to(a: list, b: list, ops: list[tuple[str, int]]) -> bool:
+    """True when replacing, dropping and inserting at the given positions turns ``a`` into ``b``."""
+    steps, i, j = set(ops), 0, 0
+    while i < len(a) or j < len(b):
+        if ("I", j) in steps and j < len(b):
+            j += 1
+        elif ("D", i) in steps:
+            i += 1
+        elif i < len(a) and j < len(b) and (("S", i) in steps) == (a[i] != b[j]):
+            i, j = i + 1, j + 1
+        else:
+            return False
+    return True

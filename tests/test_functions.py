@@ -153,36 +153,35 @@ def test_chain_numbers_accept_n_suffix(spark):
     assert [r[0] for r in df.select(timestamps.chain_number(F.col("s"))).collect()] == [1751000000, 1751000000, None, None]
 
 
-def test_edit_script_known_case():
-    out = editscript.edit_script(list("kitten"), list("sitting"))
-    assert out["distance"] == 3
-    assert [(o["op"], o["pos"]) for o in out["operations"]] == [("S", 0), ("S", 4), ("I", 6)]
-
-
-@pytest.mark.parametrize("seed", range(5))
-def test_edit_script_laws(seed):
-    rng = random.Random(seed)
-    alpha = "abcd"
-    seqs = [[rng.choice(alpha) for _ in range(rng.randint(0, 12))] for _ in range(3)]
-    a, b, c = seqs
-
-    def d(x, y):
-        return editscript.edit_script(x, y)["distance"]
-
-    assert d(a, b) == d(b, a) == models.edit_distance(a, b)
-    assert d(a, c) <= d(a, b) + d(b, c)
-    out = editscript.edit_script(a, b)
-    assert out["insertions"] + out["deletions"] + out["substitutions"] == out["distance"]
+@pytest.mark.parametrize("a, b, want", [
+    ("kitten", "sitting", [("S", 0), ("S", 4), ("I", 6)]),
+    ("ab", "ba", [("S", 0), ("S", 1)]),  # two substitutions come before an insertion with a deletion
+    ("abc", "bc", [("D", 0)]),
+    ("a", "ba", [("I", 0)]),
+    ("", "xy", [("I", 0), ("I", 1)]),
+    ("xy", "", [("D", 0), ("D", 1)]),
+    ("same", "same", []),
+])
+def test_edit_script_hand_worked(a, b, want):
+    out = editscript.edit_scripts([list(a)], [list(b)]).iloc[0]
+    assert [(o["op"], o["pos"]) for o in out.operations] == want and out.distance == len(want)
+
+
+def test_edit_scripts_turn_the_first_sequence_into_the_second():
+    rng = random.Random(7)
+    a, b = ([[rng.choice("abcd") for _ in range(rng.randint(0, 12))] for _ in range(300)] for _ in range(2))
+    forward, back = editscript.edit_scripts(a, b), editscript.edit_scripts(b, a)
+    assert (forward.distance == back.distance).all()
+    for x, y, out in zip(a, b, forward.itertuples()):
+        ops = [(o["op"], o["pos"]) for o in out.operations]
+        assert models.script_leads_to(x, y, ops)
+        assert len(ops) == out.distance == out.insertions + out.deletions + out.substitutions == models.edit_distance(x, y)
 
 
-def test_edit_script_udf_matches_python(spark):
-    pairs = [(["a", "b", "c"], ["a", "x", "c", "d"]), ([], ["a"]), (["a"], []), (["q"] * 3, ["q"] * 3)]
-    df = spark.createDataFrame(pairs, "a array<string>, b array<string>")
+def test_edit_script_column(spark):
+    df = spark.createDataFrame([(["a", "b"], ["a", "x", "c"]), (None, ["a"])], "a array<string>, b array<string>")
     rows = df.select(editscript.edit_script_column(F.col("a"), F.col("b")).alias("e")).collect()
-    for (a, b), r in zip(pairs, rows):
-        want = editscript.edit_script(a, b)
-        assert r.e.distance == want["distance"]
-        assert [(o.op, o.pos) for o in r.e.operations] == [(o["op"], o["pos"]) for o in want["operations"]]
+    assert [r.e.distance for r in rows] == [2, 1]
 
 
 def test_portfolio_weights_beyond_64_bits_are_encoded_exactly(spark):

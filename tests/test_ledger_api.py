@@ -101,15 +101,16 @@ def test_simulation_callback_squares_the_current_value(spark):
     assert [r.value for r in out.orderBy("sim_t").collect()] == [1, 4, 9, 16, 25]
 
 
-def test_objects_committed_at_whole_seconds(spark):
+def test_receipts_at_whole_seconds(spark):
     led = Ledger(spark, os.path.join(data_root(), "sf0.01"))
     r = led.event_add_object.orderBy("id").first()
     claims = spark.createDataFrame(
-        [(r.user.upper(), r.object_cid.upper(), r.timestamp // 1000 * 1000 + 999),
-         (r.user, r.object_cid, r.timestamp + 1000), (r.user, r.object_cid, None)],
-        "user string, object_cid string, timestamp bigint",
+        [(r.user.upper(), r.object_cid.upper(), r.timestamp // 1000),
+         (r.user, r.object_cid, r.timestamp // 1000 + 1), (r.user, r.object_cid, None)],
+        "user string, object_cid string, second bigint",
     )
-    assert [x.verified for x in verify.objects_committed_at(claims, led.event_add_object).collect()] == [True, False, False]
+    out = verify.receipts_at_second(claims, led.event_add_object).collect()
+    assert sorted((x.verified, x.n_receipts > 0, x.receipt_id is not None) for x in out) == [(False,) * 3] * 2 + [(True,) * 3]
 
 
 def test_clear_set_events_removes_only_the_given_sets(spark):

@@ -5,9 +5,12 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from stampbook.operators import verify
+from stampbook.operators.appends import append_to_ledger
 from stampbook.sources import receipts
-from stampbook.sources.tables import read_table, table_path
+from stampbook.sources.tables import Ledger, read_table, table_path
 from stampbook.streaming import ingest, set_sums
 from tests.compare import diff_rows, spark_rows
 from tests.conftest import data_root
@@ -43,8 +46,15 @@ def test_ingest_stream_restart_and_repeats_equal_batch(spark, scratch):
     want = receipts.normalize(read_table(spark, base, "chain_receipts"))
     assert diff_rows(spark_rows(got), spark_rows(want)) == ""
     beat = ingest.read_heartbeat(spark, ledger_dir).first()
-    newest = receipts.normalized_logs(read_table(spark, base, "chain_receipts")).agg({"block_time_ms": "max"}).first()[0]
+    newest = receipts.newest_block_ms(read_table(spark, base, "chain_receipts"))
     assert beat.timestamp == newest
+    led = Ledger(spark, base, appended=ledger_dir)
+    events = {t: want.where(F.col("event") == e).count() for t, e in
+              (("event_add_object", "AddObject"), ("event_add_set_object", "AddSetObject"), ("event_add_set", "AddSet"))}
+    for table, n in events.items():
+        assert getattr(led, table).count() == read_table(spark, base, table).count() + n
+    assert {r.id: r.timestamp for r in led.last_batch_processing_time.collect()}["index-main"] == newest
+    assert set(append_to_ledger(spark, ledger_dir, receipts.events_to_tables(want), current=led).values()) == {0}
 
 
 def test_set_sums_stream_equals_batch(spark, scratch):
@@ -77,5 +87,5 @@ def test_replayed_batch_and_later_copies_write_each_event_once(spark, scratch):
     got = ingest.read_event_log(spark, ledger_dir)
     want = receipts.normalize(chain)
     assert diff_rows(spark_rows(got), spark_rows(want)) == ""
-    objects = spark.read.parquet(os.path.join(ledger_dir, "event_add_object"))
+    objects = spark.read.parquet(table_path(ledger_dir, "event_add_object"))
     assert objects.count() == objects.select("id").distinct().count() == want.where("event = 'AddObject'").count()
