@@ -16,7 +16,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from heapq import heappop, heappush
+from hashlib import sha256
 from itertools import islice
 
 import numpy as np
@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stampbook.llm.words import chunks
+
 # White space is spelled out, because the pattern's dialect has fewer characters in \s than Python.
 _SPACE = r"\t-\r\x20\x85\xa0  -     　"
 SPLIT = (
@@ -34,8 +36,10 @@ SPLIT = (
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Ranks that one word of the lower bitmap covers.
 SPAN = 256
-# Words and pieces whose token ids a worker remembers, and the longest that it does.
-MEMORY, REMEMBERED = 800_000, 40
+# Words whose token ids a worker remembers between batches (about 200 bytes each).
+MEMORY = 800_000
+# Bytes of the pieces that share a queue; a longer piece has its own.
+GROUP_BYTES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,108 +52,115 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The token ids of one piece."""
-    rank_of = ranks.get
-    whole = rank_of(piece)
-    if whole is not None:
-        return [whole]
-    n = len(piece)
+def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
+    """The token ids of each piece. All pieces share one queue; no pair crosses the start of a piece."""
+    rank_of, raw = ranks.get, b"".join(pieces)
+    n = len(raw)
+    starts = bytearray(n + 1)
+    starts[n] = 1
+    at = 0
+    for piece in pieces:
+        starts[at] = 1
+        at += len(piece)
     # Tokens are a linked list over their first bytes; pair[at] is the rank of the token at ``at`` with the next.
-    after, before, pair = list(range(1, n + 2)), list(range(-1, n)), [-1] * n
+    after, before, pair = list(range(1, n + 2)), list(range(-1, n)), [-1] * (n + 1)
     # The queue: positions by rank, a bitmap of the ranks in use by SPAN, and a bitmap of the spans in use.
     buckets: dict[int, list[int]] = {}
-    spans: dict[int, int] = {}
+    spans = [0] * (max(ranks.values(), default=0) // SPAN + 1)
     top = 0
+
+    def open_bucket(rank: int, waiting: list[int]) -> None:
+        nonlocal top
+        buckets[rank] = waiting
+        spans[rank // SPAN] |= 1 << rank % SPAN
+        top |= 1 << rank // SPAN
+
+    def offer(at: int, end: int) -> int | None:
+        """Queue the pair that starts at ``at`` and ends before ``end``, if its bytes have a rank."""
+        rank = rank_of(raw[at:end])
+        if rank is None:
+            pair[at] = -1
+            return None
+        pair[at] = rank
+        if rank in buckets:
+            buckets[rank].append(at)
+        else:
+            open_bucket(rank, [at])
+        return rank
+
     for at in range(n - 1):
-        rank = rank_of(piece[at : at + 2])
-        if rank is not None:
-            pair[at] = rank
-            if rank in buckets:
-                buckets[rank].append(at)
-            else:
-                buckets[rank] = [at]
-                span = rank // SPAN
-                spans[span] = spans.get(span, 0) | 1 << rank % SPAN
-                top |= 1 << span
-    changed: tuple[int, ...] = ()
-    while True:
-        for at in changed:
-            middle = after[at]
-            rank = rank_of(piece[at : after[middle]]) if middle < n else None
-            if rank is None:
-                pair[at] = -1
+        if not starts[at + 1]:
+            offer(at, at + 2)
+    while top:
+        span = (top & -top).bit_length() - 1
+        bits = spans[span]
+        rank = span * SPAN + (bits & -bits).bit_length() - 1
+        spans[span] = bits & (bits - 1)
+        if not spans[span]:
+            top &= top - 1
+        waiting = buckets.pop(rank)
+        waiting.sort()
+        for done, at in enumerate(waiting, 1):
+            if pair[at] != rank:
                 continue
-            pair[at] = rank
-            bucket = buckets.get(rank)
-            if bucket:
-                heappush(bucket, at)
-            else:
-                buckets[rank] = [at]
-                span = rank // SPAN
-                spans[span] = spans.get(span, 0) | 1 << rank % SPAN
-                top |= 1 << span
-        while top:
-            span = (top & -top).bit_length() - 1
-            bits = spans[span]
-            rank = span * SPAN + (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            at = heappop(bucket)
-            if not bucket:
-                spans[span] = bits = bits & (bits - 1)
-                if not bits:
-                    top &= top - 1
-            if pair[at] == rank:
+            gone = after[at]
+            pair[gone] = pair[at] = -1
+            end = after[at] = after[gone]
+            before[end] = at
+            right = None if starts[end] else offer(at, after[end])
+            left = None if starts[at] else offer(before[at], end)
+            if (right is not None and right < rank) or (left is not None and left < rank):
+                if done < len(waiting):  # a lower rank goes first
+                    open_bucket(rank, waiting[done:])
                 break
-        else:
-            break
-        gone = after[at]
-        pair[gone] = -1
-        after[at] = after[gone]
-        before[after[at]] = at
-        changed = (before[at], at) if at else (at,)
     ids, at = [], 0
-    while at < n:
-        ids.append(ranks[piece[at : after[at]]])
-        at = after[at]
+    for piece in pieces:
+        end, own = at + len(piece), []
+        while at < end:
+            own.append(ranks[raw[at : after[at]]])
+            at = after[at]
+        ids.append(own)
     return ids
 
 
-def encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
-    """A function that encodes a text to its token ids (little-endian unsigned 32-bit integers).
+class Encoder:
+    """Encodes texts to token ids (little-endian unsigned 32-bit integers).
 
     No piece crosses the start of a single space between two other characters,
-    so texts are cut there first and each distinct word is split into pieces
+    so texts are cut there first, and each distinct word is split into pieces
     and merged once, as long as it is remembered.
     """
-    pieces, cut = regex.compile(SPLIT).findall, re.compile(r"(?<=\S) (?=\S)").split
-    words: dict[str, bytes] = {}
-    merged: dict[str, bytes] = {}
-    recall = words.get
-
-    def remember(known: dict[str, bytes], text: str, ids: bytes) -> bytes:
-        if len(text) <= REMEMBERED:
-            if len(known) >= MEMORY:  # forget the older half
-                for old in list(islice(known, MEMORY // 2)):
-                    del known[old]
-            known[text] = ids
-        return ids
-
-    def encode_piece(piece: str) -> bytes:
-        ids = array("I", merge_piece(piece.encode("utf-8", "replace"), ranks)).tobytes()
-        return remember(merged, piece, ids)
 
-    def encode_part(text: str) -> bytes:
-        return b"".join([merged.get(piece) or encode_piece(piece) for piece in pieces(text)])
-
-    def word(rest: str) -> bytes:
-        return remember(words, rest, encode_part(" " + rest))
-
-    def encode(text: str) -> np.ndarray:
-        first, *rest = cut(text)
-        return np.frombuffer(encode_part(first) + b"".join([recall(w) or word(w) for w in rest]), dtype="<u4")
-
-    return encode
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.words = ranks, {}
+        self.pieces, self.cut = regex.compile(SPLIT).findall, re.compile(r"(?<=\S) (?=\S)").split
+
+    def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
+        """The packed ids of distinct parts of texts; pieces are merged in groups of about GROUP_BYTES."""
+        pieces = [[p.encode("utf-8", "replace") for p in self.pieces(part)] for part in parts]
+        ids: dict[bytes, bytes] = {}
+        group, size = [], 0
+        distinct = {p for own in pieces for p in own}
+        for count, piece in enumerate(distinct, 1):
+            group.append(piece)
+            size += len(piece)
+            if size >= GROUP_BYTES or count == len(distinct):
+                merged = merge_pieces(group, self.ranks)
+                ids.update((p, array("I", own).tobytes()) for p, own in zip(group, merged, strict=True))
+                group, size = [], 0
+        return {part: b"".join([ids[p] for p in own]) for part, own in zip(parts, pieces, strict=True)}
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.words) > MEMORY:  # forget the older half
+            for old in list(islice(self.words, len(self.words) // 2)):
+                del self.words[old]
+        cuts = [self.cut(text) for text in texts]
+        firsts = self._encode_parts(list({first for first, *_ in cuts}))
+        new = list({word for _, *rest in cuts for word in rest if word not in self.words})
+        known = self._encode_parts([" " + word for word in new])
+        self.words.update((word, known[" " + word]) for word in new)
+        recall = self.words.__getitem__
+        return [np.frombuffer(firsts[first] + b"".join(map(recall, rest)), dtype="<u4") for first, *rest in cuts]
 
 
 def decoder(ranks: dict[bytes, int]) -> Callable[[np.ndarray], bytes]:
@@ -158,18 +169,27 @@ def decoder(ranks: dict[bytes, int]) -> Callable[[np.ndarray], bytes]:
     return lambda ids: b"".join(map(tokens.__getitem__, ids.tolist()))
 
 
-_ENCODERS: dict[int, Callable[[str], np.ndarray]] = {}
+_ENCODERS: dict[int, Encoder] = {}
 
 
-def worker_encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
+def worker_encoder(ranks: dict[bytes, int]) -> Encoder:
     """The encoder of these ranks that this Python worker keeps from task to task, with the words it remembers."""
     key = hash(frozenset(ranks.items()))
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = encoder(ranks)
+        _ENCODERS[key] = Encoder(ranks)
     return _ENCODERS[key]
 
 
+def encoded(batches: Iterator[pd.DataFrame], ranks: dict[bytes, int]) -> Iterator[tuple[pd.Series, list[str], list[np.ndarray]]]:
+    """The doc_ids, texts and token ids of frames with doc_id and text, some texts at a time; null is empty."""
+    encode = worker_encoder(ranks)
+    for batch in batches:
+        texts = [text or "" for text in batch["text"]]
+        for part in chunks(texts):
+            yield batch["doc_id"].iloc[part], texts[part], encode(texts[part])
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``docs`` (doc_id, text) with their token ids: doc_id, n_tokens, token_ids (little-endian unsigned 32-bit).
 
@@ -178,16 +198,31 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = worker_encoder(shared.value)
-        for batch in batches:
-            ids = [encode(text or "") for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(x) for x in ids],
+        for doc_ids, _, ids in encoded(batches, shared.value):
+            yield pd.DataFrame({"doc_id": doc_ids.to_numpy(), "n_tokens": [len(x) for x in ids],
                                 "token_ids": [x.tobytes() for x in ids]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, n_tokens long, token_ids binary")
 
 
+def round_trip_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Per document the number of tokens and the SHA-256 of its token ids and of the bytes they decode to."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        decode = decoder(shared.value)
+        for doc_ids, _, ids in encoded(batches, shared.value):
+            yield pd.DataFrame({"doc_id": doc_ids.to_numpy(), "n_tokens": [len(x) for x in ids],
+                                "ids_sha256": [sha256(x.tobytes()).hexdigest() for x in ids],
+                                "decoded_sha256": [sha256(decode(x)).hexdigest() for x in ids]})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(
+        run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )
+
+
 def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` (with token_ids) and the decoded bytes of each row as ``decoded``; null ids decode to nothing."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
@@ -198,10 +233,3 @@ def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         return column.map(lambda ids: decode(np.frombuffer(ids or b"", dtype="<u4")))
 
     return encoded.withColumn("decoded", decoded("token_ids"))
-
-
-def round_trip_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Per document the number of tokens and the SHA-256 of its token ids and of the bytes they decode to."""
-    decoded = decode_texts(encode_texts(docs, ranks), ranks)
-    return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))

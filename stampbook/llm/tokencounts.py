@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from stampbook.llm.bytepairs import worker_encoder
+from stampbook.llm.bytepairs import encoded
 
 
 def line_starts(text: str) -> np.ndarray:
@@ -50,21 +50,21 @@ def count_line_tokens(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = worker_encoder(shared.value)
         lengths = np.zeros(max(shared.value.values()) + 1, dtype=np.int64)
         for token, rank in shared.value.items():
             lengths[rank] = len(token)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                text = text or ""
-                starts = line_starts(text)
-                tokens, crossing = count_by_section(text, encode(text), lengths, starts)
-                sizes = np.diff(np.append(starts, len(text)))
-                rows.append(pd.DataFrame({"doc_id": doc_id, "section": np.arange(len(starts)), "start_char": starts,
-                                          "n_chars": sizes, "n_tokens": tokens, "n_crossing": crossing}))
-            if rows:
-                yield pd.concat(rows)
+        for doc_ids, texts, ids in encoded(batches, shared.value):
+            starts = [line_starts(text) for text in texts]
+            counts = [count_by_section(*each, lengths, at) for *each, at in zip(texts, ids, starts, strict=True)]
+            lines = [len(at) for at in starts]
+            yield pd.DataFrame({
+                "doc_id": np.repeat(doc_ids.to_numpy(), lines),
+                "section": np.concatenate([np.arange(n) for n in lines]),
+                "start_char": np.concatenate(starts),
+                "n_chars": np.concatenate([np.diff(at, append=len(text)) for at, text in zip(starts, texts, strict=True)]),
+                "n_tokens": np.concatenate([tokens for tokens, _ in counts]),
+                "n_crossing": np.concatenate([crossing for _, crossing in counts]),
+            })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, section int, start_char long, n_chars long, n_tokens long, n_crossing long"
