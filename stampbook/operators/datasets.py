@@ -108,6 +108,27 @@ def record_checks(stamped: DataFrame, set_objects: DataFrame) -> DataFrame:
     return out.withColumn("passed", F.coalesce(F.col("_hit"), F.lit(False)) & F.col("valid")).drop("_hit", "_sec")
 
 
+def ledger_diff(dataset_records: DataFrame, set_objects: DataFrame) -> DataFrame:
+    """CIDs that a dataset's valid records and its committed set hold a different number of times.
+
+    Both sides are counted in one aggregate over their union, so a dataset or
+    CID with a large share of the rows is combined before the shuffle.
+    """
+    none = F.lit(None)
+    held = unique_records(stamp(dataset_records)).where("valid").select(
+        "dataset", F.lower("owner").alias("owner"), F.col("cid").alias("object_cid"), F.lit(1).alias("r"),
+        F.lit(0).alias("c"), "seq", none.cast("bigint").alias("timestamp"),
+    )
+    committed = _ledger_keys(set_objects).join(dataset_sets(dataset_records), ["user", "set_cid"]).select(
+        "dataset", F.col("user").alias("owner"), F.col("cid").alias("object_cid"), F.lit(0).alias("r"),
+        F.lit(1).alias("c"), none.cast("int").alias("seq"), "timestamp",
+    )
+    return held.unionByName(committed).groupBy("dataset", "owner", "object_cid").agg(
+        F.sum("r").alias("n_records"), F.sum("c").alias("n_commits"), F.min("seq").alias("first_seq"),
+        F.min("timestamp").alias("first_commit"),
+    ).where(F.col("n_records") != F.col("n_commits"))
+
+
 def audit(dataset_records: DataFrame, set_objects: DataFrame) -> DataFrame:
     """Audit log: one row per failing record, one per failing CID sum, one summary per dataset.
 

@@ -8,11 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.operators import appends, datasets, pit
+from stampbook.operators import appends, datasets, feeds, pit
 from stampbook.operators.partitioning import spread
-from stampbook.sources import documents
+from stampbook.sources import documents, schemas
 from stampbook.sources.outputs import save_table, saved
-from stampbook.sources.tables import Ledger
+from stampbook.sources.tables import Ledger, read_table, table_path, try_read_table
 from stampbook.sources.workspace import new_run_dir
 
 # Simulation grids of the point-in-time reports (UTC, inclusive).
@@ -21,6 +21,8 @@ GRID_END = dt.date(2025, 7, 1)
 # Chain and time (epoch ms) of AddSet events created when committing datasets.
 COMMIT_CHAIN = 1
 COMMIT_MS = 1_751_328_000_000
+# Owner of the datasets that events are appended to.
+FEED_OWNER = "0x" + "1".zfill(40)
 
 
 def stamp_dataset_records(spark: SparkSession, base: str) -> DataFrame:
@@ -188,3 +190,37 @@ def pit_simulation_callback(spark: SparkSession, base: str, fn=pit.drawdowns,
     """A backtest over daily times: what ``fn`` returns when it sees only the float records visible then."""
     records = Ledger(spark, base).dataset_records.where(F.col("record_type") == "float")
     return pit.simulate_visible(records, pit.Grid.daily(GRID_START, GRID_END), ["float_value"], fn, schema)
+
+
+def dataset_ledger_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Contents removed from, edited in, repeated in or never committed from each dataset."""
+    led = Ledger(spark, base)
+    return datasets.ledger_diff(spread(led.dataset_records), led.event_add_set_object)
+
+
+def append_event_records(
+    spark: SparkSession, base: str, ledger_dir: str | None = None, owner: str = FEED_OWNER,
+    chain_id: int = COMMIT_CHAIN, commit_ms: int = COMMIT_MS,
+) -> DataFrame:
+    """Append the events table as new float records, one dataset for each event type, and commit them.
+
+    Records are stored and numbered first and their ledger events appended
+    after, both under ``ledger_dir`` (by default a new folder that extends the
+    ledger in ``base``), so a rerun completes a stopped run and appends nothing
+    twice. Rejected rows go to a quarantine table. Returns the records
+    appended by this run.
+    """
+    run = new_run_dir(spark, "feed")
+    ledger_dir = ledger_dir or os.path.join(run, "ledger")
+    led = Ledger(spark, base, appended=ledger_dir)
+    feed, rejected = feeds.event_records(spread(led.events), owner)
+    save_table(rejected, os.path.join(run, "quarantine"))
+    earlier = try_read_table(spark, ledger_dir, "dataset_records", schemas.FEED_RECORDS)
+    new = saved(spark, feeds.number_records(feed, earlier, led.dataset_records), os.path.join(run, "new"))
+    save_table(new, table_path(ledger_dir, "dataset_records"), "append")
+    stored = read_table(spark, ledger_dir, "dataset_records", schemas.FEED_RECORDS)
+    stored = stored.join(feed.select(*feeds.FEED_KEY), feeds.FEED_KEY, "left_semi")
+    commits = saved(spark, feeds.record_commits(stored, led.event_add_set), os.path.join(run, "commits"))
+    appends.append_to_ledger(spark, ledger_dir, appends.commit_events_to_tables(commits, chain_id, commit_ms),
+                             current=led)
+    return new.select("dataset", "seq", "event_id", F.col("float_value").alias("value"), "ts", "cid")

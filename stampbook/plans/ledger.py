@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.functions import timestamps
-from stampbook.operators import appends, combine, lookups, verify
-from stampbook.sources.outputs import saved
-from stampbook.sources.tables import Ledger, table_path
-from stampbook.sources.workspace import new_run_dir
+from stampbook.operators import appends, combine, feeds, lookups, verify
+from stampbook.operators.partitioning import spread
+from stampbook.sources.outputs import save_table, saved
+from stampbook.sources.tables import Ledger, read_table, table_path, try_read_table
+from stampbook.sources.workspace import checkpointed, new_run_dir
 
 # Fixed evaluation time and staleness threshold of the freshness reports.
 REPORT_NOW_MS = 1750118430000
@@ -19,6 +20,8 @@ STALENESS_THRESHOLD_S = 60
 # Chain and time (epoch ms) of AddSet events created for claimed named sets.
 NEW_SET_CHAIN = 1
 NEW_SET_MS = 1_751_328_000_000
+# User who commits conversations.
+CONVERSATION_USER = "0x" + "2".zfill(40)
 
 
 def _sources(led: Ledger) -> list[tuple[str, DataFrame]]:
@@ -210,3 +213,32 @@ def user_object_receipts_by_second(spark: SparkSession, base: str) -> DataFrame:
         timestamps.epoch_s(timestamps.parse_any_ts(F.col("ts"))).alias("second"),
     )
     return verify.receipts_at_second(claims, led.event_add_object).drop("second")
+
+
+def copied_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Sets whose whole content another user had committed before, with the original."""
+    return lookups.copied_sets(Ledger(spark, base).event_add_set_object)
+
+
+def commit_conversation_batches(
+    spark: SparkSession, base: str, ledger_dir: str | None = None, user: str = CONVERSATION_USER,
+    chain_id: int = NEW_SET_CHAIN, commit_ms: int = NEW_SET_MS,
+) -> DataFrame:
+    """Commit every message into its conversation's own set, one transaction for each conversation.
+
+    The batches are stored first and their events appended after, both under
+    ``ledger_dir`` (by default a new folder that extends the ledger in
+    ``base``), so a rerun completes a stopped run and commits nothing twice.
+    Returns the messages committed by this run.
+    """
+    run = new_run_dir(spark, "conversations")
+    ledger_dir = ledger_dir or os.path.join(run, "ledger")
+    led = Ledger(spark, base, appended=ledger_dir)
+    messages = checkpointed(feeds.conversation_messages(spread(led.conversations)))
+    earlier = try_read_table(spark, ledger_dir, "message_batches")
+    new = saved(spark, feeds.batch_messages(messages, earlier, user, chain_id, commit_ms), os.path.join(run, "new"))
+    save_table(new, table_path(ledger_dir, "message_batches"), "append")
+    stored = read_table(spark, ledger_dir, "message_batches")
+    events = feeds.message_events(messages, stored, led.event_add_set, chain_id, commit_ms)
+    appends.append_to_ledger(spark, ledger_dir, events, current=led)
+    return new.select("conv_id", "turn", "set_cid", "object_cid", "transaction_hash")

@@ -49,3 +49,8 @@ def receipt_consistency_violations(spark: SparkSession, base: str) -> DataFrame:
 def recent_block_receipts(spark: SparkSession, base: str) -> DataFrame:
     """Normalised events from the last blocks of each chain."""
     return receipts.recent_blocks(Ledger(spark, base).chain_receipts, N_LAST_BLOCKS)
+
+
+def backdated_commits(spark: SparkSession, base: str) -> DataFrame:
+    """Commitments that claim an earlier time than their block's."""
+    return receipts.backdated_events(Ledger(spark, base).chain_receipts)

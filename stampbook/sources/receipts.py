@@ -119,6 +119,21 @@ def sender_violations(receipts: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["chain_id", "transaction_hash", "log_index"])
 
 
+def backdated_events(receipts: DataFrame) -> DataFrame:
+    """Object events whose own time is earlier than the block that holds them, which proves no such time.
+
+    Times are whole epoch seconds; an event without two readable times is left out, its receipt's others are not.
+    """
+    logs = _explode_events(receipts.where(F.col("status") == 1)).where(F.col("log.event") != "AddSet")
+    rows = logs.select(
+        "chain_id", "transaction_hash", F.col("log.log_index").alias("log_index"), F.col("log.event").alias("event"),
+        F.lower("log.user").alias("user"), normalize_hex(F.col("log.object_cid")).alias("object_cid"),
+        chain_number(F.col("log.timestamp")).alias("claimed_ts"),
+        chain_number(F.col("block_timestamp")).alias("block_ts"),
+    ).where(F.col("claimed_ts") < F.col("block_ts"))
+    return distinct_events(rows).withColumn("lag_seconds", F.col("block_ts") - F.col("claimed_ts"))
+
+
 def events_to_tables(events: DataFrame) -> dict[str, DataFrame]:
     """Rows of the three event tables from normalised events."""
     return {

@@ -65,6 +65,22 @@ DATASET_RECORDS = _s(
     ("ts", StringType()),
 )
 
+# Records appended from a feed of events, as stored beside the other dataset records.
+FEED_RECORDS = _s(*[(f.name, f.dataType) for f in DATASET_RECORDS], ("event_id", LongType()), ("cid", StringType()))
+
+# Messages committed in batches, one transaction for each conversation; pos is the place in it.
+MESSAGE_BATCHES = _s(
+    ("conv_id", LongType()),
+    ("turn", LongType()),
+    ("set_cid", StringType()),
+    ("object_cid", StringType()),
+    ("transaction_hash", StringType()),
+    ("pos", LongType()),
+    ("user", StringType()),
+    ("chain_id", IntegerType()),
+    ("timestamp", LongType()),
+)
+
 RECEIPT_LOG = _s(
     ("log_index", IntegerType()),
     ("event", StringType()),
@@ -129,6 +145,17 @@ SET_CLAIMS = _s(("user", StringType()), ("set_cid", StringType()), ("cid_sum", S
 
 OBJECT_CLAIMS = _s(("user", StringType()), ("object_cid", StringType()), ("ts", StringType()))
 
+EVENTS = _s(
+    ("event_id", LongType()),
+    ("ts", TimestampNTZType()),
+    ("user_id", LongType()),
+    ("event_type", StringType()),
+    ("value", DoubleType()),
+    ("props", StringType()),
+)
+
+CONVERSATIONS = _s(("conv_id", LongType()), ("turn", LongType()), ("role", StringType()), ("text", StringType()))
+
 PAGES = _s(("page_id", LongType()), ("url", StringType()), ("html", StringType()))
 
 TABLES = {
@@ -146,4 +173,7 @@ TABLES = {
     "documents": DOCUMENTS,
     "pages": PAGES,
     "lineitem": LINEITEM,
+    "events": EVENTS,
+    "conversations": CONVERSATIONS,
+    "message_batches": MESSAGE_BATCHES,
 }

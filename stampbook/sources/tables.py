@@ -15,6 +15,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stampbook.sources.schemas import TABLES
 from stampbook.sources.workspace import ship_package
@@ -22,6 +23,8 @@ from stampbook.sources.workspace import ship_package
 # Event tables: rows appended to the ledger add to the base rows.
 EVENT_TABLES = ("event_add_object", "event_add_set_object", "event_add_set")
 HEARTBEAT_TABLE = "last_batch_processing_time"
+# Tables whose rows in an appended folder count with the base rows.
+APPENDED_TABLES = (*EVENT_TABLES, HEARTBEAT_TABLE, "dataset_records")
 
 
 def table_path(base: str, name: str) -> str:
@@ -29,16 +32,16 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one ledger table with its declared schema so that scans prune and push filters."""
+def read_table(spark: SparkSession, base: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read one ledger table with its declared schema (or a wider one) so that scans prune and push filters."""
     # A table can hold folders, as streams write one for each micro-batch.
-    return spark.read.schema(TABLES[name]).option("recursiveFileLookup", "true").parquet(table_path(base, name))
+    return spark.read.schema(schema or TABLES[name]).option("recursiveFileLookup", "true").parquet(table_path(base, name))
 
 
-def try_read_table(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+def try_read_table(spark: SparkSession, base: str, name: str, schema: StructType | None = None) -> DataFrame | None:
     """The table under ``base``, or None when it has not been written there."""
     try:
-        return read_table(spark, base, name)
+        return read_table(spark, base, name, schema)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return None
@@ -58,7 +61,7 @@ class Ledger:
         if name not in TABLES:
             raise AttributeError(name)
         df = read_table(self.spark, self.base, name)
-        if self.appended is None or name not in (*EVENT_TABLES, HEARTBEAT_TABLE):
+        if self.appended is None or name not in APPENDED_TABLES:
             return df
         extra = try_read_table(self.spark, self.appended, name)
         if extra is None:
