@@ -226,16 +226,12 @@ def json_fields(dataset_records: DataFrame) -> DataFrame:
     from stampbook.functions.jsonfields import number_fields
 
     rows = unique_records(dataset_records).where(F.col("record_type") == "json")
-    parsed = rows.withColumn("_fields", number_fields(F.col("str_value")))
-    ok = parsed.where(F.col("_fields").isNotNull()).select(
-        "dataset", "seq", "ts", F.explode("_fields").alias("_f")
-    ).select("dataset", "seq", "ts", F.col("_f.key").alias("key"), F.col("_f.value").alias("value"),
-             F.lit(True).alias("parsed"))
-    bad = parsed.where(F.col("_fields").isNull()).select(
-        "dataset", "seq", "ts", F.lit(None).cast("string").alias("key"), F.lit(None).cast("double").alias("value"),
-        F.lit(False).alias("parsed"),
-    )
-    return ok.unionByName(bad)
+    fields = rows.select("dataset", "seq", "ts", number_fields(F.col("str_value")).alias("_fields"))
+    # Text that is no JSON object keeps one row, without key and value.
+    unparsed = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("double").alias("value")))
+    each = fields.select("dataset", "seq", "ts", F.col("_fields").isNotNull().alias("parsed"),
+                         F.explode(F.coalesce("_fields", unparsed)).alias("_f"))
+    return each.select("dataset", "seq", "ts", "_f.key", "_f.value", "parsed")
 
 
 def portfolio_symbol_ids(dataset_records: DataFrame) -> DataFrame:

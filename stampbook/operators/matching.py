@@ -23,8 +23,9 @@ MAX_CANDIDATES = 5
 MAX_MATCHES = 5
 # Lists shorter than this are matched with zero tolerance.
 MIN_SIZE_FOR_TOLERANCE = 5
-# A CID held by more sets than this is common: fuzzy search keeps only the top sets of its combinations.
-COMMON_CID_SETS = 10_000
+# A CID held by more sets than this is common: fuzzy search ranks its sets once per combination of common CIDs.
+# Any value gives the same candidates; a lower one looks at fewer sets for each list.
+COMMON_CID_SETS = 100
 
 SET_KEY = ["user", "set_cid"]
 MATCH_COLUMNS = [
@@ -57,9 +58,11 @@ def tolerance_terms(n: Column, tolerance: float) -> tuple[Column, Column]:
     return F.greatest(F.lit(1).cast("bigint"), need), (n - need)
 
 
-def _wanted_rows(set_objects: DataFrame, crit: DataFrame) -> DataFrame:
-    cids = crit.select("object_cid").distinct()
-    return set_objects.join(cids, "object_cid", "left_semi")
+def criteria_index(criteria: DataFrame, set_objects: DataFrame) -> DataFrame:
+    """Rows of each set for each criteria CID: object_cid, user, set_cid, ``_rows``. Every candidate search reads it."""
+    cids = criteria.select("object_cid").distinct()
+    rows = set_objects.join(cids, "object_cid", "left_semi")
+    return checkpointed(rows.groupBy("object_cid", *SET_KEY).agg(F.count(F.lit(1)).alias("_rows")))
 
 
 def _signatures(crit: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,7 +77,9 @@ def _signatures(crit: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lists, sig_cids
 
 
-def head_candidates(criteria: DataFrame, set_objects: DataFrame, limit: int = MAX_CANDIDATES) -> DataFrame:
+def head_candidates(
+    criteria: DataFrame, set_objects: DataFrame, limit: int = MAX_CANDIDATES, index: DataFrame | None = None
+) -> DataFrame:
     """Up to ``limit`` sets per list, by (user, set_cid), holding every distinct criteria CID.
 
     The search runs once per distinct CID signature. Candidates are seeded
@@ -82,10 +87,11 @@ def head_candidates(criteria: DataFrame, set_objects: DataFrame, limit: int = MA
     mixes very common and rare CIDs only looks at the sets of the rare one.
     Each seed set is then probed for the other CIDs with an equi join on
     (object_cid, user, set_cid), which spreads evenly however common a CID is.
+    ``index`` is a ``criteria_index`` that covers the criteria.
     """
     crit = criteria.select("criteria_id", "object_cid").distinct()
     lists, sig_cids = _signatures(crit)
-    index = _wanted_rows(set_objects, crit).select("object_cid", *SET_KEY).distinct()
+    index = (criteria_index(crit, set_objects) if index is None else index).select("object_cid", *SET_KEY)
     spread = index.groupBy("object_cid").agg(F.count(F.lit(1)).alias("_sets"))
     per_sig = sig_cids.join(spread, "object_cid", "left").groupBy("_sig").agg(
         F.min(F.struct(F.coalesce(F.col("_sets"), F.lit(0)).alias("n"), F.col("object_cid"))).alias("_seed"),
@@ -105,7 +111,7 @@ def head_candidates(criteria: DataFrame, set_objects: DataFrame, limit: int = MA
 
 def fuzzy_candidates(
     criteria: DataFrame, set_objects: DataFrame, tolerance: float = 0.2, limit: int = MAX_CANDIDATES,
-    common_sets: int = COMMON_CID_SETS,
+    common_sets: int = COMMON_CID_SETS, index: DataFrame | None = None,
 ) -> DataFrame:
     """Up to ``limit`` sets per list holding at least the required number of rows with a criteria CID.
 
@@ -130,20 +136,8 @@ def fuzzy_candidates(
     lists = lists.join(sizes.select("criteria_id", required.alias("_required")), "criteria_id")
     key = ["_sig", "_required"]
     keys = lists.select(*key).distinct()
-    # Rows per (CID, set) of the wanted CIDs feed every branch below, so they are stored once.
-    per_cid = checkpointed(
-        _wanted_rows(set_objects, crit).groupBy("object_cid", *SET_KEY).agg(F.count(F.lit(1)).alias("_rows"))
-    )
+    per_cid = criteria_index(crit, set_objects) if index is None else index
     n_sets = per_cid.groupBy("object_cid").agg(F.count(F.lit(1)).alias("_sets"))
-    if _max_int(n_sets, F.col("_sets")) <= common_sets:
-        # No common CID: every candidate set holds a rare CID, so counting all pairs is already small.
-        counts = (
-            keys.select(*key, F.explode("_sig").alias("object_cid")).join(per_cid, "object_cid")
-            .groupBy(*key, *SET_KEY).agg(F.sum("_rows").alias("count"))
-        )
-        kept = counts.where(F.col("count") >= F.col("_required"))
-        top = top_n_per_group(kept, key, [F.col("count").desc(), *SET_KEY], limit, "cand_pos")
-        return lists.join(top, key).select("criteria_id", *SET_KEY, "count", F.col("cand_pos").cast("int"))
     key_cids = keys.select(*key, F.explode("_sig").alias("object_cid")).join(n_sets, "object_cid", "left")
     common = F.coalesce(F.col("_sets"), F.lit(0)) > F.lit(common_sets)
     rare_pairs = key_cids.where(~common).join(per_cid, "object_cid").select(*key, *SET_KEY)
@@ -168,7 +162,8 @@ def fuzzy_candidates(
 def set_heads(set_objects: DataFrame, sets: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """(first ``length`` elements of each set with 0-based ``i``, per-set length and last element time)."""
     keys, _ = keep_small(sets.select(*SET_KEY).distinct())
-    rows = set_objects.join(keys, SET_KEY, "left_semi")
+    # Heads and lengths read the rows of the wanted sets, which are found in one pass over the ledger.
+    rows = checkpointed(set_objects.join(keys, SET_KEY, "left_semi").select(*SET_KEY, "id", "object_cid", "timestamp"))
     heads = top_n_per_group(rows, SET_KEY, ["timestamp", "id"], max(int(length), 1), "_r")
     heads = heads.select(*SET_KEY, (F.col("_r") - 1).alias("i"), "object_cid", "timestamp")
     stats = rows.groupBy(*SET_KEY).agg(
@@ -183,11 +178,13 @@ def _max_int(df: DataFrame, expr: Column) -> int:
     return int(value or 0)
 
 
-def head_matches(criteria: DataFrame, set_objects: DataFrame, freshness_ms: int) -> DataFrame:
+def head_matches(
+    criteria: DataFrame, set_objects: DataFrame, freshness_ms: int, index: DataFrame | None = None
+) -> DataFrame:
     """Sets whose first n elements equal the time-ordered list, ranked by total timestamp distance."""
     c = clean_criteria(criteria)
     # Candidates are at most five per list and feed two joins below.
-    cands = checkpointed(head_candidates(criteria, set_objects))
+    cands = checkpointed(head_candidates(criteria, set_objects, index=index))
     max_n = _max_int(c, F.col("n"))
     heads, stats = set_heads(set_objects, cands, max_n)
     crit = c.select("criteria_id", "i", "n", F.col("object_cid").alias("_c_cid"), F.col("timestamp").alias("_c_ts"))
@@ -220,10 +217,13 @@ def fuzzy_head_length(criteria: DataFrame, tolerance: float) -> int:
     return _max_int(sizes, 2 * F.col("n") + allowed)
 
 
-def _fuzzy_pairs(criteria: DataFrame, set_objects: DataFrame, tolerance: float, head_len: int | None = None):
+def _fuzzy_pairs(
+    criteria: DataFrame, set_objects: DataFrame, tolerance: float, head_len: int | None = None,
+    index: DataFrame | None = None,
+) -> DataFrame:
     c = clean_criteria(criteria)
     # At most five candidates per list; stored once for the joins below.
-    cands = checkpointed(fuzzy_candidates(criteria, set_objects, tolerance))
+    cands = checkpointed(fuzzy_candidates(criteria, set_objects, tolerance, index=index))
     _, allowed = tolerance_terms(F.col("n"), tolerance)
     lists = c.groupBy("criteria_id").agg(
         F.array_sort(F.collect_list(F.struct("timestamp", "pos", "object_cid"))).alias("_a"),
@@ -265,10 +265,10 @@ def _project(ops: Column, start: Column) -> Column:
 
 def fuzzy_matches(
     criteria: DataFrame, set_objects: DataFrame, freshness_ms: int, tolerance: float = 0.2,
-    head_len: int | None = None,
+    head_len: int | None = None, index: DataFrame | None = None,
 ) -> DataFrame:
     """Fuzzy candidates ranked by the edits inside the list's projected span: rank = 1 - edits / n."""
-    pairs = _fuzzy_pairs(criteria, set_objects, tolerance, head_len)
+    pairs = _fuzzy_pairs(criteria, set_objects, tolerance, head_len, index)
     ops = F.col("_e.operations")
     pairs = pairs.withColumn("_p", _project(ops, (F.col("n") - 1).cast("int")))
     pairs = pairs.withColumn("_hits", F.size(F.filter(ops, lambda o: o["pos"] <= F.col("_p"))))
@@ -289,11 +289,12 @@ def fuzzy_matches(
 def match_sets(criteria: DataFrame, set_objects: DataFrame, freshness_ms: int, tolerance: float = 0.2) -> DataFrame:
     """Head matches where a list has any; fuzzy matches for the other lists; tagged by strategy."""
     # Head results are at most five rows per list; keeping them avoids planning the head job twice.
-    head = checkpointed(head_matches(criteria, set_objects, freshness_ms).withColumn("strategy", F.lit("head")))
+    index = criteria_index(criteria, set_objects)
+    head = checkpointed(head_matches(criteria, set_objects, freshness_ms, index).withColumn("strategy", F.lit("head")))
     # The lists left for fuzzy matching feed several branches; they are stored once (criteria rows only).
     rest = checkpointed(criteria.join(head.select("criteria_id").distinct(), "criteria_id", "left_anti"))
     head_len = fuzzy_head_length(criteria, tolerance)
-    fuzzy = fuzzy_matches(rest, set_objects, freshness_ms, tolerance, head_len).withColumn(
+    fuzzy = fuzzy_matches(rest, set_objects, freshness_ms, tolerance, head_len, index).withColumn(
         "strategy", F.lit("fuzzy")
     )
     cols = ["criteria_id", "strategy", *MATCH_COLUMNS[1:]]
