@@ -169,7 +169,7 @@ def learn_insults(sample: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
                 for word in set(words):
                     marks.add(word + "$")
                     marks.update(word[:n] for n in STEM_LETTERS if n <= len(word))
-                yield pd.DataFrame({"mark": list(marks), "toxic": toxic, "copies_of": group})
+                yield pd.DataFrame({"mark": pd.Series(list(marks), dtype=object), "toxic": toxic, "copies_of": group})
 
     marks = sample.mapInPandas(gather, "mark string, toxic int, copies_of long")
     counted = marks.distinct().groupBy("mark").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
