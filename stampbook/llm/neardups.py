@@ -7,13 +7,17 @@ are linked when the Jaccard similarity of their sets reaches the threshold.
    keys. A pair at similarity 0.8 shares no key with a probability of 6e-5.
 2. Documents with equal sets share one representative. Representatives that
    share a key, directly or through others, form a candidate group.
-3. A group is compared in blocks of bounded size. Within a block, the min-hash
-   values of each set are folded into an *odd sketch*: a bitmap in which each
-   value flips one bit. The bits in which two sketches differ estimate how
-   many values differ, so all pairs of a block are screened by XOR and
-   population count. Pairs that may reach the threshold are compared on
-   their full sets, unless both ends are connected already.
-4. A block returns links that connect its members, never all pairs, and the
+3. The min-hash values of each set are folded into an *odd sketch*: a bitmap in
+   which each value flips one bit. The bits in which two sketches differ
+   estimate how many values differ, so pairs are screened by XOR and population
+   count. Pairs that may reach the threshold are compared on their full sets,
+   unless both ends are connected already.
+4. A group is first compared within blocks of bounded size, each with the
+   group's first document, which connects most near copies. Only where a group
+   of several blocks still falls into parts do blocks meet in pairs, and never
+   two blocks of the same part. So a group of copies of one text takes time in
+   proportion to its size.
+5. A block returns links that connect its members, never all pairs, and the
    components of those links are the classes of near-duplicates.
 """
 
@@ -25,7 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.llm.components import connected_components
@@ -37,8 +41,10 @@ SAMPLES = BANDS * ROWS
 SKETCH_BITS = 1024
 # Sketches screen pairs this many standard errors below the threshold.
 SLACK = 5.0
-# Documents and word runs of one block; two blocks are compared at a time.
-BLOCK_DOCS, BLOCK_SHINGLES = 4096, 1_500_000
+# Documents of a block that is compared by itself, and of one that meets others; word runs of either.
+LOCAL_DOCS, BLOCK_DOCS, BLOCK_SHINGLES = 512, 4096, 1_500_000
+# Name of the pile of all small parts of a group; a large part has a pile of its own.
+SMALL_PARTS = ""
 
 
 @lru_cache
@@ -71,7 +77,7 @@ def most_differing_bits(similarity: float) -> int:
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, digest of its set (null if empty) and its band keys."""
+    """Per document: doc_id, n_shingles, and of a set that isn't empty its digest, band keys and odd sketch."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -81,19 +87,22 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 for i in range(len(words.first) - 1):
                     items = shingles(words.of(i), width)
                     if not len(items):
-                        rows.append((0, None, None))
+                        rows.append((0, None, None, None))
                         continue
-                    bands = minhashes(items).reshape(BANDS, ROWS)
+                    samples = minhashes(items)
+                    bands = samples.reshape(BANDS, ROWS)
                     keys = np.arange(BANDS, dtype=np.uint64)
                     for k in range(ROWS):
                         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, k])
-                    rows.append((len(items), hashlib.blake2b(items.tobytes(), digest_size=16).digest(), keys.view(np.int64)))
-                out = pd.DataFrame(rows, columns=["n_shingles", "digest", "bands"])
+                    digest = hashlib.blake2b(items.tobytes(), digest_size=16).digest()
+                    rows.append((len(items), digest, keys.view(np.int64), odd_sketch(samples).tobytes()))
+                out = pd.DataFrame(rows, columns=["n_shingles", "digest", "bands", "sketch"])
                 out.insert(0, "doc_id", batch["doc_id"].iloc[part].to_numpy())
                 yield out
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(sign, f"doc_id {kind}, n_shingles long, digest binary, bands array<long>")
+    schema = f"doc_id {kind}, n_shingles long, digest binary, bands array<long>, sketch binary"
+    return docs.select("doc_id", "text").mapInPandas(sign, schema)
 
 
 def candidate_groups(signed: DataFrame) -> DataFrame:
@@ -105,15 +114,21 @@ def candidate_groups(signed: DataFrame) -> DataFrame:
     return connected_components(links)
 
 
-def link_members(texts: list[str], width: int, similarity: float, half: int | None = None) -> np.ndarray:
-    """For each text the position of the first text it is connected with by links among these texts."""
-    sets: list[np.ndarray] = []
-    for part in chunks(texts):
-        words = hash_words(texts[part])
+def link_members(rows: pd.DataFrame, width: int, similarity: float) -> pd.DataFrame:
+    """Links (doc_id, first) that connect documents (doc_id, text, sketch, part) of different parts.
+
+    Documents of the same part are known to be connected. Together with that,
+    the links connect all that is connected by similar pairs among the rows.
+    """
+    rows = rows.sort_values("doc_id", ignore_index=True)
+    texts, sets = rows["text"].tolist(), []
+    for piece in chunks(texts):
+        words = hash_words(texts[piece])
         sets += [shingles(words.of(i), width) for i in range(len(words.first) - 1)]
-    sketches = np.stack([odd_sketch(minhashes(s)) for s in sets])
+    sketches = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint64).reshape(len(sets), -1)
     sizes = np.array([len(s) for s in sets])
-    group = np.arange(len(sets))
+    _, heads, part = np.unique(rows["part"].to_numpy(), return_index=True, return_inverse=True)
+    group = heads[part]
     most = most_differing_bits(similarity)
 
     def linked(i: int, j: int) -> bool:
@@ -136,35 +151,83 @@ def link_members(texts: list[str], width: int, similarity: float, half: int | No
         connect(i, everyone, 3)
     for i in everyone:
         connect(i, everyone[i + 1 :], None)
-    return group
+    moved = heads[group[heads] != heads]
+    ids = rows["doc_id"].to_numpy()
+    return pd.DataFrame({"doc_id": ids[moved], "first": ids[group[moved]]})
+
+
+def blocks_needed(docs_each: int) -> Column:
+    """How many blocks the rows of an aggregate fill."""
+    return F.greatest(F.ceil(F.count("*") / docs_each), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
+def block_of_doc() -> Column:
+    """The block of a document among ``blocks``."""
+    return F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)")
 
 
-def confirmed_links(
-    docs: DataFrame, signed: DataFrame, groups: DataFrame, width: int, similarity: float
-) -> DataFrame:
-    """Links (doc_id, first) that connect the members of each candidate group whose sets are similar enough."""
-    members = checkpointed(
-        groups.withColumnRenamed("node", "doc_id").join(signed.select("doc_id", "n_shingles"), "doc_id")
+def links_within_blocks(texts: DataFrame, members: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Links among the members (doc_id, component, blocks) of each block and the first document of their group."""
+    places = F.when(F.col("doc_id") == F.col("component"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(block_of_doc()))
+    dealt = texts.join(members.select("doc_id", "component", F.explode(places).alias("block")), "doc_id")
+    kind = members.schema["doc_id"].dataType.simpleString()
+    return dealt.withColumn("part", F.col("doc_id")).groupBy("component", "block").applyInPandas(
+        lambda rows: link_members(rows, width, similarity), f"doc_id {kind}, first {kind}"
     )
-    wanted = F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
-    blocks = members.groupBy("component").agg(wanted.cast("int").alias("blocks"))
-    dealt = members.join(blocks, "component").select(
-        "doc_id", "component", "blocks", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)").alias("block")
+
+
+def links_between_blocks(texts: DataFrame, members: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Links between the parts of groups, whose members are (doc_id, component, n_shingles, part).
+
+    Each large part is a pile of blocks, and so are all small parts together.
+    Blocks meet in pairs, except those of one large part.
+    """
+    sizes = members.groupBy("component", "part").agg(F.count("*").alias("n"))
+    large = F.concat(F.lit("part "), F.col("part").cast("string"))
+    pile = F.when(F.col("n") >= BLOCK_DOCS / 2, large).otherwise(F.lit(SMALL_PARTS)).alias("pile")
+    piled = members.join(sizes.select("component", "part", pile), ["component", "part"])
+    piles = checkpointed(piled.groupBy("component", "pile").agg(blocks_needed(BLOCK_DOCS).alias("blocks")))
+    left = piles.select("component", F.col("pile").alias("a"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("i"))
+    right = piles.select("component", F.col("pile").alias("b"), F.col("blocks").alias("b_blocks"))
+    meetings = (
+        left.join(right, "component")
+        .where((F.col("a") < F.col("b")) | ((F.col("a") == SMALL_PARTS) & (F.col("b") == SMALL_PARTS)))
+        .withColumn("j", F.explode(F.expr("sequence(0, b_blocks - 1)")))
+        .where((F.col("a") < F.col("b")) | (F.col("i") <= F.col("j")))
+    )
+    both = F.expr("array_distinct(array(struct(a as pile, i as block), struct(b as pile, j as block)))")
+    sides = meetings.select("component", "a", "i", "b", "j", F.explode(both).alias("side")).select(
+        "component", "a", "i", "b", "j", "side.*"
     )
-    other = F.explode(F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), b -> b <> block))")).alias("other")
-    texts = docs.select("doc_id", "text").join(dealt, "doc_id")
-    pairs = texts.select("component", "doc_id", "text", "block", other).select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "text"
+    placed = piled.join(piles, ["component", "pile"]).select("doc_id", "component", "part", "pile", block_of_doc().alias("block"))
+    met = texts.join(placed.join(sides, ["component", "pile", "block"]).drop("pile", "block"), "doc_id")
+    kind = members.schema["doc_id"].dataType.simpleString()
+    return met.groupBy("component", "a", "i", "b", "j").applyInPandas(
+        lambda rows: link_members(rows, width, similarity), f"doc_id {kind}, first {kind}"
     )
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id", ignore_index=True)
-        first = link_members(rows["text"].tolist(), width, similarity)
-        out = pd.DataFrame({"doc_id": rows["doc_id"], "first": rows["doc_id"].to_numpy()[first]})
-        return out[out["doc_id"] != out["first"]]
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return pairs.groupBy("component", "low", "high").applyInPandas(compare, f"doc_id {kind}, first {kind}")
+def similar_classes(docs: DataFrame, signed: DataFrame, groups: DataFrame, width: int, similarity: float) -> DataFrame:
+    """The classes (node, component) that links make of the candidate groups; unlinked documents may be absent."""
+    members = groups.withColumnRenamed("node", "doc_id").join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    members = checkpointed(members)
+    blocks = members.groupBy("component").agg(blocks_needed(LOCAL_DOCS).alias("blocks"))
+    dealt = members.join(blocks, "component").drop("sketch")
+    texts = docs.select("doc_id", "text").join(members.select("doc_id", "sketch"), "doc_id")
+    parts = connected_components(links_within_blocks(texts, dealt, width, similarity))
+
+    part = F.coalesce("part", "doc_id").alias("part")
+    several = dealt.where("blocks > 1").join(parts.toDF("doc_id", "part"), "doc_id", "left")
+    several = checkpointed(several.select("doc_id", "component", "n_shingles", part))
+    apart = several.groupBy("component").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
+    links = links_between_blocks(texts, several.join(apart, "component", "left_semi"), width, similarity)
+    named = several.select("doc_id", "part")
+    links = links.join(named, "doc_id").select("first", F.col("part").alias("from")).join(
+        named.toDF("first", "to"), "first").select("from", "to")
+    merged = connected_components(links).toDF("component", "merged")
+    whole = parts.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+    alone = merged.join(parts, merged["component"] == parts["node"], "left_anti").toDF("node", "component")
+    return whole.unionByName(alone)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -177,8 +240,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     """
     named = docs.where("doc_id is not null")
     signed = checkpointed(signatures(named, width))
-    links = confirmed_links(named, signed, candidate_groups(signed), width, similarity)
-    classes = connected_components(links)
+    classes = similar_classes(named, signed, candidate_groups(signed), width, similarity)
     heads = signed.groupBy("digest").agg(F.min("doc_id").alias("node")).where("digest is not null")
     heads = heads.join(classes, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     out = signed.join(heads, "digest", "left").select(
