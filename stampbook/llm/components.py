@@ -23,12 +23,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = checkpointed(links.groupBy("node").agg(F.min("near").alias("near")).select(
         "node", F.least("node", "near").alias("component")))
     while True:
-        seen = links.join(labels.withColumnRenamed("node", "near"), "near").select("node", "component")
-        lowest = seen.union(labels).groupBy("node").agg(F.min("component").alias("low"))
+        seen = links.join(labels.withColumnRenamed("node", "near"), "near").select("node", "component", F.lit(None).alias("old"))
+        lowest = seen.union(labels.select("node", "component", F.col("component").alias("old"))).groupBy("node").agg(
+            F.min("component").alias("low"), F.min("old").alias("old"))
         jump = labels.select(F.col("node").alias("low"), F.col("component").alias("lower"))
-        moved = lowest.join(jump, "low", "left").select("node", F.least("low", "lower").alias("component"))
-        old = labels.withColumnRenamed("component", "old")
-        step = checkpointed(moved.join(old, "node").select("node", "component", (F.col("component") < F.col("old")).alias("moved")))
+        moved = lowest.join(jump, "low", "left").select("node", F.least("low", "lower").alias("component"), "old")
+        step = checkpointed(moved.select("node", "component", (F.col("component") < F.col("old")).alias("moved")))
         labels = step.select("node", "component")
         if step.where("moved").isEmpty():
             return labels

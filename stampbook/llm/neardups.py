@@ -115,10 +115,11 @@ def candidate_groups(signed: DataFrame) -> DataFrame:
 
 
 def link_members(rows: pd.DataFrame, width: int, similarity: float) -> pd.DataFrame:
-    """Links (doc_id, first) that connect documents (doc_id, text, sketch, part) of different parts.
+    """Links (part, first) between the parts of some documents (doc_id, text, sketch, part).
 
-    Documents of the same part are known to be connected. Together with that,
-    the links connect all that is connected by similar pairs among the rows.
+    Documents of the same part are known to be connected. Parts that similar
+    pairs connect, directly or through others, are all linked to one of them:
+    the part of their smallest doc_id.
     """
     rows = rows.sort_values("doc_id", ignore_index=True)
     texts, sets = rows["text"].tolist(), []
@@ -152,8 +153,8 @@ def link_members(rows: pd.DataFrame, width: int, similarity: float) -> pd.DataFr
     for i in everyone:
         connect(i, everyone[i + 1 :], None)
     moved = heads[group[heads] != heads]
-    ids = rows["doc_id"].to_numpy()
-    return pd.DataFrame({"doc_id": ids[moved], "first": ids[group[moved]]})
+    parts = rows["part"].to_numpy()
+    return pd.DataFrame({"part": parts[moved], "first": parts[group[moved]]})
 
 
 def blocks_needed(docs_each: int) -> Column:
@@ -167,12 +168,16 @@ def block_of_doc() -> Column:
 
 
 def links_within_blocks(texts: DataFrame, members: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Links among the members (doc_id, component, blocks) of each block and the first document of their group."""
+    """Links among the members (doc_id, component, blocks) of each block and the first document of their group.
+
+    Blocks of a group share that document only, and it is the smallest in each,
+    so no two links follow each other: ``first`` names the part of a document.
+    """
     places = F.when(F.col("doc_id") == F.col("component"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(block_of_doc()))
     dealt = texts.join(members.select("doc_id", "component", F.explode(places).alias("block")), "doc_id")
     kind = members.schema["doc_id"].dataType.simpleString()
     return dealt.withColumn("part", F.col("doc_id")).groupBy("component", "block").applyInPandas(
-        lambda rows: link_members(rows, width, similarity), f"doc_id {kind}, first {kind}"
+        lambda rows: link_members(rows, width, similarity), f"part {kind}, first {kind}"
     )
 
 
@@ -203,31 +208,28 @@ def links_between_blocks(texts: DataFrame, members: DataFrame, width: int, simil
     met = texts.join(placed.join(sides, ["component", "pile", "block"]).drop("pile", "block"), "doc_id")
     kind = members.schema["doc_id"].dataType.simpleString()
     return met.groupBy("component", "a", "i", "b", "j").applyInPandas(
-        lambda rows: link_members(rows, width, similarity), f"doc_id {kind}, first {kind}"
+        lambda rows: link_members(rows, width, similarity), f"part {kind}, first {kind}"
     )
 
 
 def similar_classes(docs: DataFrame, signed: DataFrame, groups: DataFrame, width: int, similarity: float) -> DataFrame:
-    """The classes (node, component) that links make of the candidate groups; unlinked documents may be absent."""
+    """The classes (node, component) that links make of the members of candidate groups."""
     members = groups.withColumnRenamed("node", "doc_id").join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id")
     members = checkpointed(members)
     blocks = members.groupBy("component").agg(blocks_needed(LOCAL_DOCS).alias("blocks"))
     dealt = members.join(blocks, "component").drop("sketch")
     texts = docs.select("doc_id", "text").join(members.select("doc_id", "sketch"), "doc_id")
-    parts = connected_components(links_within_blocks(texts, dealt, width, similarity))
-
+    parts = links_within_blocks(texts, dealt, width, similarity).toDF("doc_id", "part")
     part = F.coalesce("part", "doc_id").alias("part")
-    several = dealt.where("blocks > 1").join(parts.toDF("doc_id", "part"), "doc_id", "left")
-    several = checkpointed(several.select("doc_id", "component", "n_shingles", part))
+    parted = checkpointed(dealt.join(parts, "doc_id", "left").select("doc_id", "component", "n_shingles", "blocks", part))
+
+    several = parted.where("blocks > 1").drop("blocks")
     apart = several.groupBy("component").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
     links = links_between_blocks(texts, several.join(apart, "component", "left_semi"), width, similarity)
-    named = several.select("doc_id", "part")
-    links = links.join(named, "doc_id").select("first", F.col("part").alias("from")).join(
-        named.toDF("first", "to"), "first").select("from", "to")
-    merged = connected_components(links).toDF("component", "merged")
-    whole = parts.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
-    alone = merged.join(parts, merged["component"] == parts["node"], "left_anti").toDF("node", "component")
-    return whole.unionByName(alone)
+    merged = connected_components(links).toDF("part", "merged")
+    return parted.select("doc_id", "part").join(merged, "part", "left").select(
+        F.col("doc_id").alias("node"), F.coalesce("merged", "part").alias("component")
+    )
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
