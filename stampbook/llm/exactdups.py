@@ -106,6 +106,11 @@ def find_copies(
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row with a larger doc_id repeats; all columns stay."""
-    dropped = find_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text another row with a larger doc_id repeats; all columns stay.
+
+    A doc_id that stands for several texts loses only those that are repeated.
+    Rows equal in both doc_id and text all stay.
+    """
+    dropped = find_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha"))
+    same = (docs["doc_id"] == dropped["id"]) & (F.sha2(folded(docs["text"]), 256) == dropped["sha"])
+    return docs.join(dropped, same, "left_anti")
