@@ -6,8 +6,9 @@ container whose children's densities have the greatest sum holds the article.
 The least density on the path from it up to the body is the threshold for the
 rest: beside that path, elements that reach it belong to the article as well.
 
-Elements that never hold article text (menus, forms, scripts, adverts, reader
-comments and the like, known by tag, role or class) are left out first.
+Elements that seldom hold article text (menus, forms, scripts, adverts, reader
+comments and the like, known by tag, role, class or id) are left out first,
+unless they hold the page's article or most of its text.
 """
 
 from __future__ import annotations
@@ -21,20 +22,39 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)", re.S)
-LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+LABELS = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style textarea title noscript iframe template svg math".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
+RAW = frozenset("script style textarea title noscript iframe template".split())
+# Drawings and formulas stand within a line, and so do their parts.
+DRAWN = frozenset(["svg", "math"])
+PARTS = frozenset(
+    "g defs use symbol path rect circle ellipse line polyline polygon text tspan textpath image marker mask pattern clippath filter"
+    " lineargradient radialgradient stop desc metadata switch view animate animatetransform set semantics annotation annotation-xml"
+    " mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose mfenced msub msup msubsup munder mover"
+    " munderover mmultiscripts mprescripts none mtable mtr mtd maction".split()
+)
+# These part words without ending the line.
+SPACES = frozenset("br text mtr mtd".split())
+INLINE = DRAWN | PARTS | frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var br".split())
 CONTAINERS = frozenset("article body center div html main section table tbody td".split())
-LEFT_OUT = frozenset("nav footer aside form button select dialog menu head".split()) | RAW
-# An element with one of these words in its class, id or role is no part of the article.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Never text of the page: controls, and what a browser doesn't show.
+HIDDEN = frozenset("button select annotation annotation-xml desc metadata".split()) | RAW
+LEFT_OUT = frozenset("nav footer aside form dialog menu head".split())
+# An element with one of these as its id, its role or one of its classes is no part of the article.
 LEFT_OUT_LABELS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe"
-    r"|shar(?:e|ing)|social|menu|nav|navbar|navigation|breadcrumbs?|sidebar|related|recommend\w*|comments?|disqus|footer"
-    r"|header|masthead|widget|toolbar|pagination|pager|login|signup|search|complementary|contentinfo)(?:$|[\s_-])",
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|shar(?:e|ing)|social"
+    r"|menu|nav|navbar|navigation|breadcrumbs?|sidebar|related|recommend\w*|footer|widget|toolbar|pagination|pager|login|signup"
+    r"|search|complementary|contentinfo|ads?[-_](?:slot|unit|container|banner)|cookies?[-_](?:banner|notice|consent)"
+    r"|(?:site|page|main|top)[-_](?:nav|navigation|menu|footer)|(?:share|social)[-_](?:buttons|links|icons)"
+    r"|related[-_](?:posts|articles|stories)|widget[-_]area",
     re.I,
 )
+COMMENT_LABELS = re.compile(r"comments?|disqus|disqus_thread|comments?[-_](?:list|area|section)", re.I)
+# The head of a page; within an article it holds the headline.
+HEADER_LABELS = re.compile(r"header|masthead", re.I)
+KEPT, OUT, COMMENTS = range(3)
 # Opening one of these closes an open element of the same kind; any block closes an open paragraph.
 CLOSES_SAME = frozenset("li dt dd tr td th option p".split())
 
@@ -43,9 +63,10 @@ class Page:
     """A page as parallel lists, one entry per element: its parent, tag, and what its subtree holds."""
 
     def __init__(self, source: str):
-        self.parent, self.tag, self.out = [-1], ["html"], [False]
+        self.parent, self.tag, self.mark = [-1], ["html"], [KEPT]
         self.texts: list[tuple[int, str]] = []  # (element, text); a block boundary has no text
         self._read(source)
+        self._leave_out()
         self._measure()
 
     def _read(self, source: str) -> None:
@@ -61,8 +82,8 @@ class Page:
             closing, name = found.group(1), (found.group(2) or "").lower()
             if not name:
                 continue
-            block = name not in INLINE and name != "br"
-            if name == "br":
+            block = name not in INLINE
+            if name in SPACES:
                 self.texts.append((open_[-1], " "))
             if closing:
                 if name in (self.tag[i] for i in open_[1:]):
@@ -71,15 +92,14 @@ class Page:
             else:
                 if block and name not in VOID:
                     self._close(open_, name)
-                out = self.out[open_[-1]] or name in LEFT_OUT or self._labelled_out(name, found.group(3))
-                out = out or (name == "header" and "article" not in (self.tag[i] for i in open_))
+                self.mark.append(self._mark(open_, name, found.group(3)))
                 self.parent.append(open_[-1])
                 self.tag.append(name)
-                self.out.append(out)
-                if name in RAW:
+                shut_itself = found.group(3).endswith("/")
+                if name in RAW and not (shut_itself and any(self.tag[i] in DRAWN for i in open_)):
                     shut = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(source, at)
                     at = shut.end() if shut else end
-                elif name not in VOID and not found.group(3).endswith("/"):
+                elif name not in VOID and not shut_itself:
                     open_.append(len(self.tag) - 1)
             if block:
                 self.texts.append((open_[-1], ""))
@@ -94,11 +114,51 @@ class Page:
             if tag not in INLINE:
                 return
 
-    @staticmethod
-    def _labelled_out(name: str, attributes: str) -> bool:
-        if name in ("html", "body", "article", "main") or "=" not in attributes:
-            return False
-        return any(LEFT_OUT_LABELS.search(a or b or c) for a, b, c in LABELS.findall(attributes))
+    def _mark(self, open_: list[int], name: str, attributes: str) -> int:
+        """What the tag and the labels of an element say by themselves: KEPT, OUT or COMMENTS."""
+        if name in HEADINGS or name in ("html", "body", "article", "main"):
+            return KEPT
+        labels = [w for found in LABELS.findall(attributes) for w in "".join(found).split()] if "=" in attributes else []
+        if any(COMMENT_LABELS.fullmatch(w) for w in labels):
+            return COMMENTS
+        if name in LEFT_OUT or any(LEFT_OUT_LABELS.fullmatch(w) for w in labels):
+            return OUT
+        if name == "header" or any(HEADER_LABELS.fullmatch(w) for w in labels):
+            return KEPT if any(self.tag[i] in ("article", "main") for i in open_) else OUT
+        return KEPT
+
+    def _leave_out(self) -> None:
+        """Set ``out``: the elements that are left out, with all they hold.
+
+        What holds the article or main element with the most text stays. On a
+        page that has none outside the marked elements, so does what holds most
+        of the text: a short article may have longer adverts and comments
+        around it. Links don't count as text here.
+        """
+        n = len(self.tag)
+        held, no_text, comments, marked = [0] * n, [False] * n, [False] * n, [False] * n
+        for i in range(1, n):
+            up = self.parent[i]
+            no_text[i] = no_text[up] or self.tag[i] == "a" or self.tag[i] in HIDDEN
+            comments[i] = comments[up] or self.mark[i] == COMMENTS
+            marked[i] = marked[up] or self.mark[i] != KEPT
+        for i, text in self.texts:
+            if not no_text[i]:
+                held[i] += len("".join(text.split()))
+        for i in range(n - 1, 0, -1):
+            held[self.parent[i]] += held[i]
+        named = [i for i in range(n) if self.tag[i] in ("article", "main") and held[i] and not comments[i]]
+        at = max(named, key=held.__getitem__, default=0)
+        around = set()
+        while at > 0:
+            around.add(at)
+            at = self.parent[at]
+        clear = any(not marked[i] for i in named)
+        self.out = [False] * n
+        for i in range(1, n):
+            most = 2 * held[i] > held[0] and not clear
+            left_out = self.tag[i] in HIDDEN or (self.mark[i] != KEPT and i not in around and not most)
+            self.out[i] = self.out[self.parent[i]] or left_out
 
     def _measure(self) -> None:
         n = len(self.tag)
@@ -116,7 +176,7 @@ class Page:
                 up = self.parent[i]
                 chars[up] += chars[i]
                 link_chars[up] += link_chars[i]
-                tags[up] += tags[i] + 1
+                tags[up] += 1 if self.tag[i] in DRAWN else tags[i] + 1
                 link_tags[up] += link_tags[i] + (self.tag[i] == "a")
         all_chars, all_links = max(1, chars[0]), link_chars[0]
         self.density, self.sums = [0.0] * n, [0.0] * n
