@@ -132,25 +132,33 @@ def features(found: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(found)), counts, found.sum(axis=1) > 0])
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, steps: int = 30) -> np.ndarray:
-    """Weights of a logistic regression by Newton's method."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, stands_for: np.ndarray, ridge: float = 0.05, steps: int = 30) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method; each row counts as ``stands_for`` rows."""
     weights = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-x @ weights))
-        slope = x.T @ (y - p) - ridge * weights
-        bend = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1])
+        slope = x.T @ (stands_for * (y - p)) - ridge * weights
+        bend = (x * (stands_for * p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1])
         weights = weights + np.linalg.solve(bend, slope)
     return weights
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """A bounded sample of the labelled documents: text, toxic. Texts that repeat count once."""
+    """A bounded sample of the labelled documents: text, toxic, stands_for.
+
+    ``stands_for`` is the number of documents with the same label for each one
+    in the sample: the two labels are sampled at different rates, and the share
+    of toxic documents must not depend on that.
+    """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
-    order = F.xxhash64("doc_id")
-    ids = known.where("toxic = 1").orderBy(order).limit(FIT_TOXIC).union(
-        known.where("toxic = 0").orderBy(order).limit(FIT_CLEAN)
+    known = checkpointed(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    toxic, clean = (
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(most)
+        .withColumn("stands_for", F.lit(max(1.0, sizes.get(label, 0) / most)))
+        for label, most in ((1, FIT_TOXIC), (0, FIT_CLEAN))
     )
-    return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id").select("text", "toxic", "stands_for")
 
 
 def text_group(words: list[str]) -> int:
@@ -193,13 +201,15 @@ def learn_grammar(docs: DataFrame, labels: DataFrame) -> Grammar:
         known: dict[str, int] = {}
         for batch in batches:
             found = [patterns(text, grammar, known) for text in batch["text"]]
-            yield pd.DataFrame(found, columns=list(PATTERNS)).assign(toxic=batch["toxic"].to_numpy())
+            yield pd.DataFrame(found, columns=list(PATTERNS)).assign(
+                toxic=batch["toxic"].to_numpy(), stands_for=batch["stands_for"].to_numpy()
+            )
 
-    rows = sample.mapInPandas(count, ", ".join(f"{p} int" for p in PATTERNS) + ", toxic int").toPandas()
+    rows = sample.mapInPandas(count, ", ".join(f"{p} int" for p in PATTERNS) + ", toxic int, stands_for double").toPandas()
     if not len(rows):
         return Grammar(insults, stems, (-3.0, *[0.0] * (len(PATTERNS) + 1)))
     x = features(rows[list(PATTERNS)].to_numpy(dtype=float))
-    return Grammar(insults, stems, tuple(fit_logistic(x, rows["toxic"].to_numpy(dtype=float))))
+    return Grammar(insults, stems, tuple(fit_logistic(x, rows["toxic"].to_numpy(dtype=float), rows["stands_for"].to_numpy())))
 
 
 def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
