@@ -17,7 +17,6 @@ there, so that the other words of an often copied text aren't taken for insults.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,12 +28,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stampbook.operators.joins import keep_small
 from stampbook.sources.workspace import checkpointed
 
-# Labelled documents that the model is fitted on, for each label, chosen by a hash of doc_id.
+# Labelled documents that the weights are fitted on, for each label, chosen by a hash of doc_id.
 FIT_TOXIC, FIT_CLEAN = 3000, 6000
-# An insult begins at least this share of toxic documents (and at least LEAST_DOCS), and this many times more of them than of clean ones.
-LEAST_SHARE, LEAST_DOCS, LEAST_LIFT = 0.01, 5, 25.0
+# An insult is in at least so many toxic documents, and in this many times more of them than of clean ones.
+LEAST_DOCS, LEAST_LIFT = 5, 25.0
 # Letters of a word beginning that may mark an insult in all its endings.
 STEM_LETTERS = range(4, 9)
 
@@ -56,7 +56,7 @@ PATTERNS = ("insult", "insult_aimed", "insult_negated", "insult_reported", "thre
 
 CLAUSES = regex.compile(r"[^.!?;:\n]+")
 WORDS = regex.compile(r"\p{L}+(?:'\p{L}+)?")
-# Words whose symbol a worker remembers.
+# Words whose symbol a worker remembers, and words or marks that it counts before it passes them on.
 MEMORY = 500_000
 
 
@@ -143,22 +143,19 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, stands_for: np.ndarray, ridge: fl
     return weights
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_sample(texts: DataFrame, known: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """A bounded sample of the labelled documents: text, toxic, stands_for.
 
     ``stands_for`` is the number of documents with the same label for each one
     in the sample: the two labels are sampled at different rates, and the share
     of toxic documents must not depend on that.
     """
-    known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
-    known = checkpointed(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
-    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     toxic, clean = (
         known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(most)
         .withColumn("stands_for", F.lit(max(1.0, sizes.get(label, 0) / most)))
         for label, most in ((1, FIT_TOXIC), (0, FIT_CLEAN))
     )
-    return docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id").select("text", "toxic", "stands_for")
+    return texts.join(F.broadcast(toxic.union(clean)), "doc_id").select("text", "toxic", "stands_for")
 
 
 def text_group(words: list[str]) -> int:
@@ -166,35 +163,89 @@ def text_group(words: list[str]) -> int:
     return min((crc32(" ".join(words[i : i + 3]).encode()) for i in range(len(words))), default=0)
 
 
-def learn_insults(sample: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
-    """Insults (whole words and word beginnings) that mark the toxic documents of the sample."""
+def count_marks(labelled: DataFrame) -> DataFrame:
+    """In how many toxic and clean documents each word ("word$") and word beginning is: mark, bad, clean.
+
+    ``labelled`` has text and toxic. The words of near copies are brought
+    together first, within each task and then between tasks, so that they count once.
+    """
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[tuple[int, int], set[str]] = {}
+        size = 0
+
+        def packed() -> pd.DataFrame:
+            rows = [(*key, " ".join(words)) for key, words in held.items()]
+            return pd.DataFrame(rows, columns=["copies_of", "toxic", "words"])
+
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 words = WORDS.findall((text or "").lower())
-                group, marks = text_group(words), set()
-                for word in set(words):
+                own = held.setdefault((text_group(words), toxic), set())
+                size -= len(own)
+                own.update(words)
+                size += len(own)
+                if size > MEMORY:
+                    yield packed()
+                    held.clear()
+                    size = 0
+        yield packed()
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
+        group, marks = None, set()
+
+        def counted() -> pd.DataFrame:
+            names = list(found[0].keys() | found[1].keys())
+            return pd.DataFrame({"mark": pd.Series(names, dtype=object), "bad": [found[1][m] for m in names], "clean": [found[0][m] for m in names]})
+
+        for batch in batches:
+            for *key, words in zip(batch["copies_of"], batch["toxic"], batch["words"], strict=True):
+                if key != group:
+                    if group:
+                        found[group[1]].update(marks)
+                    group, marks = key, set()
+                    if len(found[0]) + len(found[1]) > MEMORY:
+                        yield counted()
+                        found[0].clear()
+                        found[1].clear()
+                for word in words.split(" ") if words else ():
                     marks.add(word + "$")
-                    marks.update(word[:n] for n in STEM_LETTERS if n <= len(word))
-                yield pd.DataFrame({"mark": pd.Series(list(marks), dtype=object), "toxic": toxic, "copies_of": group})
+                    marks.update([word[:n] for n in STEM_LETTERS if n <= len(word)])
+        if group:
+            found[group[1]].update(marks)
+        yield counted()
+
+    words = labelled.select("text", "toxic").mapInPandas(gather, "copies_of long, toxic int, words string")
+    words = words.repartition("copies_of", "toxic").sortWithinPartitions("copies_of", "toxic")
+    return words.mapInPandas(count, "mark string, bad long, clean long").groupBy("mark").agg(F.sum("bad").alias("bad"), F.sum("clean").alias("clean"))
+
 
-    marks = sample.mapInPandas(gather, "mark string, toxic int, copies_of long")
-    counted = marks.distinct().groupBy("mark").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
-    total = sample.agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")).first()
-    bad_docs, clean_docs = total["bad"] or 0, total["all"] - (total["bad"] or 0)
-    least = max(LEAST_DOCS, math.ceil(LEAST_SHARE * bad_docs))
-    lift = (F.col("bad") / max(1, bad_docs)) / ((F.col("all") - F.col("bad") + 0.2) / max(1, clean_docs))
-    rows = counted.where((F.col("bad") >= least) & (lift >= LEAST_LIFT)).orderBy(F.desc("bad"), "mark").limit(20_000).collect()
-    marks_found = [r["mark"] for r in rows]
-    return (frozenset(m[:-1] for m in marks_found if m.endswith("$")),
-            frozenset(m for m in marks_found if not m.endswith("$")))
+def learn_insults(labelled: DataFrame, sizes: dict[int, int]) -> tuple[frozenset[str], frozenset[str]]:
+    """Insults (whole words and word beginnings) that mark the toxic ones of all labelled documents.
+
+    ``sizes`` is the number of documents with each label. What a shorter word
+    beginning already covers is left out.
+    """
+    lift = (F.col("bad") / max(1, sizes.get(1, 0))) / ((F.col("clean") + 0.2) / max(1, sizes.get(0, 0)))
+    found = checkpointed(count_marks(labelled).where((F.col("bad") >= LEAST_DOCS) & (lift >= LEAST_LIFT)).select("mark"))
+    least, most = STEM_LETTERS[0], STEM_LETTERS[-1]
+    shorter = found.where(F.length("mark") > least).select(
+        "mark", F.explode(F.sequence(F.lit(least), F.least(F.lit(most), F.length("mark") - 1))).alias("n")
+    ).select("mark", F.expr("left(mark, n)").alias("stem"))
+    covered = shorter.join(found.select(F.col("mark").alias("stem")), "stem", "left_semi")
+    marks = [r["mark"] for r in found.join(covered, "mark", "left_anti").collect()]
+    return frozenset(m[:-1] for m in marks if m.endswith("$")), frozenset(m for m in marks if not m.endswith("$"))
 
 
 def learn_grammar(docs: DataFrame, labels: DataFrame) -> Grammar:
     """The grammar for the labelled documents (labels: doc_id, toxic); without toxic ones it matches nothing."""
-    sample = checkpointed(labelled_sample(docs, labels))
-    insults, stems = learn_insults(sample)
+    known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
+    known, _ = keep_small(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    texts = docs.select("doc_id", "text")
+    sample = checkpointed(labelled_sample(texts, known, sizes))
+    insults, stems = learn_insults(texts.join(known, "doc_id"), sizes)
     grammar = Grammar(insults, stems)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
