@@ -4,7 +4,9 @@ Every document of a source is repeated on average ``rate`` times, where the
 rate brings the source to its target share of the mixed corpus. A document's
 count is drawn from the Poisson distribution with that mean, by inverting its
 cumulative distribution at a number that a hash of (seed, doc_id) fixes: a
-rerun, a lost executor or another partitioning gives the same copies. Copies
+rerun, a lost executor or another partitioning gives the same copies. A large
+mean is split into equal parts, whose counts are drawn one by one and add up to
+a Poisson count again, so that the tables of probabilities stay small. Copies
 are then dealt out and ordered by a hash of (seed, doc_id, copy), which
 shuffles the corpus globally.
 """
@@ -16,8 +18,10 @@ from pyspark.sql import functions as F
 
 from stampbook.sources.workspace import checkpointed
 
-# The largest mean repetition: a source that would need more keeps this rate.
-MAX_RATE = 32.0
+# The largest mean that is drawn at once.
+PART_RATE = 32.0
+# Copies of a document that are numbered in one array.
+COPIES_AT_ONCE = 10_000
 # How far the table of cumulative probabilities reaches beyond the mean; what lies beyond is below 2**-53.
 TAIL_SIGMAS = 12
 # Sources (about 1 kB each with their table of probabilities) that are broadcast; more are joined by a shuffle.
@@ -35,8 +39,7 @@ def source_rates(docs: DataFrame, exponent: float = 0.5, weights: DataFrame | No
     ``weights`` (source, weight) sets the target shares; a source it does not
     name gets none. Without it the target weight of a source is
     ``chars ** exponent``, which lifts small sources and thins out large ones.
-    The total size of the mix stays that of the input as long as no rate
-    reaches MAX_RATE. Documents without a source form a source of their own.
+    The total size of the mix stays that of the input. Documents without a source form a source of their own.
     """
     sizes = checkpointed(docs.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("chars")))
     if weights is None:
@@ -48,7 +51,7 @@ def source_rates(docs: DataFrame, exponent: float = 0.5, weights: DataFrame | No
     totals = sizes.agg(F.sum("chars").alias("chars"), F.sum("weight").alias("weight")).first()
     share = F.col("chars") / F.lit(float(totals["chars"] or 1))
     target = F.col("weight") / F.lit(float(totals["weight"] or 1))
-    rate = F.when(F.col("chars") == 0, F.lit(1.0)).otherwise(F.least(target / share, F.lit(MAX_RATE)))
+    rate = F.when(F.col("chars") == 0, F.lit(1.0)).otherwise(target / share)
     return sizes.select("source", "chars", share.alias("share"), target.alias("target"), rate.alias("rate"))
 
 
@@ -72,7 +75,8 @@ def mix_sources(docs: DataFrame, seed: int = 1, exponent: float = 0.5, weights:
     random order that is the same on every run.
     """
     rates = source_rates(docs, exponent, weights)
-    steps = rates.select(F.col("source").alias("rated"), poisson_steps(F.col("rate")).alias("steps"))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("rate") / PART_RATE)).cast("int")
+    steps = rates.select(F.col("source").alias("rated"), parts.alias("parts"), poisson_steps(F.col("rate") / parts).alias("steps"))
     if rates.count() <= BROADCAST_SOURCES:
         steps = F.broadcast(steps)
     rows = docs.select(
@@ -80,9 +84,16 @@ def mix_sources(docs: DataFrame, seed: int = 1, exponent: float = 0.5, weights:
         F.col("source").alias("drawn_from"),
         F.coalesce(F.col("doc_id").cast("string"), F.col("text"), F.lit("")).alias("key"),
     )
-    counted = rows.join(steps, F.col("drawn_from").eqNullSafe(F.col("rated"))).select(
-        "row", "key", F.size(F.filter("steps", lambda p: p <= uniform(F.lit(seed), F.col("key")))).alias("count")
-    )
-    copies = counted.where("count > 0").select("row", "key", F.explode(F.expr("sequence(0, count - 1)")).alias("copy"))
+
+    def drawn(*part: Column) -> Column:
+        at = uniform(F.lit(seed), F.col("key"), *part)
+        return F.size(F.filter("steps", lambda p: p <= at))
+
+    more = F.aggregate(F.sequence(F.lit(1), F.col("parts") - 1), F.lit(0), lambda total, part: total + drawn(part))
+    count = drawn() + F.when(F.col("parts") > 1, more).otherwise(0)
+    counted = rows.join(steps, F.col("drawn_from").eqNullSafe(F.col("rated"))).select("row", "key", count.alias("count"))
+    runs = counted.where("count > 0").select("row", "key", "count", F.explode(F.expr(f"sequence(0, count - 1, {COPIES_AT_ONCE})")).alias("first"))
+    last = f"least(count - 1, first + {COPIES_AT_ONCE - 1})"
+    copies = runs.select("row", "key", F.explode(F.expr(f"sequence(first, {last})")).alias("copy"))
     placed = copies.select("row", "copy", F.xxhash64(F.lit(seed), F.lit("place"), "key", "copy").alias("place"))
     return placed.repartition("place").sortWithinPartitions("place").select("row.*", "copy")
