@@ -189,7 +189,10 @@ def pit_simulation_callback(spark: SparkSession, base: str, fn=pit.drawdowns,
                             schema: str = "dataset string, n bigint, latest double, max_drawdown double") -> DataFrame:
     """A backtest over daily times: what ``fn`` returns when it sees only the float records visible then."""
     records = Ledger(spark, base).dataset_records.where(F.col("record_type") == "float")
-    return pit.simulate_visible(records, pit.Grid.daily(GRID_START, GRID_END), ["float_value"], fn, schema)
+    grid = pit.Grid.daily(GRID_START, GRID_END)
+    if fn is pit.drawdowns:
+        return pit.drawdown_grid(records, grid)
+    return pit.simulate_visible(records, grid, ["float_value"], fn, schema)
 
 
 def dataset_ledger_diff(spark: SparkSession, base: str) -> DataFrame:
