@@ -106,11 +106,19 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def candidate_groups(signed: DataFrame) -> DataFrame:
-    """Representatives that share a band key with another, directly or through others: (node, component)."""
+    """Representatives that share a band key with another, directly or through others: (node, component).
+
+    A key stands for the first document that holds it. A document is linked to
+    the smallest of its keys' first documents, and so are the others among
+    them, which many documents have in common. So a large group needs about
+    one link for each document.
+    """
     sets = signed.where("digest is not null").groupBy("digest", "bands").agg(F.min("doc_id").alias("doc_id"))
     keyed = checkpointed(sets.select("doc_id", F.explode("bands").alias("band")))
     shared = keyed.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    links = keyed.join(shared.select("band", "first"), "band").where("doc_id <> first").select("doc_id", "first")
+    firsts = keyed.join(shared.select("band", "first"), "band").groupBy("doc_id").agg(F.collect_set("first").alias("firsts"))
+    ends = F.explode(F.array_union("firsts", F.array("doc_id"))).alias("node")
+    links = firsts.select(ends, F.array_min("firsts").alias("first")).where("node <> first").distinct()
     return connected_components(links)
 
 
