@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.llm import bytepairs, exactdups, language, maintext, mixing, neardups, ngrams, tokencounts, topk, toxicity
+from stampbook.llm import bytepairs, exactdups, language, lexical, maintext, mixing, neardups, ngrams, tokencounts, topk, toxicity
 from stampbook.sources.tables import table_path
 from stampbook.sources.workspace import ship_package
 
@@ -79,3 +79,8 @@ def document_log_probabilities(spark: SparkSession, base: str) -> DataFrame:
     return ngrams.score_texts(docs).select(
         "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical.search(read(spark, base, "documents"), read(spark, base, "benchmark"), k=10)

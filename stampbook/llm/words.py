@@ -1,13 +1,15 @@
 """Words of many texts as NumPy arrays, found and hashed in one pass over their UTF-8 bytes.
 
 A word is a run of characters other than the space and the control characters
-tab to carriage return; A-Z are lower-cased first. Hashes are 64-bit and the
-same on every machine.
+tab to carriage return, a term one of letters and digits (every character
+beyond ASCII counts as a letter); A-Z are lower-cased first. Hashes are 64-bit
+and the same on every machine.
 """
 
 from __future__ import annotations
 
 import hashlib
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -20,6 +22,7 @@ LONG_WORD = 48
 
 _BYTES = np.arange(256)
 IN_WORD = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
+IN_TERM = (_BYTES >= 0x80) | np.isin(_BYTES, np.frombuffer((string.ascii_letters + string.digits).encode(), np.uint8))
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 
 
@@ -41,12 +44,12 @@ class Words:
         return self.hashes[self.first[i] : self.first[i + 1]]
 
 
-def hash_words(texts: list[str | None]) -> Words:
-    """The hashed words of each text; null is empty."""
+def hash_words(texts: list[str | None], inside_word: np.ndarray = IN_WORD) -> Words:
+    """The hashed words of each text; null is empty. ``inside_word`` tells which bytes words are made of."""
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = LOWER[np.frombuffer(b"\n".join(parts) + b"\n", dtype=np.uint8)]
     inside = np.zeros(len(data) + 1, dtype=np.int8)
-    inside[1:] = IN_WORD[data]
+    inside[1:] = inside_word[data]
     edges = np.diff(inside)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     lengths = ends - starts
