@@ -199,7 +199,7 @@ def best_bounds(index: DataFrame, queries: Queries, scoring: Scoring, most: int)
                     best[q] = both[0][top], both[1][top]
         for q, (bounds, ids) in enumerate(best):
             if len(ids):
-                yield pd.DataFrame({"query": q, "doc_id": ids.tolist(), "bound": bounds})
+                yield pd.DataFrame({"query": q, "doc_id": pd.Series(ids, dtype=object), "bound": bounds})
 
     kind = index.schema["doc_ids"].dataType.elementType.simpleString()
     found = index.select("bits", "doc_ids", "lengths", "slices").mapInPandas(run, f"query int, doc_id {kind}, bound long")
@@ -215,7 +215,7 @@ def not_excluded(index: DataFrame, queries: Queries, scoring: Scoring, cut_off:
                 for q, bounds in enumerate(score_bounds(bits, lengths, slices, queries, scoring)):
                     reached = np.flatnonzero(bounds >= cut_off[q])
                     if len(reached):
-                        yield pd.DataFrame({"query": q, "doc_id": np.asarray(ids)[reached].tolist()})
+                        yield pd.DataFrame({"query": q, "doc_id": pd.Series(np.asarray(ids)[reached], dtype=object)})
 
     kind = index.schema["doc_ids"].dataType.elementType.simpleString()
     return index.select("bits", "doc_ids", "lengths", "slices").mapInPandas(run, f"query int, doc_id {kind}")
@@ -239,7 +239,7 @@ def exact_scores(docs: DataFrame, pairs: DataFrame, queries: Queries, scoring: S
                     times = np.bincount(place[queries.terms[place] == terms], minlength=len(queries.terms))
                     gains = scoring.weights * scoring.gain(times, np.int64(len(terms)))
                     rows += [(q, doc_id, gains[queries.of_query[q]].sum()) for q in own]
-            yield pd.DataFrame(rows, columns=["query", "doc_id", "score"])
+            yield pd.DataFrame(rows, columns=["query", "doc_id", "score"], dtype=object)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text").join(wanted, "doc_id")

@@ -54,3 +54,9 @@ def test_search_equals_brute_force(spark, monkeypatch, block_docs, query_terms,
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([(1, "a")], "item_id long, text string")
     assert lexical.search(docs.limit(0), items).count() == lexical.search(docs, items.limit(0)).count() == 0
+
+
+def test_ids_of_text(spark):
+    docs = spark.createDataFrame([("d1", "a b"), ("d2", "b")], "doc_id string, text string")
+    items = spark.createDataFrame([("i", "b")], "item_id string, text string")
+    assert [(r.item_id, r.rank, r.doc_id) for r in lexical.search(docs, items).collect()] == [("i", 1, "d2"), ("i", 2, "d1")]
