@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.llm import bytepairs, exactdups, language, lexical, maintext, mixing, neardups, ngrams, tokencounts, topk, toxicity
+from stampbook.llm import bytepairs, exactdups, language, lexical, maintext, mixing, neardups, ngrams, quality, tokencounts, topk, toxicity
 from stampbook.sources.tables import table_path
 from stampbook.sources.workspace import ship_package
 
@@ -84,3 +84,11 @@ def document_log_probabilities(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
     """The ten documents that match each benchmark item best by its words."""
     return lexical.search(read(spark, base, "documents"), read(spark, base, "benchmark"), k=10)
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document, learned from the labels of the documents outside part 1 of 3."""
+    docs = read(spark, base, "documents")
+    labels = read(spark, base, "labels").where(fold(3) != 1).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score_quality(docs, quality.learn_voters(docs, labels))
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
