@@ -119,7 +119,8 @@ def with_stamp(records, reason_col: str = "reason"):
 
 
 # Packing of one value by its type name, for CIDs over several typed values.
-def _packed_value(value: Column, type_name: str) -> Column:
+def pack_value(value: Column, type_name: str) -> Column:
+    """The bytes of a value as one of the types of ``typed_cid``; null where it has none."""
     if type_name == "uint256":
         return F.when(value.cast("decimal(38,0)") >= 0, _uint256_bytes(value.cast("bigint")))
     if type_name == "uint64":
@@ -140,4 +141,4 @@ def typed_cid(values: list[tuple[Column, str]]) -> Column:
     """
     if not values:
         raise ValueError("typed_cid needs at least one value")
-    return hashing.cid_of_bytes(F.concat(*[_packed_value(v, t) for v, t in values]))
+    return hashing.cid_of_bytes(F.concat(*[pack_value(v, t) for v, t in values]))

@@ -205,6 +205,15 @@ def verify_record_commitments(dataset_records: DataFrame, event_add_object: Data
     return out.select("dataset", "seq", F.coalesce("_hit", F.lit(False)).alias("verified"))
 
 
+def commits_to_datasets(dataset_records: DataFrame, set_objects: DataFrame) -> DataFrame:
+    """Every commit into a dataset's set: id, dataset, requested_at (epoch ms), time, object_cid in lower case."""
+    keyed = set_objects.select(
+        "id", F.lower("user").alias("user"), F.lower("set_cid").alias("set_cid"), F.lower("object_cid").alias("object_cid"),
+        F.col("timestamp").alias("requested_at"), F.timestamp_millis("timestamp").alias("time"),
+    )
+    return keyed.join(dataset_sets(dataset_records), ["user", "set_cid"]).drop("user", "set_cid")
+
+
 def dataset_receipts(dataset_records: DataFrame, set_objects: DataFrame) -> DataFrame:
     """All set-object receipts of every dataset's set, with their position in commit order."""
     from stampbook.operators.lookups import with_user_seq

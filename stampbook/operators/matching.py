@@ -11,6 +11,8 @@ as stored, merged across chains.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -221,9 +223,16 @@ def _fuzzy_pairs(
     criteria: DataFrame, set_objects: DataFrame, tolerance: float, head_len: int | None = None,
     index: DataFrame | None = None,
 ) -> DataFrame:
-    c = clean_criteria(criteria)
     # At most five candidates per list; stored once for the joins below.
     cands = checkpointed(fuzzy_candidates(criteria, set_objects, tolerance, index=index))
+    return _scripted_pairs(criteria, set_objects, cands, tolerance, head_len)
+
+
+def _scripted_pairs(
+    criteria: DataFrame, set_objects: DataFrame, cands: DataFrame, tolerance: float, head_len: int | None = None
+) -> DataFrame:
+    """Candidates (criteria_id, user, set_cid, any other columns) with ``_e`` = the edit script from the list to the set's head."""
+    c = clean_criteria(criteria)
     _, allowed = tolerance_terms(F.col("n"), tolerance)
     lists = c.groupBy("criteria_id").agg(
         F.array_sort(F.collect_list(F.struct("timestamp", "pos", "object_cid"))).alias("_a"),
@@ -268,22 +277,24 @@ def fuzzy_matches(
     head_len: int | None = None, index: DataFrame | None = None,
 ) -> DataFrame:
     """Fuzzy candidates ranked by the edits inside the list's projected span: rank = 1 - edits / n."""
-    pairs = _fuzzy_pairs(criteria, set_objects, tolerance, head_len, index)
+    kept = _near_pairs(_fuzzy_pairs(criteria, set_objects, tolerance, head_len, index))
+    top = top_n_per_group(kept, ["criteria_id"], [F.col("rank").desc(), "cand_pos"], MAX_MATCHES, "_r")
+    return top.select(*MATCH_COLUMNS[:-1], F.lit(freshness_ms).cast("bigint").alias("data_freshness_timestamp"))
+
+
+def _near_pairs(pairs: DataFrame) -> DataFrame:
+    """Pairs of ``_scripted_pairs`` with at most the allowed edits in the list's span, with rank, last time and full match."""
     ops = F.col("_e.operations")
     pairs = pairs.withColumn("_p", _project(ops, (F.col("n") - 1).cast("int")))
     pairs = pairs.withColumn("_hits", F.size(F.filter(ops, lambda o: o["pos"] <= F.col("_p"))))
     kept = pairs.where(F.col("_hits") <= F.col("m")).withColumn(
         "rank", F.lit(1.0) - F.col("_hits").cast("double") / F.col("n").cast("double")
     )
-    top = top_n_per_group(kept, ["criteria_id"], [F.col("rank").desc(), "cand_pos"], MAX_MATCHES, "_r")
     inside = (F.col("_p") >= 0) & (F.col("_p") < F.col("set_length"))
     element = F.element_at(F.col("_h"), F.col("_p") + 1)
     last_ts = F.when(inside & (F.col("_p") < F.size("_h")), element["timestamp"]).otherwise(F.col("last_ts"))
-    return top.select(
-        "criteria_id", "rank", "set_cid", "user", last_ts.alias("last_matching_element_timestamp"),
-        ((F.col("set_length") == F.col("n")) & (F.col("_e.distance") == 0)).alias("is_full_match"),
-        F.lit(freshness_ms).cast("bigint").alias("data_freshness_timestamp"),
-    )
+    full = (F.col("set_length") == F.col("n")) & (F.col("_e.distance") == 0)
+    return kept.withColumn("last_matching_element_timestamp", last_ts).withColumn("is_full_match", full)
 
 
 def match_sets(criteria: DataFrame, set_objects: DataFrame, freshness_ms: int, tolerance: float = 0.2) -> DataFrame:
@@ -336,3 +347,79 @@ def head_matches_of_all_sets(criteria: DataFrame, set_objects: DataFrame) -> Dat
         "criteria_id", "user", "set_cid", F.col("match_pos").cast("bigint").alias("match_pos"), rank.alias("rank"),
         "last_matching_element_timestamp", "is_full_match",
     )
+
+
+def near_head_candidates(criteria: DataFrame, set_objects: DataFrame, tolerance: float, index: DataFrame) -> DataFrame:
+    """Every set that may match a list within the tolerance: criteria_id, user, set_cid; none is missed.
+
+    A match has at most m edits where the list meets the set. So if the first
+    n - m - 1 CIDs of the list are cut into m + 1 segments, one of them stands
+    unchanged in the set's head, shifted by m places at most. Lists and heads
+    meet on such segments and their places, not on single CIDs, and each pair
+    must also share the required number of rows.
+    """
+    if check_tolerance(tolerance) > 1 / 3:
+        raise ValueError(f"a tolerance of at most 1/3 leaves segments to search by, got {tolerance}")
+    c = clean_criteria(criteria)
+    n = F.col("n")
+    required, allowed = tolerance_terms(n, tolerance)
+    lists = checkpointed(c.groupBy("criteria_id").agg(
+        F.array_sort(F.collect_list(F.struct("i", "object_cid"))).alias("items"), F.count(F.lit(1)).alias("n")
+    ).select("criteria_id", F.col("items.object_cid").alias("cids"), "n", required.alias("required"), allowed.cast("int").alias("m"))
+        .withColumn("length", F.greatest(F.lit(1), F.floor((n - F.col("m") - 1) / (F.col("m") + 1)).cast("int"))))
+    cuts = lists.select("criteria_id", "cids", "m", "length", F.explode(F.expr("sequence(0, m)")).alias("k"))
+    segments = cuts.select(
+        "criteria_id", "length", F.expr("xxhash64(slice(cids, k * length + 1, length))").alias("segment"),
+        F.explode(F.expr("sequence(greatest(0, k * length - m), k * length + m)")).alias("place"),
+    )
+    lengths = [r["length"] for r in lists.select("length").distinct().collect()]
+    reach = _max_int(lists, n + F.col("m"))
+    heads, _ = set_heads(set_objects, index, reach)
+    heads = heads.groupBy(*SET_KEY).agg(F.array_sort(F.collect_list(F.struct("i", "object_cid"))).alias("items"))
+    length = F.explode(F.array(*[F.lit(x) for x in sorted(lengths)]).cast("array<int>")).alias("length")
+    runs = heads.select(*SET_KEY, F.col("items.object_cid").alias("cids"), length).where("size(cids) >= length")
+    runs = runs.select(*SET_KEY, "cids", "length", F.explode(F.expr("sequence(0, size(cids) - length)")).alias("place"))
+    runs = runs.select(*SET_KEY, "length", "place", F.expr("xxhash64(slice(cids, place + 1, length))").alias("segment"))
+    pairs = segments.join(runs, ["length", "place", "segment"]).select("criteria_id", *SET_KEY).distinct()
+    wanted = lists.select("criteria_id", "required", F.explode(F.array_distinct("cids")).alias("object_cid"))
+    shared = pairs.join(wanted, "criteria_id").join(index, ["object_cid", *SET_KEY])
+    counted = shared.groupBy("criteria_id", *SET_KEY, "required").agg(F.sum("_rows").alias("count"))
+    return counted.where("count >= required").select("criteria_id", *SET_KEY)
+
+
+def fuzzy_matches_of_all_sets(criteria: DataFrame, set_objects: DataFrame, tolerance: float = 0.2) -> DataFrame:
+    """Every set whose beginning is a list but for a few edits, ranked by their number; neither search nor result is limited."""
+    index = criteria_index(criteria, set_objects)
+    cands = checkpointed(near_head_candidates(criteria, set_objects, tolerance, index))
+    found = checkpointed(_near_pairs(_scripted_pairs(criteria, set_objects, cands, tolerance)).select(
+        "criteria_id", "user", "set_cid", "_hits", "rank", "last_matching_element_timestamp", "is_full_match"
+    ))
+    placed = position_in_group(found, ["criteria_id"], ["_hits", "user", "set_cid"], F.col("_hits"), "match_pos")
+    return placed.select(
+        "criteria_id", "user", "set_cid", F.col("match_pos").cast("bigint").alias("match_pos"), "rank",
+        "last_matching_element_timestamp", "is_full_match",
+    )
+
+
+# Gets lists (criteria_id, pos, object_cid, timestamp) and set-object events; returns the columns of STRATEGY_COLUMNS.
+Strategy = Callable[[DataFrame, DataFrame], DataFrame]
+STRATEGY_COLUMNS = ["criteria_id", "user", "set_cid", "rank", "last_matching_element_timestamp", "is_full_match"]
+
+
+def match_by_strategies(criteria: DataFrame, set_objects: DataFrame, strategies: Sequence[tuple[str, Strategy]]) -> DataFrame:
+    """All matches of the first of the named strategies that finds any for a list: ``strategy`` and STRATEGY_COLUMNS.
+
+    Each strategy gets only the lists that those before it left unmatched.
+    """
+    if not strategies:
+        raise ValueError("give at least one strategy")
+    rest, parts = criteria, []
+    for place, (name, find) in enumerate(strategies, 1):
+        found = checkpointed(find(rest, set_objects).select(*STRATEGY_COLUMNS))
+        parts.append(found.withColumn("strategy", F.lit(name)))
+        if place < len(strategies):
+            rest = checkpointed(rest.join(found.select("criteria_id").distinct(), "criteria_id", "left_anti"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.operators import appends, datasets, feeds, pit
+from stampbook.functions import timestamps
+from stampbook.operators import appends, backtest, datasets, feeds, pit, publishing
 from stampbook.operators.partitioning import spread
 from stampbook.sources import documents, schemas
 from stampbook.sources.outputs import save_table, saved
@@ -227,3 +228,39 @@ def append_event_records(
     appends.append_to_ledger(spark, ledger_dir, appends.commit_events_to_tables(commits, chain_id, commit_ms),
                              current=led)
     return new.select("dataset", "seq", "event_id", F.col("float_value").alias("value"), "ts", "cid")
+
+
+def pit_records_at_commits(spark: SparkSession, base: str, requests: DataFrame | None = None) -> DataFrame:
+    """The record that a reader of a dataset got at each requested time; by default at every commit into a dataset.
+
+    ``requests`` may be any table with id, dataset, time (TIMESTAMP),
+    requested_at (epoch ms) and object_cid (the CID that the record is compared with).
+    """
+    led = Ledger(spark, base)
+    if requests is None:
+        requests = datasets.commits_to_datasets(led.dataset_records, led.event_add_set_object)
+    stamped = datasets.unique_records(datasets.stamp(spread(led.dataset_records)))
+    records = stamped.select("dataset", "seq", timestamps.parse_record_ts(F.col("ts")).alias("record_ts"), "cid")
+    current = pit.current_records(records, requests)
+    return current.select(
+        "id", "dataset", "requested_at", "record.seq", "record.record_ts", F.col("record.cid").alias("record_cid"),
+        F.coalesce(F.col("record.cid") == F.lower("object_cid"), F.lit(False)).alias("is_committed"),
+    )
+
+
+def pit_stateful_backtest(
+    spark: SparkSession, base: str, fn: backtest.Strategy = backtest.turnover,
+    schema: str = "seq int, turnover double, total_turnover double", folder: str | None = None,
+) -> DataFrame:
+    """A daily backtest whose function gets only the new portfolios and its own saved state; by default their turnover.
+
+    With a ``folder`` of one's own, a stopped run goes on where it was.
+    """
+    records = Ledger(spark, base).dataset_records.where(F.col("record_type") == "portfolio")
+    grid = pit.Grid.daily(GRID_START, GRID_END)
+    return backtest.run_backtest(records, grid, ["portfolio"], fn, schema, folder or new_run_dir(spark, "backtest"))
+
+
+def publish_json_datasets(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write every JSON dataset as a table with one typed column per key, and return the catalogue of columns."""
+    return publishing.publish(spread(Ledger(spark, base).dataset_records), folder or new_run_dir(spark, "published"))

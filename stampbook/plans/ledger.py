@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.functions import timestamps
-from stampbook.operators import appends, combine, feeds, lookups, verify
+from stampbook.operators import appends, combine, feeds, lookups, search, verify
 from stampbook.operators.partitioning import spread
 from stampbook.sources.outputs import save_table, saved
 from stampbook.sources.tables import Ledger, read_table, table_path, try_read_table
@@ -20,6 +20,8 @@ STALENESS_THRESHOLD_S = 60
 # Chain and time (epoch ms) of AddSet events created for claimed named sets.
 NEW_SET_CHAIN = 1
 NEW_SET_MS = 1_751_328_000_000
+# CID of the empty string.
+EMPTY_CID = "0xa7ffc6f8bf1ed76651c14756a061d662f580ff4de43b49fa82d80a4b80f8434a"
 # User who commits conversations.
 CONVERSATION_USER = "0x" + "2".zfill(40)
 
@@ -198,6 +200,21 @@ def verify_set_object_claims(spark: SparkSession, base: str) -> DataFrame:
     return verify.verify_set_object_claims(claims, led.event_add_set_object)
 
 
+def set_claim_periods(spark: SparkSession, base: str) -> DataFrame:
+    """For which past times each claimed sum of a set's objects was true."""
+    led = Ledger(spark, base)
+    return verify.set_claim_periods(led.set_claims, led.event_add_set_object)
+
+
+def explain_failed_set_claims(spark: SparkSession, base: str) -> DataFrame:
+    """For each failed claim that a set is complete, the one object that the ledger lacks or holds too often."""
+    led = Ledger(spark, base)
+    claims = led.set_claims.where(F.col("set_cid").isNotNull()).select(
+        F.lower("user").alias("user"), F.lower("set_cid").alias("set_cid"), "cid_sum"
+    )
+    return verify.explain_failed_claims(claims, led.event_add_set_object, led.event_add_object)
+
+
 def verify_user_set_claims(spark: SparkSession, base: str) -> DataFrame:
     """Whether each claimed sum of a user's sets is what the ledger holds for that user."""
     led = Ledger(spark, base)
@@ -242,3 +259,12 @@ def commit_conversation_batches(
     events = feeds.message_events(messages, stored, led.event_add_set, chain_id, commit_ms)
     appends.append_to_ledger(spark, ledger_dir, events, current=led)
     return new.select("conv_id", "turn", "set_cid", "object_cid", "transaction_hash")
+
+
+def ledger_search(spark: SparkSession, base: str, identifier: str = EMPTY_CID, folder: str | None = None, appended: str | None = None) -> DataFrame:
+    """Every event that holds one identifier: a user, set, object or transaction.
+
+    The search table is kept under ``folder``; give the same one to later
+    searches, which then only add what was appended to the ledger since.
+    """
+    return search.search(Ledger(spark, base, appended), folder or new_run_dir(spark, "search"), identifier)

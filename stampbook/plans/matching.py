@@ -62,3 +62,39 @@ def head_match_all_sets(spark: SparkSession, base: str) -> DataFrame:
     fresh = combine.data_freshness_timestamp(led.last_batch_processing_time)
     found = matching.head_matches_of_all_sets(led.match_criteria, led.event_add_set_object)
     return found.withColumn("data_freshness_timestamp", F.lit(fresh).cast("bigint"))
+
+
+def fuzzy_match_all_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Every set whose beginning is nearly a list, ranked by edits, without a limit on candidates or matches."""
+    led = Ledger(spark, base)
+    fresh = combine.data_freshness_timestamp(led.last_batch_processing_time)
+    found = matching.fuzzy_matches_of_all_sets(led.match_criteria, led.event_add_set_object, TOLERANCE)
+    return found.withColumn("data_freshness_timestamp", F.lit(fresh).cast("bigint"))
+
+
+def unordered_matches(criteria: DataFrame, set_objects: DataFrame) -> DataFrame:
+    """A strategy: the sets that hold exactly a list's CIDs, each as often as the list does, in any order."""
+    content = F.array_sort(F.collect_list("object_cid")).alias("content")
+    lists = criteria.dropDuplicates(["criteria_id", "pos"]).groupBy("criteria_id").agg(content).withColumn("n", F.size("content"))
+    # Only sets as long as some list are gathered.
+    sizes = set_objects.groupBy("user", "set_cid").agg(F.count("*").cast("int").alias("n"), F.max("timestamp").alias("last"))
+    sizes = sizes.join(lists.select("n").distinct(), "n", "left_semi")
+    sets = set_objects.join(sizes, ["user", "set_cid"]).groupBy("user", "set_cid", "n", "last").agg(content)
+    return lists.join(sets, ["n", "content"]).select(
+        "criteria_id", "user", "set_cid", F.lit(1.0).alias("rank"), F.col("last").alias("last_matching_element_timestamp"),
+        F.lit(True).alias("is_full_match"),
+    )
+
+
+STRATEGIES = (
+    ("head", matching.head_matches_of_all_sets), ("unordered", unordered_matches), ("fuzzy", matching.fuzzy_matches_of_all_sets),
+)
+
+
+def match_sets_own_strategies(spark: SparkSession, base: str, strategies=STRATEGIES) -> DataFrame:
+    """Sets for every list by an ordered chain of (name, strategy), to which users add functions of their own."""
+    led = Ledger(spark, base)
+    fresh = combine.data_freshness_timestamp(led.last_batch_processing_time)
+    found = matching.match_by_strategies(led.match_criteria, led.event_add_set_object, strategies)
+    columns = ["criteria_id", "strategy", *matching.STRATEGY_COLUMNS[1:]]
+    return found.select(*columns, F.lit(fresh).cast("bigint").alias("data_freshness_timestamp"))

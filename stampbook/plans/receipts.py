@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stampbook.functions import jsonnumbers
 from stampbook.operators.appends import append_to_ledger
 from stampbook.sources import receipts, schemas
 from stampbook.sources.outputs import save_table, saved
@@ -54,3 +56,13 @@ def recent_block_receipts(spark: SparkSession, base: str) -> DataFrame:
 def backdated_commits(spark: SparkSession, base: str) -> DataFrame:
     """Commitments that claim an earlier time than their block's."""
     return receipts.backdated_events(Ledger(spark, base).chain_receipts)
+
+
+def convert_json_big_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Each raw receipt as a JSON document whose big numbers, such as "123n", are JSON numbers."""
+    rows = Ledger(spark, base).chain_receipts
+    document = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+    return rows.select("chain_id", "transaction_hash", document.alias("raw")).select(
+        "chain_id", "transaction_hash", jsonnumbers.count_big_numbers(F.col("raw")).alias("n_converted"),
+        jsonnumbers.convert_big_numbers(F.col("raw")).alias("document"),
+    )

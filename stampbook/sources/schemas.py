@@ -141,6 +141,15 @@ LINEITEM = _s(
     ("l_shipdate", TimestampNTZType()),
 )
 
+ORDERS = _s(
+    ("o_orderkey", LongType()),
+    ("o_custkey", LongType()),
+    ("o_orderstatus", StringType()),
+    ("o_totalprice", DoubleType()),
+    ("o_orderdate", TimestampNTZType()),
+    ("o_orderpriority", StringType()),
+)
+
 SET_CLAIMS = _s(("user", StringType()), ("set_cid", StringType()), ("cid_sum", StringType()))
 
 OBJECT_CLAIMS = _s(("user", StringType()), ("object_cid", StringType()), ("ts", StringType()))
@@ -173,6 +182,7 @@ TABLES = {
     "documents": DOCUMENTS,
     "pages": PAGES,
     "lineitem": LINEITEM,
+    "orders": ORDERS,
     "events": EVENTS,
     "conversations": CONVERSATIONS,
     "message_batches": MESSAGE_BATCHES,
