@@ -7,8 +7,9 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-VALUES_TYPE = "array<struct<key:string,kind:string,text:string>>"
+VALUES_TYPE = ArrayType(StructType([StructField(name, StringType()) for name in ("key", "kind", "text")]))
 
 
 class _Number(str):
