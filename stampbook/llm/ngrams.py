@@ -1,21 +1,21 @@
 """Scores of texts under a word language model, as a weighted backoff automaton.
 
-The states of the automaton are the start and the words of the corpus. A word
-pair that the corpus repeats is an arc from its first word, with the
-discounted probability of the second. Where a state has no arc for the next
-word, its failure arc leads to the start, whose arcs hold the probabilities of
-single words; words that the corpus doesn't hold share one symbol, which gets
-the discounted mass. A text is read once from left to right.
+The states of the automaton are the start and the words of the corpus. Every
+word pair of the corpus is an arc from its first word. Each state also has a
+failure arc to the start, whose arcs hold the probabilities of single words. It
+carries a share of the state's probability that falls with the state's count,
+and the pairs' arcs share the rest by their counts, so the probabilities after
+each state add up to 1. A text is read once from left to right: a word's
+probability is what its arc and the way over the failure arc give together.
+
+As many words are taken to be missing from the corpus as it holds; they share
+their probability evenly. All texts are scored by the same counts.
 
 The model grows with the corpus, so no task holds all of it. Documents are
 dealt to blocks. A block sends its own distinct words and pairs, as sorted
 hashes with counts, to the owners of ranges of hashes. An owner adds up what
 all blocks counted and answers each block with the totals, in the order asked.
 The block then builds the part of the automaton that its texts can reach.
-
-How much probability the failure arcs of a state take is learned: states fall
-into classes by how frequent they are, and the training texts show how often
-an arc is found in each class, leaving out the text's own count.
 """
 
 from __future__ import annotations
@@ -32,11 +32,8 @@ from stampbook.sources.workspace import checkpointed
 
 # Characters of text in a block, and characters of the corpus for each range of hashes.
 BLOCK_CHARS, RANGE_CHARS = 12_000_000, 24_000_000
-DISCOUNT = 0.5
-# A pair becomes an arc when the training texts hold it this often.
-ARC_COUNT = 2
-# Classes of states by the bit length of their count.
-CLASSES = 16
+# The failure arc of a state that occurs c times carries (1 + c) ** -FAILURE: the rarer a word, the less its pairs tell.
+FAILURE = 0.3
 END = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,81 +91,46 @@ def _ask(rows: pd.DataFrame, n_ranges: int) -> pd.DataFrame:
 
 
 def _answer(asked: pd.DataFrame) -> pd.DataFrame:
-    """The totals over all blocks of the keys that each block asked for, and how many different words are in the range."""
+    """The totals over all blocks of the keys that each block asked for, and the range's words and tokens."""
     keys = [np.cumsum(_unpack(steps), dtype=np.uint64) for steps in asked["steps"]]
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(place, np.concatenate([_unpack(c) for c in asked["counts"]]))
     cuts = np.cumsum([0] + [len(k) for k in keys])
     out = asked[["part", "block"]].assign(totals=[_pack(total[place[a:b]]) for a, b in zip(cuts, cuts[1:], strict=False)])
-    words = int(((total > 0) & (distinct & np.uint64(1) == 0) & (distinct != 0)).sum())
-    return out.assign(new_words=[words] + [0] * (len(out) - 1))
+    words = total[(distinct & np.uint64(1) == 0) & (distinct != 0)]
+    rest = [0] * (len(out) - 1)
+    return out.assign(words=[int((words > 0).sum()), *rest], tokens=[int(words.sum()), *rest])
 
 
-def _traverse(ids: list[int], pairs: list[int], learn: bool, word_logs: list[float], classes: list[int],
-              arcs: dict[int, tuple[float, int]], found: list[int], failed: list[int]) -> tuple[float, int, int]:
-    """One pass over a text: the summed log weights, how many words came from the start's arcs, how many are unknown.
+def probabilities(of_word: np.ndarray, of_pair: np.ndarray, of_state: np.ndarray, tokens: int, words: int) -> np.ndarray:
+    """The probability of words by their own count, that of their pair and that of the state before (0: the start)."""
+    single = (of_word + 0.5) / (tokens + words + 0.5)
+    fails = (1.0 + of_state) ** -FAILURE
+    return (1 - fails) * of_pair / np.maximum(of_state, 1) + fails * single
 
-    ``found`` and ``failed`` count, for each class of states, arcs taken and
-    failure arcs taken. A training text's own pair doesn't count as one that
-    the corpus repeats.
-    """
-    total, single, unknown, state = 0.0, 0, 0, -1
-    for word, pair in zip(ids, pairs, strict=True):
-        if state >= 0:
-            arc = arcs.get(pair)
-            if arc is not None and arc[1] >= ARC_COUNT + learn:
-                total += arc[0]
-                found[state] += 1
-                state = classes[word]
-                continue
-            failed[state] += 1
-        weight = word_logs[word]
-        if weight > -1.0:
-            total += weight
-        else:
-            unknown += 1
-        single += 1
-        state = classes[word]
-    return total, single, unknown
-
-
-def _score_block(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-    """Sums over each text from which its scores follow once the size of the corpus is known."""
+
+def _score_block(rows: pd.DataFrame, answers: pd.DataFrame, tokens: int, words: int) -> pd.DataFrame:
+    """The scores of a block's texts."""
     keys, _ = _block_keys(rows)
     n = np.concatenate([_unpack(t) for t in answers.sort_values("part")["totals"]]).astype(np.int64)
-    texts, learn, out = rows["text"].tolist(), rows["learn"].to_numpy(), []
-
-    def count(wanted: np.ndarray) -> np.ndarray:
-        return n[np.searchsorted(keys, wanted)]
-
+    texts, out = rows["text"].tolist(), []
     for part in chunks(texts):
-        words = _with_ends(hash_words(texts[part]))
-        single, pair = _keys(words)
-        distinct, ids = np.unique(single, return_inverse=True)
-        of_word = count(distinct)
-        base = np.log10(of_word + 0.5)[ids]
-        # States that occur once have no arc that repeats, so nothing is lost by failing: they have no class.
-        bits = np.frexp(of_word.astype(float))[1]
-        classes = np.where(of_word >= ARC_COUNT, np.minimum(bits, CLASSES - 1), -1).tolist()
-        logs = np.where(of_word > 0, np.log10(np.maximum(of_word - DISCOUNT, DISCOUNT)), -2.0).tolist()
-        before = np.concatenate([[0], of_word[ids[:-1]]])
-        distinct_pairs, where, pair_ids = np.unique(pair, return_index=True, return_inverse=True)
-        repeats = count(distinct_pairs)
-        has = np.flatnonzero((repeats >= ARC_COUNT) & (distinct_pairs != 0))
-        weight = np.log10((repeats[has] - DISCOUNT) / np.maximum(before[where[has]], repeats[has]))
-        arcs = dict(zip(has.tolist(), zip(weight.tolist(), repeats[has].tolist(), strict=True), strict=True))
-        known = np.concatenate([[0], np.cumsum(of_word[ids] > 0)])
-        sums = np.concatenate([[0.0], np.cumsum(base)])
-        for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
-            found, failed = [0] * CLASSES, [0] * CLASSES
-            is_learn = bool(learn[part][i])
-            total = _traverse(ids[a:b].tolist(), pair_ids[a:b].tolist(), is_learn, logs, classes, arcs, found, failed)
-            out.append((b - a, known[b] - known[a], sums[b] - sums[a], *total, found, failed))
-    result = pd.DataFrame(out, columns=["n_tokens", "n_known", "base", "total", "single", "unknown", "found", "failed"])
-    result.insert(0, "learn", learn)
+        found = _with_ends(hash_words(texts[part]))
+        of_word, of_pair = (n[np.searchsorted(keys, wanted)] for wanted in _keys(found))
+        of_state = np.concatenate([[0], of_word[:-1]])
+        starts = found.first[:-1]
+        of_state[starts] = of_pair[starts] = 0
+        base = np.log10((of_word + 0.5) / (tokens + 0.5 * (words + 1)))
+        score = np.log10(probabilities(of_word, of_pair, of_state, tokens, words))
+        # Summed text by text, so that equal texts get equal scores wherever they stand.
+        out.append(pd.DataFrame({
+            "n_tokens": np.diff(found.first), "n_known": np.add.reduceat((of_word > 0).astype(np.int64), starts),
+            "base_score": [base[a:b].sum() for a, b in zip(starts, found.first[1:], strict=True)],
+            "score": [score[a:b].sum() for a, b in zip(starts, found.first[1:], strict=True)],
+        }))
+    result = pd.concat(out, ignore_index=True)
+    result.insert(0, "learn", rows["learn"].to_numpy())
     result.insert(0, "doc_id", rows["doc_id"].to_numpy())
-    result["new_words"] = 0
-    result.loc[result.index[:1], "new_words"] = int(answers["new_words"].sum())
     return result
 
 
@@ -179,7 +141,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     Words are runs of characters other than white space, A-Z in lower case;
     each text ends with an end symbol. Returns doc_id, learn, n_tokens,
     n_known, train_tokens, base_score (single words with half a count added)
-    and score (the automaton).
+    and score (the automaton). Equal texts score equally.
     """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(size / BLOCK_CHARS))
@@ -191,30 +153,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     asked = dealt.groupBy("block").applyInPandas(
         lambda rows: _ask(rows, n_ranges), "part int, block int, steps binary, counts binary"
     )
-    answers = asked.groupBy("part").applyInPandas(_answer, "part int, block int, totals binary, new_words long")
-    sums = checkpointed(dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        _score_block,
-        f"doc_id {kind}, learn boolean, n_tokens long, n_known long, base double, total double, single long, "
-        "unknown long, found array<long>, failed array<long>, new_words long",
-    ))
-    learned = sums.where("learn")
-    corpus = sums.agg(F.sum(F.when(F.col("learn"), F.col("n_tokens"))).alias("n"), F.sum("new_words").alias("v")).first()
-    n, v = corpus["n"] or 0, corpus["v"] or 0
-    taken = learned.agg(*[F.sum(F.get(c, F.lit(k))).alias(f"{c}{k}") for c in ("found", "failed") for k in range(CLASSES)]).first()
-    arc_share = [((taken[f"found{k}"] or 0) + 0.5) / ((taken[f"found{k}"] or 0) + (taken[f"failed{k}"] or 0) + 1) for k in range(CLASSES)]
-
-    def weighted(column: str, logs: list[float]):
-        return sum((F.get(column, F.lit(k)) * F.lit(log) for k, log in enumerate(logs)), F.lit(0.0))
-
-    score = (
-        F.col("total")
-        - F.col("single") * F.lit(math.log10(max(n, 1)))
-        + F.col("unknown") * F.lit(math.log10(DISCOUNT * max(v, 1)))
-        + weighted("found", [math.log10(s) for s in arc_share])
-        + weighted("failed", [math.log10(1 - s) for s in arc_share])
-    )
-    return sums.select(
-        "doc_id", "learn", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * F.lit(math.log10(n + 0.5 * (v + 1)))).alias("base_score"),
-        score.alias("score"),
+    answers = checkpointed(asked.groupBy("part").applyInPandas(_answer, "part int, block int, totals binary, words long, tokens long"))
+    corpus = answers.agg(F.sum("tokens"), F.sum("words")).first()
+    tokens, words = corpus[0] or 0, corpus[1] or 0
+    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+        lambda rows, own: _score_block(rows, own, tokens, words),
+        f"doc_id {kind}, learn boolean, n_tokens long, n_known long, base_score double, score double",
     )
+    return scored.select("doc_id", "learn", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
