@@ -16,12 +16,14 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)", re.S)
+# A quote delimits a value only right after the equals sign.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+\"[^\"]*\"|=\s*+'[^']*'|=)*+)(?:>|\Z)", re.S)
 LABELS = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -71,6 +73,7 @@ class Page:
 
     def _read(self, source: str) -> None:
         open_, at, end = [0], 0, len(source)
+        opened: Counter[str] = Counter()
         while at < end:
             found = TAG.search(source, at)
             text = source[at : found.start()] if found else source[at:]
@@ -86,12 +89,15 @@ class Page:
             if name in SPACES:
                 self.texts.append((open_[-1], " "))
             if closing:
-                if name in (self.tag[i] for i in open_[1:]):
-                    while self.tag[open_.pop()] != name:
-                        pass
+                if opened[name]:
+                    while True:
+                        last = self.tag[open_.pop()]
+                        opened[last] -= 1
+                        if last == name:
+                            break
             else:
                 if block and name not in VOID:
-                    self._close(open_, name)
+                    opened.subtract(self._close(open_, name))
                 self.mark.append(self._mark(open_, name, found.group(3)))
                 self.parent.append(open_[-1])
                 self.tag.append(name)
@@ -101,18 +107,21 @@ class Page:
                     at = shut.end() if shut else end
                 elif name not in VOID and not shut_itself:
                     open_.append(len(self.tag) - 1)
+                    opened[name] += 1
             if block:
                 self.texts.append((open_[-1], ""))
 
-    def _close(self, open_: list[int], name: str) -> None:
-        """Close what the start of a block ends: an open paragraph, or an open item of the same list or row."""
+    def _close(self, open_: list[int], name: str) -> list[str]:
+        """Close what the start of a block ends, an open paragraph or an open item of the same list or row; returns the tags."""
         for depth in range(len(open_) - 1, 0, -1):
             tag = self.tag[open_[depth]]
             if tag == "p" or (tag == name and name in CLOSES_SAME):
+                closed = [self.tag[i] for i in open_[depth:]]
                 del open_[depth:]
-                return
+                return closed
             if tag not in INLINE:
-                return
+                break
+        return []
 
     def _mark(self, open_: list[int], name: str, attributes: str) -> int:
         """What the tag and the labels of an element say by themselves: KEPT, OUT or COMMENTS."""
@@ -195,9 +204,6 @@ class Page:
         path = [best]
         while path[-1] > 0:
             path.append(self.parent[path[-1]])
-        named = [i for i in path if self.tag[i] in ("article", "main")]
-        if named:
-            return {named[0]}
         threshold = min(self.density[i] for i in path)
         on_path, chosen = set(path), {best}
         for i in range(1, len(self.tag)):
