@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 
 from stampbook.llm.words import chunks, mix
 
-# Labelled documents of each language that the field is fitted on, chosen by a hash of doc_id among those of FIT_CHARS at most.
+# Labelled documents of each language that the field is fitted on, chosen by a hash of doc_id. Those of more than
+# FIT_CHARS characters are taken only where a language has too few others.
 FIT_DOCS, FIT_CHARS = 150, 8_000
+# Characters of the texts that each step of the fit looks at.
+STEP_CHARS = 400_000
 BUCKETS = 1 << 17
 CHUNK_CHARS = 1_000_000
 EPOCHS, RATE, RIDGE = 12, 0.5, 1e-4
@@ -118,49 +121,59 @@ def forward_backward(scores: np.ndarray, first: np.ndarray, switches: np.ndarray
     later = np.ones(len(scores), dtype=bool)
     later[begin[length > 0]] = False
     at = np.flatnonzero(later)
-    both = ahead[at - 1][:, :, None] * move * (local[at] * behind[at])[:, None, :]
-    both /= both.sum(axis=(1, 2), keepdims=True)
-    return share, both.sum(axis=0)
+    before, after = ahead[at - 1], local[at] * behind[at]
+    total = ((before @ move) * after).sum(axis=1, keepdims=True)
+    return share, move * ((before / total).T @ after)
 
 
 def fit_field(texts: list[str], labels: list[str]) -> Field:
-    """A field fitted to labelled texts by gradient ascent with a step size per weight."""
+    """A field fitted to labelled texts by gradient ascent with a step size per weight.
+
+    Each step looks at STEP_CHARS characters of the texts, so the memory needed
+    doesn't grow with their number, and only in proportion to the languages.
+    """
     languages = tuple(sorted(set(labels)))
     size = len(languages)
-    batch = find_words(texts)
-    truth = np.repeat([languages.index(x) for x in labels], np.diff(batch.first))
     sticky = np.log(np.where(np.eye(size, dtype=bool), STAY, (1 - STAY) / max(1, size - 1)))
     weights, switches = np.zeros((BUCKETS, size)), np.zeros((size, size))
-    later = np.ones(len(truth) + 1, dtype=bool)
-    later[batch.first] = False
-    at = np.flatnonzero(later[:-1])
+    parts = []
+    for part in chunks(texts, STEP_CHARS):
+        batch = find_words(texts[part])
+        parts.append((part, np.repeat([languages.index(x) for x in labels[part]], np.diff(batch.first))))
     for learn_switches in (False, True):
         seen, seen_switches = np.full_like(weights, 1e-8), np.full_like(switches, 1e-8)
         if learn_switches:
-            share, _ = forward_backward(emissions(batch, weights), batch.first, sticky)
-            truth, switches = share.argmax(axis=1), sticky.copy()
-        goal = np.eye(size)[truth]
-        pairs = np.bincount(truth[at - 1] * size + truth[at], minlength=size * size).reshape(size, size)
+            for k, (part, _) in enumerate(parts):
+                batch = find_words(texts[part])
+                share, _ = forward_backward(emissions(batch, weights), batch.first, sticky)
+                parts[k] = part, share.argmax(axis=1)
+            switches = sticky.copy()
         for _ in range(EPOCHS):
-            share, expected = forward_backward(emissions(batch, weights), batch.first, switches)
-            miss = (goal - share)[batch.owner]
-            slope = np.stack([np.bincount(batch.features, miss[:, k], minlength=BUCKETS) for k in range(size)], axis=1)
-            slope -= RIDGE * len(truth) / BUCKETS * weights
-            seen += slope**2
-            weights += RATE * slope / np.sqrt(seen)
-            if learn_switches:
-                slope = pairs - expected
-                seen_switches += slope**2
-                switches += 0.1 * slope / np.sqrt(seen_switches)
+            for part, truth in parts:
+                batch = find_words(texts[part])
+                share, expected = forward_backward(emissions(batch, weights), batch.first, switches)
+                for k in range(size):
+                    slope = np.bincount(batch.features, ((truth == k) - share[:, k])[batch.owner], minlength=BUCKETS)
+                    slope -= RIDGE * len(truth) / BUCKETS * weights[:, k]
+                    seen[:, k] += slope**2
+                    weights[:, k] += RATE * slope / np.sqrt(seen[:, k])
+                if learn_switches:
+                    later = np.ones(len(truth) + 1, dtype=bool)
+                    later[batch.first] = False
+                    at = np.flatnonzero(later[:-1])
+                    pairs = np.bincount(truth[at - 1] * size + truth[at], minlength=size * size).reshape(size, size)
+                    slope = pairs - expected
+                    seen_switches += slope**2
+                    switches += 0.1 * slope / np.sqrt(seen_switches)
     return Field(languages, weights.astype(np.float32), switches)
 
 
 def learn_field(labelled: DataFrame) -> Field | None:
     """A field learned from a bounded sample of ``labelled`` (doc_id, text, lang); None without labelled text."""
-    fit = labelled.where("lang is not null and text rlike '[^\\\\s]'").where(F.length("text") <= FIT_CHARS)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = fit.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIT_DOCS)
-    rows = labelled.select("doc_id", "text").join(F.broadcast(ids.drop("place")), "doc_id").orderBy("doc_id").collect()
+    fit = labelled.where("lang is not null and text rlike '[^\\\\s]'").select("doc_id", "lang", (F.length("text") > FIT_CHARS).alias("long"))
+    order = Window.partitionBy("lang").orderBy("long", F.xxhash64("doc_id"), "doc_id")
+    ids = fit.withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIT_DOCS)
+    rows = labelled.select("doc_id", "text").join(F.broadcast(ids.drop("place", "long")), "doc_id").orderBy("doc_id").collect()
     return fit_field([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
 
 
