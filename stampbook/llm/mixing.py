@@ -67,11 +67,11 @@ def poisson_steps(rate: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), last), start, step, lambda acc: acc["steps"])
 
 
-def mix_sources(docs: DataFrame, seed: int = 1, exponent: float = 0.5, weights: DataFrame | None = None) -> DataFrame:
-    """The mixed corpus: every document repeated by its count, all columns kept, plus ``copy`` (from 0).
+def mix_sources(docs: DataFrame, seed: int = 1, exponent: float = 0.5, weights: DataFrame | None = None, number: str | None = "copy") -> DataFrame:
+    """The mixed corpus: every document repeated by its count, all columns kept, plus ``number``, the copy's number from 0.
 
-    ``docs`` needs doc_id, text and source; a column ``copy`` it already has
-    is replaced. A document without doc_id draws by its text. Rows arrive in a
+    ``docs`` needs doc_id, text and source; a column of the name ``number`` in
+    any case is replaced. With None copies aren't numbered and all columns stay. A document without doc_id draws by its text. Rows arrive in a
     random order that is the same on every run.
     """
     rates = source_rates(docs, exponent, weights)
@@ -80,7 +80,7 @@ def mix_sources(docs: DataFrame, seed: int = 1, exponent: float = 0.5, weights:
     if rates.count() <= BROADCAST_SOURCES:
         steps = F.broadcast(steps)
     rows = docs.select(
-        F.struct([F.col(c) for c in docs.columns if c != "copy"]).alias("row"),
+        F.struct([F.col(c) for c in docs.columns if c.lower() != (number or "").lower()]).alias("row"),
         F.col("source").alias("drawn_from"),
         F.coalesce(F.col("doc_id").cast("string"), F.col("text"), F.lit("")).alias("key"),
     )
@@ -96,4 +96,4 @@ def mix_sources(docs: DataFrame, seed: int = 1, exponent: float = 0.5, weights:
     last = f"least(count - 1, first + {COPIES_AT_ONCE - 1})"
     copies = runs.select("row", "key", F.explode(F.expr(f"sequence(first, {last})")).alias("copy"))
     placed = copies.select("row", "copy", F.xxhash64(F.lit(seed), F.lit("place"), "key", "copy").alias("place"))
-    return placed.repartition("place").sortWithinPartitions("place").select("row.*", "copy")
+    return placed.repartition("place").sortWithinPartitions("place").select("row.*", *([F.col("copy").alias(number)] if number else []))

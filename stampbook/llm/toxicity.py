@@ -263,6 +263,24 @@ def learn_grammar(docs: DataFrame, labels: DataFrame) -> Grammar:
     return Grammar(insults, stems, tuple(fit_logistic(x, rows["toxic"].to_numpy(dtype=float), rows["stands_for"].to_numpy())))
 
 
+def scores(found: np.ndarray, grammar: Grammar) -> np.ndarray:
+    """The probability that texts with these counts of patterns are toxic."""
+    return 1 / (1 + np.exp(-features(found.astype(float)) @ np.array(grammar.weights)))
+
+
+def drop_toxic(docs: DataFrame, grammar: Grammar, threshold: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose own text scores ``threshold`` or more; all columns stay, and no other is read."""
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known: dict[str, int] = {}
+        for texts in batches:
+            found = np.array([patterns(text, grammar, known) for text in texts]).reshape(-1, len(PATTERNS))
+            yield pd.Series(scores(found, grammar))
+
+    return docs.where(score(F.col("text")) < threshold)
+
+
 def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
     """Per document: doc_id, score (0 to 1, the probability that it is toxic), and the count of each pattern.
 
@@ -274,7 +292,7 @@ def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
         for batch in batches:
             found = np.array([patterns(text, grammar, known) for text in batch["text"]]).reshape(-1, len(PATTERNS))
             out = pd.DataFrame(found, columns=list(PATTERNS))
-            out.insert(0, "score", 1 / (1 + np.exp(-features(found.astype(float)) @ np.array(grammar.weights))))
+            out.insert(0, "score", scores(found, grammar))
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
