@@ -16,8 +16,7 @@ from stampbook.sources.workspace import new_run_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the clause grammar, learned from the labelled ones, doesn't find toxic."""
     grammar = toxicity.learn_grammar(docs, jobs.read(spark, sf_dir, "labels"))
-    toxic = toxicity.score_toxicity(docs, grammar).where("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.drop_toxic(docs, grammar)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources reach their target weights, in shuffled order."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    return mixing.mix_sources(docs, number=None)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
