@@ -8,8 +8,9 @@ and the pairs' arcs share the rest by their counts, so the probabilities after
 each state add up to 1. A text is read once from left to right: a word's
 probability is what its arc and the way over the failure arc give together.
 
-As many words are taken to be missing from the corpus as it holds; they share
-their probability evenly. All texts are scored by the same counts.
+Each known word gives a part of one occurrence away. As many words are taken to
+be missing from the corpus as it holds, so each of them gets one such part. All
+texts are scored by the same counts.
 
 The model grows with the corpus, so no task holds all of it. Documents are
 dealt to blocks. A block sends its own distinct words and pairs, as sorted
@@ -34,6 +35,8 @@ from stampbook.sources.workspace import checkpointed
 BLOCK_CHARS, RANGE_CHARS = 12_000_000, 24_000_000
 # The failure arc of a state that occurs c times carries (1 + c) ** -FAILURE: the rarer a word, the less its pairs tell.
 FAILURE = 0.3
+# The part of one occurrence that a known word gives to a missing one.
+GIVEN = 0.3
 END = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -91,26 +94,25 @@ def _ask(rows: pd.DataFrame, n_ranges: int) -> pd.DataFrame:
 
 
 def _answer(asked: pd.DataFrame) -> pd.DataFrame:
-    """The totals over all blocks of the keys that each block asked for, and the range's words and tokens."""
+    """The totals over all blocks of the keys that each block asked for, and how many different words are in the range."""
     keys = [np.cumsum(_unpack(steps), dtype=np.uint64) for steps in asked["steps"]]
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(place, np.concatenate([_unpack(c) for c in asked["counts"]]))
     cuts = np.cumsum([0] + [len(k) for k in keys])
     out = asked[["part", "block"]].assign(totals=[_pack(total[place[a:b]]) for a, b in zip(cuts, cuts[1:], strict=False)])
-    words = total[(distinct & np.uint64(1) == 0) & (distinct != 0)]
-    rest = [0] * (len(out) - 1)
-    return out.assign(words=[int((words > 0).sum()), *rest], tokens=[int(words.sum()), *rest])
+    words = int(((total > 0) & (distinct & np.uint64(1) == 0) & (distinct != 0)).sum())
+    return out.assign(new_words=[words] + [0] * (len(out) - 1))
 
 
-def probabilities(of_word: np.ndarray, of_pair: np.ndarray, of_state: np.ndarray, tokens: int, words: int) -> np.ndarray:
+def probabilities(of_word: np.ndarray, of_pair: np.ndarray, of_state: np.ndarray, tokens: int) -> np.ndarray:
     """The probability of words by their own count, that of their pair and that of the state before (0: the start)."""
-    single = (of_word + 0.5) / (tokens + words + 0.5)
+    single = np.where(of_word > 0, of_word - GIVEN, GIVEN) / max(tokens, 1)
     fails = (1.0 + of_state) ** -FAILURE
     return (1 - fails) * of_pair / np.maximum(of_state, 1) + fails * single
 
 
-def _score_block(rows: pd.DataFrame, answers: pd.DataFrame, tokens: int, words: int) -> pd.DataFrame:
-    """The scores of a block's texts."""
+def _score_block(rows: pd.DataFrame, answers: pd.DataFrame, tokens: int) -> pd.DataFrame:
+    """The scores of a block's texts; ``base`` lacks what the number of different words decides."""
     keys, _ = _block_keys(rows)
     n = np.concatenate([_unpack(t) for t in answers.sort_values("part")["totals"]]).astype(np.int64)
     texts, out = rows["text"].tolist(), []
@@ -120,18 +122,18 @@ def _score_block(rows: pd.DataFrame, answers: pd.DataFrame, tokens: int, words:
         of_state = np.concatenate([[0], of_word[:-1]])
         starts = found.first[:-1]
         of_state[starts] = of_pair[starts] = 0
-        base = np.log10((of_word + 0.5) / (tokens + 0.5 * (words + 1)))
-        score = np.log10(probabilities(of_word, of_pair, of_state, tokens, words))
+        base = np.log10(of_word + 0.5)
+        score = np.log10(probabilities(of_word, of_pair, of_state, tokens))
         # Summed text by text, so that equal texts get equal scores wherever they stand.
         out.append(pd.DataFrame({
             "n_tokens": np.diff(found.first), "n_known": np.add.reduceat((of_word > 0).astype(np.int64), starts),
-            "base_score": [base[a:b].sum() for a, b in zip(starts, found.first[1:], strict=True)],
+            "base": [base[a:b].sum() for a, b in zip(starts, found.first[1:], strict=True)],
             "score": [score[a:b].sum() for a, b in zip(starts, found.first[1:], strict=True)],
         }))
     result = pd.concat(out, ignore_index=True)
     result.insert(0, "learn", rows["learn"].to_numpy())
     result.insert(0, "doc_id", rows["doc_id"].to_numpy())
-    return result
+    return result.assign(new_words=[int(answers["new_words"].sum())] + [0] * (len(result) - 1))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -143,7 +145,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     n_known, train_tokens, base_score (single words with half a count added)
     and score (the automaton). Equal texts score equally.
     """
-    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    tokens = F.when(F.col("learn"), F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")) + 1)
+    corpus = docs.agg(F.sum(F.length("text")), F.sum(tokens)).first()
+    size, tokens = corpus[0] or 0, corpus[1] or 0
     n_blocks = max(1, math.ceil(size / BLOCK_CHARS))
     kind = docs.schema["doc_id"].dataType.simpleString()
     place = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n_blocks)).cast("int")
@@ -153,11 +157,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     asked = dealt.groupBy("block").applyInPandas(
         lambda rows: _ask(rows, n_ranges), "part int, block int, steps binary, counts binary"
     )
-    answers = checkpointed(asked.groupBy("part").applyInPandas(_answer, "part int, block int, totals binary, words long, tokens long"))
-    corpus = answers.agg(F.sum("tokens"), F.sum("words")).first()
-    tokens, words = corpus[0] or 0, corpus[1] or 0
-    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        lambda rows, own: _score_block(rows, own, tokens, words),
-        f"doc_id {kind}, learn boolean, n_tokens long, n_known long, base_score double, score double",
-    )
-    return scored.select("doc_id", "learn", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    answers = asked.groupBy("part").applyInPandas(_answer, "part int, block int, totals binary, new_words long")
+    scored = checkpointed(dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+        lambda rows, own: _score_block(rows, own, tokens),
+        f"doc_id {kind}, learn boolean, n_tokens long, n_known long, base double, score double, new_words long",
+    ))
+    words = scored.agg(F.sum("new_words")).first()[0] or 0
+    base = F.col("base") - F.col("n_tokens") * F.lit(math.log10(tokens + 0.5 * (words + 1)))
+    return scored.select("doc_id", "learn", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
