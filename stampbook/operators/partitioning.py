@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame
 
 
@@ -18,7 +19,7 @@ def spread(df: DataFrame) -> DataFrame:
     try:
         target = df.sparkSession.sparkContext.defaultParallelism
         current = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (e.g. Spark Connect) keep the scan as it is
+    except (PySparkAttributeError, PySparkNotImplementedError):  # Spark Connect has no RDDs; the scan stays as it is
         return df
     if current >= target:
         return df
