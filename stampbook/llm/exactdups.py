@@ -1,13 +1,21 @@
 """Exact de-duplication with an extendible-hash index kept on shared files.
 
 Two texts are copies when they are equal after lower-casing A-Z. Every text
-has a 64-bit *slot* (its hash). The index holds one entry per distinct text in
-bucket files: a bucket is a prefix of the slot bits, and the directory doubles
-(one more bit) wherever a bucket would hold more than ``BUCKET_ENTRIES``
-entries. Copies share one entry, so a text repeated in a third of all rows
-does not overfill a bucket. The owner of a bucket chains the entries of each
-slot and compares the bytes of the texts behind every slot that holds more
-than one row. Everything runs as DataFrame operations.
+has a 64-bit *slot* (its hash).
+
+1. Texts with the same slot are compared byte by byte. Copies are combined in
+   each task before anything is shuffled, so a text that fills a third of the
+   table reaches its comparison as a few rows.
+2. Each distinct text becomes one entry of the index: slot, digest, number of
+   copies and the row that stays. Entries lie in bucket files. A bucket is a
+   prefix of the slot bits, and the directory doubles (one more bit) wherever
+   a bucket would hold more than ``BUCKET_ENTRIES`` entries.
+3. Every row is looked up in the index: the directory names the bucket of its
+   slot, and the task that owns the bucket walks the entries chained at the
+   slot to the one with the row's digest. Entries of very frequent texts are
+   sent to the rows instead.
+
+Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -18,12 +26,15 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stampbook.operators.joins import keep_small
 from stampbook.sources.workspace import checkpointed, new_run_dir
 
 # Index entries (distinct texts) that one bucket file holds before it is split.
 BUCKET_ENTRIES = 200_000
 # Bits the directory looks beyond an even split, to find prefixes that are fuller than others.
 SPARE_BITS = 4
+# An entry is frequent if it stands for more than this share of all rows; there are fewer than 10,000 such entries.
+FREQUENT_SHARE = 1 / 10_000
 
 
 def folded(text: Column) -> Column:
@@ -53,24 +64,19 @@ def directory(entries: DataFrame, n_entries: int, bucket_entries: int = BUCKET_E
     )
 
 
-def write_index(keys: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
-    """Write one entry per (slot, sha) of ``keys`` to bucket files in the shared folder and read them back."""
-    spark = keys.sparkSession
-    path = new_run_dir(spark, "text-index")
-    entries = checkpointed(
-        keys.groupBy("slot", "sha").agg(F.count("*").alias("n_rows"), F.max("doc_id").alias("last_id"))
-    )
-    owners = directory(entries, entries.count(), bucket_entries)
+def bucket_of(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """``rows`` (with a slot) dealt to the tasks that own their buckets, by the directory ``owners``."""
     depth = owners.first()
     bits = depth["depth"] if depth else 1
-    (
-        entries.withColumn("cell", F.shiftrightunsigned("slot", 64 - bits))
-        .join(owners.drop("depth"), "cell")
-        .drop("cell")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", "slot")
-        .write.parquet(path)
-    )
+    cells = rows.withColumn("cell", F.shiftrightunsigned("slot", 64 - bits))
+    return cells.join(owners.drop("depth"), "cell").drop("cell").repartition("bucket")
+
+
+def write_index(entries: DataFrame, owners: DataFrame) -> DataFrame:
+    """The entries in bucket files of the shared folder, read back from there."""
+    spark = entries.sparkSession
+    path = new_run_dir(spark, "text-index")
+    bucket_of(entries, owners).sortWithinPartitions("bucket", "slot").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -85,18 +91,21 @@ def find_copies(
     ``slot_of`` is the hash behind the index; slots shared by different texts
     are told apart by their bytes.
     """
-    texts = docs.select("doc_id", folded(F.col("text")).alias("body"))
-    keys = checkpointed(texts.select("doc_id", slot_of("body").alias("slot"), F.sha2("body", 256).alias("sha")))
-    index = write_index(keys, bucket_entries)
-    chained = index.groupBy("slot").agg(F.sum("n_rows").alias("n")).where("n > 1").select("slot")
-    groups = (
-        texts.withColumn("slot", slot_of("body"))
-        .join(chained, "slot", "left_semi")
-        .groupBy("slot", "body")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("slot", F.sha2("body", 256).alias("sha"), "keep_id", "group_size")
-    )
-    return keys.join(groups, ["slot", "sha"], "left").select(
+    texts = docs.select("doc_id", folded(F.col("text")).alias("body")).withColumn("slot", slot_of("body"))
+    sha = F.sha2("body", 256).alias("sha")
+    equal = texts.groupBy("slot", "body").agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
+    entries = checkpointed(equal.select("slot", sha, "group_size", "keep_id"))
+    size = entries.agg(F.count("*").alias("entries"), F.coalesce(F.sum("group_size"), F.lit(0)).alias("rows")).first()
+    owners, _ = keep_small(directory(entries, size["entries"], bucket_entries))
+    index = write_index(entries, owners)
+
+    rows = checkpointed(texts.select("doc_id", "slot", sha))
+    is_frequent = F.col("group_size") > size["rows"] * FREQUENT_SHARE
+    frequent = F.broadcast(index.where(is_frequent & (F.col("group_size") > 1)).drop("bucket"))
+    repeated = index.where(~is_frequent & (F.col("group_size") > 1)).repartition("bucket")
+    others = bucket_of(rows.join(frequent, ["slot", "sha"], "left_anti"), owners)
+    found = others.join(repeated, ["bucket", "slot", "sha"], "left").drop("bucket")
+    return found.unionByName(rows.join(frequent, ["slot", "sha"])).select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
