@@ -17,6 +17,7 @@ there, so that the other words of an often copied text aren't taken for insults.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.operators.joins import keep_small
@@ -35,6 +36,8 @@ from stampbook.sources.workspace import checkpointed
 FIT_TOXIC, FIT_CLEAN = 3000, 6000
 # An insult is in at least so many toxic documents, and in this many times more of them than of clean ones.
 LEAST_DOCS, LEAST_LIFT = 5, 25.0
+# Insults that chance alone may add to the grammar, whatever the number of words tried.
+CHANCE_INSULTS = 1.0
 # Letters of a word beginning that may mark an insult in all its endings.
 STEM_LETTERS = range(4, 9)
 
@@ -221,14 +224,31 @@ def count_marks(labelled: DataFrame) -> DataFrame:
     return words.mapInPandas(count, "mark string, bad long, clean long").groupBy("mark").agg(F.sum("bad").alias("bad"), F.sum("clean").alias("clean"))
 
 
+def chance_exponent(share: float) -> Column:
+    """A bound on how surprising a mark's ``bad`` and ``clean`` counts are: chance reaches them with exp(-this) or less.
+
+    By chance, each document with the mark is toxic with probability
+    ``share``. The bound is Chernoff's, for at least ``bad`` toxic ones.
+    """
+    seen = F.col("bad") / (F.col("bad") + F.col("clean"))
+    clean = F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - seen) / (1 - share))).otherwise(0.0)
+    return F.when(seen > share, F.col("bad") * F.log(seen / share) + clean).otherwise(0.0)
+
+
 def learn_insults(labelled: DataFrame, sizes: dict[int, int]) -> tuple[frozenset[str], frozenset[str]]:
     """Insults (whole words and word beginnings) that mark the toxic ones of all labelled documents.
 
-    ``sizes`` is the number of documents with each label. What a shorter word
-    beginning already covers is left out.
+    ``sizes`` is the number of documents with each label. The more marks are
+    frequent enough to be tried, the more evidence each one needs, so that
+    chance adds at most CHANCE_INSULTS of them. What a shorter word beginning
+    already covers is left out.
     """
-    lift = (F.col("bad") / max(1, sizes.get(1, 0))) / ((F.col("clean") + 0.2) / max(1, sizes.get(0, 0)))
-    found = checkpointed(count_marks(labelled).where((F.col("bad") >= LEAST_DOCS) & (lift >= LEAST_LIFT)).select("mark"))
+    toxic, clean = max(1, sizes.get(1, 0)), max(1, sizes.get(0, 0))
+    tried = checkpointed(count_marks(labelled).where(F.col("bad") + F.col("clean") >= LEAST_DOCS))
+    evidence = math.log(max(1, tried.count()) / CHANCE_INSULTS)
+    lift = (F.col("bad") / toxic) / ((F.col("clean") + 0.2) / clean)
+    surprising = chance_exponent(toxic / (toxic + clean)) >= evidence
+    found = checkpointed(tried.where((F.col("bad") >= LEAST_DOCS) & (lift >= LEAST_LIFT) & surprising).select("mark"))
     least, most = STEM_LETTERS[0], STEM_LETTERS[-1]
     shorter = found.where(F.length("mark") > least).select(
         "mark", F.explode(F.sequence(F.lit(least), F.least(F.lit(most), F.length("mark") - 1))).alias("n")
