@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.functions import fieldcodec, hashing, records, timestamps, uint256
+from stampbook.operators.joins import keep_small
 from stampbook.operators.ordering import running_sums, value_bucket
 from stampbook.sources.workspace import checkpointed
 
@@ -93,10 +94,10 @@ def _ledger_keys(set_objects: DataFrame) -> DataFrame:
     )
 
 
-def record_checks(stamped: DataFrame, set_objects: DataFrame) -> DataFrame:
-    """``passed`` per stamped record: an AddSetObject of its set with its CID at the same whole second."""
+def record_checks(stamped: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``passed`` per stamped record: a row of ``ledger`` has its set and CID at the same whole second."""
     keyed = stamped.withColumn("_sec", timestamps.epoch_s(F.col("ts_utc")))
-    ledger = _ledger_keys(set_objects).withColumn("_sec", F.floor(F.col("timestamp") / 1000))
+    ledger = ledger.withColumn("_sec", F.floor(F.col("timestamp") / 1000))
     hits = (
         ledger.select("user", "set_cid", "cid", "_sec")
         .join(keyed.select("user", "set_cid", "cid", "_sec").where(F.col("cid").isNotNull()),
@@ -132,37 +133,33 @@ def ledger_diff(dataset_records: DataFrame, set_objects: DataFrame) -> DataFrame
 def audit(dataset_records: DataFrame, set_objects: DataFrame) -> DataFrame:
     """Audit log: one row per failing record, one per failing CID sum, one summary per dataset.
 
-    The stamped records (keys, CID and validity only, no payloads) feed three
-    branches, so they are computed once and checkpointed.
+    The stamped records (keys, CID and validity only, no payloads) and the
+    ledger rows of the datasets' sets feed both kinds of check, so each is
+    read once and checkpointed, and so are the failures.
     """
     st = checkpointed(
         stamped_unique(dataset_records).select("dataset", "seq", "user", "set_cid", "cid", "valid", "ts_utc")
     )
-    checked = record_checks(st, set_objects)
-    rec_fail = checked.where(~F.col("passed")).select(
-        "dataset", "seq", F.lit("record").alias("code"), F.lit(False).alias("ok")
-    )
-    claimed = (
+    claimed, _ = keep_small(
         st.groupBy("dataset", "user", "set_cid")
         .agg(*uint256.limb_sums(F.when(F.col("valid"), F.col("cid")), "_r"))
         .select("dataset", "user", "set_cid", uint256.render_named("_r").alias("claimed"))
     )
-    sets = claimed.select("user", "set_cid")
-    ledger_rows = _ledger_keys(set_objects).join(sets, ["user", "set_cid"], "left_semi")
-    ledger = ledger_rows.groupBy("user", "set_cid").agg(*uint256.limb_sums(F.col("cid"), "_g"))
-    sums = claimed.join(ledger, ["user", "set_cid"], "left").select(
-        "dataset", (F.col("claimed") == uint256.render_named("_g")).alias("sum_ok")
+    ledger = checkpointed(
+        _ledger_keys(set_objects).join(claimed.select("user", "set_cid"), ["user", "set_cid"], "left_semi").drop("id")
     )
-    sum_fail = sums.where(~F.col("sum_ok")).select(
-        "dataset", F.lit(None).cast("int").alias("seq"), F.lit("sum").alias("code"), F.lit(False).alias("ok")
+    rec_fail = record_checks(st, ledger).where(~F.col("passed")).select("dataset", "seq", F.lit("record").alias("code"))
+    committed = ledger.groupBy("user", "set_cid").agg(*uint256.limb_sums(F.col("cid"), "_g"))
+    sum_fail = (
+        claimed.join(committed, ["user", "set_cid"], "left")
+        .where(F.col("claimed") != uint256.render_named("_g"))
+        .select("dataset", F.lit(None).cast("int").alias("seq"), F.lit("sum").alias("code"))
     )
-    failures = rec_fail.unionByName(sum_fail)
+    failures = checkpointed(rec_fail.unionByName(sum_fail).withColumn("ok", F.lit(False)))
     failed = failures.select("dataset").distinct().withColumn("_failed", F.lit(True))
-    summary = (
-        st.select("dataset").distinct()
-        .join(failed, "dataset", "left")
-        .select("dataset", F.lit(None).cast("int").alias("seq"), F.lit("summary").alias("code"),
-                F.col("_failed").isNull().alias("ok"))
+    summary = claimed.select("dataset").distinct().join(failed, "dataset", "left").select(
+        "dataset", F.lit(None).cast("int").alias("seq"), F.lit("summary").alias("code"),
+        F.col("_failed").isNull().alias("ok"),
     )
     return failures.unionByName(summary)
 

@@ -67,22 +67,24 @@ def ship_package(spark: SparkSession) -> None:
     The Arrow functions are imported by module name on the workers. When the
     package is neither installed there nor in their working folder, they
     cannot load it; so the package is zipped into the shared folder and added
-    with ``addPyFile``. When the shared folder is not a local path (a
-    cluster file system), nothing is shipped: install the package on the
-    executors instead.
+    with ``addPyFile``. That needs a shared folder with a plain path; with one
+    on a cluster file system the job stops here, rather than in its first
+    Python function.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    _SHIPPED.add(app)
     package_parent = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     if _workers_can_import(spark, package_parent):
+        _SHIPPED.add(app)
         return
     folder = shared_dir(spark)
     if "://" in folder:
-        return
+        raise RuntimeError(f"can't ship the package through {folder}: install it on the executors and the driver, "
+                           "or put its folder on PYTHONPATH there")
     target = new_run_dir(spark, "package")
     os.makedirs(target)
     archive = shutil.make_archive(os.path.join(target, "stampbook"), "zip", root_dir=package_parent,
                                   base_dir="stampbook")
     spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
