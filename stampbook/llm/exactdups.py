@@ -115,11 +115,23 @@ def find_copies(
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row with a larger doc_id repeats; all columns stay.
+    """``docs`` with one row of each group of equal texts, the one with the largest doc_id; all columns stay.
 
     A doc_id that stands for several texts loses only those that are repeated.
-    Rows equal in both doc_id and text all stay.
+    Of rows equal in both doc_id and text, or of copies without doc_id, any one stays.
     """
-    dropped = find_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha"))
-    same = (docs["doc_id"] == dropped["id"]) & (F.sha2(folded(docs["text"]), 256) == dropped["sha"])
-    return docs.join(dropped, same, "left_anti")
+    found = checkpointed(find_copies(docs).where("group_size > 1"))
+    dropped = found.where(~F.col("kept") | (F.col("doc_id").isNull() & F.col("keep_id").isNotNull())).select(
+        F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha")
+    ).distinct()
+    digest = F.sha2(folded(docs["text"]), 256)
+    left = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["id"]) & (digest == dropped["sha"]), "left_anti")
+    stays = found.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    again = stays.groupBy(F.col("text_sha256").alias("sha")).count().where("count > 1").select("sha")
+    if again.isEmpty():
+        return left
+    name = "_".join(["digest", *docs.columns])  # longer than any column's name
+    keyed = left.withColumn(name, F.sha2(folded(F.col("text")), 256))
+    again = again.withColumnRenamed("sha", name)
+    repeated = keyed.join(again, name, "left_semi").dropDuplicates([name])
+    return keyed.join(again, name, "left_anti").unionByName(repeated).select(*docs.columns)
