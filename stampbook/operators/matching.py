@@ -318,7 +318,8 @@ def head_matches_of_all_sets(criteria: DataFrame, set_objects: DataFrame) -> Dat
     Each set's first rows (one more than the longest list has) are gathered
     once, and its beginnings of every length that occurs among the lists are
     joined to the lists on the digest of their CIDs, so a common CID costs no
-    more than any other. A match's position counts within its list.
+    more than any other. Only lengths and digests are copied for that; the rows
+    are fetched for the matches. A match's position counts within its list.
     """
     lists = criteria.distinct().groupBy("criteria_id").agg(
         F.array_sort(F.collect_list(F.struct("timestamp", "pos", "object_cid"))).alias("items")
@@ -329,13 +330,17 @@ def head_matches_of_all_sets(criteria: DataFrame, set_objects: DataFrame) -> Dat
     if not sizes:
         sizes = [0]
     first = top_n_per_group(set_objects, ["user", "set_cid"], ["timestamp", "id"], max(sizes) + 1, "i")
-    sets = first.groupBy("user", "set_cid").agg(
+    sets = checkpointed(first.groupBy("user", "set_cid").agg(
         F.array_sort(F.collect_list(F.struct("i", "object_cid", "timestamp"))).alias("rows")
-    )
-    begun = sets.withColumn("n", F.explode(F.array(*[F.lit(n) for n in sorted(sizes)]))).where(F.size("rows") >= F.col("n"))
-    begun = begun.withColumn("head", F.sha2(F.to_json(F.slice("rows.object_cid", 1, F.col("n"))), 256))
+    ))
+    lengths = F.filter(F.array(*[F.lit(n) for n in sorted(sizes)]), lambda n: n <= F.size("rows"))
+    heads = F.transform(lengths, lambda n: F.struct(
+        n.alias("n"), F.sha2(F.to_json(F.slice("rows.object_cid", 1, n)), 256).alias("head")
+    ))
+    begun = sets.select("user", "set_cid", F.inline(heads))
+    pairs = begun.join(lists.select("criteria_id", "n", "head"), ["n", "head"]).select("criteria_id", "user", "set_cid")
     gaps = F.zip_with(F.slice("rows", 1, F.col("n")), "items", lambda r, c: F.abs(r["timestamp"] - c["timestamp"]))
-    found = checkpointed(begun.join(lists, ["n", "head"]).select(
+    found = checkpointed(pairs.join(sets, ["user", "set_cid"]).join(lists, "criteria_id").select(
         "criteria_id", "user", "set_cid", F.aggregate(gaps, F.lit(0).cast("bigint"), lambda s, g: s + g).alias("d"),
         F.element_at("rows", F.col("n"))["timestamp"].alias("last_matching_element_timestamp"),
         (F.size("rows") == F.col("n")).alias("is_full_match"),
