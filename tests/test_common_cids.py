@@ -37,12 +37,15 @@ def test_candidates_of_common_cids_are_exact(ledger, common_sets):
     held, wanted = held_by_set(rows), defaultdict(list)
     for k, _, cid, _ in lists:
         wanted[k].append(cid)
-    fuzzy = set()
+    fuzzy, head = set(), set()
     for k, cids in wanted.items():
         need = len(cids) if len(cids) < 5 else -(-len(cids) * 8 // 10)
         counts = sorted((-sum(h[c] for c in set(cids)), key) for key, h in held.items())[:5]
         fuzzy |= {(k, *key, -n, i) for i, (n, key) in enumerate(counts, 1) if -n >= need}
+        full = sorted(key for key, h in held.items() if all(h[c] for c in cids))[:5]
+        head |= {(k, *key, i) for i, key in enumerate(full, 1)}
     assert {tuple(r) for r in matching.fuzzy_candidates(criteria, sets, common_sets=common_sets).collect()} == fuzzy
+    assert {tuple(r) for r in matching.head_candidates(criteria, sets, first_sets=common_sets + 1).collect()} == head
 
 
 def test_few_sets_contend_for_a_group_of_common_cids(ledger, spark):
