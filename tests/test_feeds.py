@@ -113,3 +113,13 @@ def test_copied_sets_need_the_whole_content_of_another_user(spark):
     rows = [(f"{s}-{i}", u, s, o, 1, s, t) for u, s, objects, t in sets for i, o in enumerate(objects)]
     got = lookups.copied_sets(spark.createDataFrame(rows, schemas.EVENT_ADD_SET_OBJECT)).collect()
     assert [tuple(r) for r in got] == [("0xb", "s2", "0xa", "s1", 2, 5, 1)]
+
+
+def test_appended_rows_are_stored_once(spark, scratch, monkeypatch):
+    """No copy of new ledger rows is kept beside the ledger."""
+    monkeypatch.setattr("pyspark.sql.DataFrame.checkpoint", None)
+    requests = spark.createDataFrame([("0xa", "0x1", 5), ("0xa", "0x2", 6)], "user string, object_cid string, timestamp long")
+    for expected in (2, 0):
+        rows = appends.commit_requests(requests, 1)
+        assert appends.append_to_ledger(spark, scratch, rows) == {"event_add_object": expected, "event_add_set_object": 0}
+    assert read_table(spark, scratch, "event_add_object").count() == 2
