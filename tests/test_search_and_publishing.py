@@ -102,6 +102,25 @@ def test_types_and_names_of_json_keys(spark, scratch):
     assert (rows[1]["m"], rows[1]["o"], rows[1]["_"]) == ("é", "plain", 1)
 
 
+def test_many_json_datasets_are_published_by_few_jobs(spark, scratch):
+    last_job = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=0)
+    jobs = []
+    for n in (2, 60):
+        # Made-up datasets, each with a key of its own, whose records lie in several files.
+        rows = [(f"d{d}", seq, "json", f'{{"k{d}": {seq}}}', None) for d in range(n) for seq in (0, 7, publishing.RECORDS_AT_ONCE + d)]
+        records = spark.createDataFrame(rows, "dataset string, seq int, record_type string, str_value string, ts string")
+        out, before = f"{scratch}/{n}", last_job()
+        publishing.publish(records, out)
+        jobs.append(last_job() - before)
+        places = {r.dataset: r.folder for r in spark.read.parquet(f"{out}/places").collect()}
+        assert len(places) == len(set(places.values())) == n
+        for d in (0, n - 1):
+            table = spark.read.parquet(f"{out}/{places[f'd{d}']}")
+            assert table.columns == ["seq", "ts", f"k{d}", "dataset"]
+            assert sorted(r[f"k{d}"] for r in table.collect()) == [0, 7, publishing.RECORDS_AT_ONCE + d]
+    assert jobs[1] < jobs[0] + 20
+
+
 def converted(value):
     """The value with its big numbers as integers, and how many there were."""
     if isinstance(value, dict):
