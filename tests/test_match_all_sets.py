@@ -109,3 +109,19 @@ def test_unordered_sets_hold_the_same_cids_as_often(spark, data_dir):
         sets[r.user, r.set_cid][r.object_cid] += 1
     want = {(i, *key) for i, own in lists.items() for key, held in sets.items() if own == held}
     assert {(r.criteria_id, r.user, r.set_cid) for r in jobs.unordered_matches(criteria, events).collect()} == want and want
+
+
+def test_lists_of_common_cids_meet_few_sets(spark):
+    """Made-up sets that all begin with one CID: only those that go on like a list are compared with it."""
+    events = [(f"{s}-{t}", "u", f"s{s}", c, t) for s in range(200) for t, c in enumerate(["hot", f"a{s}", f"b{s}", f"c{s}", "hot", "hot", "hot"])]
+    lists = [(s, t, c, t) for s in range(200) for t, c in enumerate(["hot", f"a{s}", f"b{s}", f"c{s}", "hot"][: 5 - s % 2 * 3])]
+    sets = spark.createDataFrame(events, "id string, user string, set_cid string, object_cid string, timestamp long")
+    criteria = spark.createDataFrame(lists, "criteria_id long, pos int, object_cid string, timestamp long")
+    index = matching.criteria_index(criteria, sets)
+    assert {(r.criteria_id, r.set_cid) for r in matching.near_head_candidates(criteria, sets, 0.2, index).collect()} == {(s, f"s{s}") for s in range(200)}
+
+
+def test_lists_alike_in_their_cids_are_searched_for_once(spark):
+    lists = [(k, pos, f"c{pos + k % 2}", 10 * k + pos) for k in range(6) for pos in range(3)]
+    criteria = spark.createDataFrame(lists, "criteria_id long, pos int, object_cid string, timestamp long")
+    assert {tuple(r) for r in matching.alike_lists(criteria).collect()} == {(k, k % 2) for k in range(6)}
