@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stampbook.functions.editscript import edit_scripts
 from stampbook.operators import matching
+from stampbook.operators.ordering import position_in_group
 from stampbook.plans import matching as jobs
 
 
@@ -125,3 +126,10 @@ def test_lists_alike_in_their_cids_are_searched_for_once(spark):
     lists = [(k, pos, f"c{pos + k % 2}", 10 * k + pos) for k in range(6) for pos in range(3)]
     criteria = spark.createDataFrame(lists, "criteria_id long, pos int, object_cid string, timestamp long")
     assert {tuple(r) for r in matching.alike_lists(criteria).collect()} == {(k, k % 2) for k in range(6)}
+
+
+def test_positions_come_with_the_largest_value_of_the_group(spark):
+    rows = spark.createDataFrame([(k, v) for k in (1, 2) for v in range(0, 50 * k, 7)], "k int, v int")
+    got = position_in_group(rows, ["k"], ["v"], F.floor(F.col("v") / 10), "place", {"most": F.col("v")}).collect()
+    assert sorted((r.k, r.v, r.place, r.most) for r in got) == [
+        (k, v, i, most) for k, most in ((1, 49), (2, 98)) for i, v in enumerate(range(0, 50 * k, 7), 1)]
