@@ -17,7 +17,6 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -36,8 +35,10 @@ SPLIT = (
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Ranks that one word of the lower bitmap covers.
 SPAN = 256
-# Words whose token ids a worker remembers between batches (about 200 bytes each).
-MEMORY = 800_000
+# Words whose token ids a worker remembers (about 200 bytes each), besides those of the texts at hand.
+MEMORY = 500_000
+# Characters of text encoded at once; a longer text is encoded alone.
+CHUNK_CHARS = 500_000
 # Bytes of the pieces that share a queue; a longer piece has its own.
 GROUP_BYTES = 200_000
 
@@ -128,11 +129,13 @@ class Encoder:
 
     No piece crosses the start of a single space between two other characters,
     so texts are cut there first, and each distinct word is split into pieces
-    and merged once, as long as it is remembered.
+    and merged once, as long as it is remembered. Remembered words are in two
+    halves: when the newer one is full, it replaces the older one, from which
+    only the words that were used meanwhile have moved on.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.words = ranks, {}
+        self.ranks, self.words, self.older = ranks, {}, {}
         self.pieces, self.cut = regex.compile(SPLIT).findall, re.compile(r"(?<=\S) (?=\S)").split
 
     def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
@@ -151,12 +154,14 @@ class Encoder:
         return {part: b"".join([ids[p] for p in own]) for part, own in zip(parts, pieces, strict=True)}
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.words) > MEMORY:  # forget the older half
-            for old in list(islice(self.words, len(self.words) // 2)):
-                del self.words[old]
+        if len(self.words) > MEMORY // 2:
+            self.words, self.older = {}, self.words
         cuts = [self.cut(text) for text in texts]
         firsts = self._encode_parts(list({first for first, *_ in cuts}))
-        new = list({word for _, *rest in cuts for word in rest if word not in self.words})
+        new = {word for _, *rest in cuts for word in rest if word not in self.words}
+        used = new & self.older.keys()
+        self.words.update((word, self.older.pop(word)) for word in used)
+        new = list(new - used)
         known = self._encode_parts([" " + word for word in new])
         self.words.update((word, known[" " + word]) for word in new)
         recall = self.words.__getitem__
@@ -186,7 +191,7 @@ def encoded(batches: Iterator[pd.DataFrame], ranks: dict[bytes, int]) -> Iterato
     encode = worker_encoder(ranks)
     for batch in batches:
         texts = [text or "" for text in batch["text"]]
-        for part in chunks(texts):
+        for part in chunks(texts, CHUNK_CHARS):
             yield batch["doc_id"].iloc[part], texts[part], encode(texts[part])
 
 

@@ -59,8 +59,9 @@ PATTERNS = ("insult", "insult_aimed", "insult_negated", "insult_reported", "thre
 
 CLAUSES = regex.compile(r"[^.!?;:\n]+")
 WORDS = regex.compile(r"\p{L}+(?:'\p{L}+)?")
-# Words whose symbol a worker remembers, and words or marks that it counts before it passes them on.
-MEMORY = 500_000
+# Words whose symbol a worker remembers, and words or marks that it counts before it passes them on
+# (about 200 bytes each).
+MEMORY = 150_000
 
 
 @dataclass(frozen=True)
@@ -118,10 +119,10 @@ def patterns(text: str | None, grammar: Grammar, known: dict[str, int]) -> list[
     found = [0] * len(PATTERNS)
     text = (text or "").lower()
     words = WORDS.findall(text)
+    if len(known) >= MEMORY:  # never while the words of a text are looked up
+        known.clear()
     for word in words:
         if word not in known:
-            if len(known) >= MEMORY:
-                known.clear()
             known[word] = word_symbol(word, grammar)
     if any(known.get(word, 0) in (INSULT, THREAT) for word in set(words)):
         for clause in CLAUSES.findall(text):
