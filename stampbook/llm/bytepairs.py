@@ -2,11 +2,13 @@
 
 A text is split by the vocabulary's pattern and every piece is encoded by
 itself: the adjacent pair of tokens whose joined bytes have the lowest rank is
-merged first, the leftmost of equals, until no pair has a rank. The pairs of a
-piece wait in a queue of buckets, one for each rank. A two-level bitmap marks
-the buckets that hold something, so the next rank is its first set bit; an
-entry whose pair has changed since is skipped. A piece of n bytes takes about
-n log n steps, which holds for pieces of millions of bytes too.
+merged first, the leftmost of equals, until no pair has a rank. Short pieces,
+which nearly all are, are merged side by side in arrays, one pair of each piece
+at a time. The pairs of longer pieces wait in a queue of buckets, one for each
+rank. A two-level bitmap marks the buckets that hold something, so the next rank
+is its first set bit; an entry whose pair has changed since is skipped. A piece
+of n bytes takes about n log n steps, which holds for pieces of millions of
+bytes too.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import base64
 import os
 import re
 from array import array
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 
@@ -41,6 +44,9 @@ MEMORY = 500_000
 CHUNK_CHARS = 500_000
 # Bytes of the pieces that share a queue; a longer piece has its own.
 GROUP_BYTES = 200_000
+# Bytes of the longest piece that is merged side by side with others, and how many are at once.
+SHORT_BYTES = 32
+SIDE_BY_SIDE = 4096
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -124,6 +130,61 @@ def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
     return ids
 
 
+class ShortPieces:
+    """Merges many short pieces at once, with the rank of every pair of tokens in a sorted array.
+
+    Every single byte needs a rank, so that pieces consist of tokens at any time.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.none = max(ranks.values()) + 1  # no token
+        self.first = np.array([ranks[bytes([byte])] for byte in range(256)])
+        pairs = {
+            ranks[token[:cut]] * (self.none + 1) + ranks[token[cut:]]: rank
+            for token, rank in ranks.items() for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self.pairs = np.array([*sorted(pairs), np.iinfo(np.int64).max])
+        self.ranks = np.array([*(pairs[pair] for pair in self.pairs[:-1].tolist()), self.none])
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left * (self.none + 1) + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.ranks[at], self.none)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed token ids of each piece."""
+        n, sizes = len(pieces), np.array([len(piece) for piece in pieces])
+        width = int(sizes.max())
+        raw = np.frombuffer(b"".join([piece.ljust(width) for piece in pieces]), dtype=np.uint8).reshape(n, width)
+        # One column for each piece and a last row without tokens, which comes after the end and before the start.
+        ids = np.full((width + 1, n), self.none)
+        ids[:-1] = np.where(np.arange(width)[:, None] < sizes, self.first[raw.T], self.none)
+        # The rank of each token with the next one, and its row to tell the leftmost of equals.
+        pair = np.full((width + 1, n), self.none * (width + 1))
+        pair[:-1] = self._rank(ids[:-1], ids[1:]) * (width + 1) + np.arange(width)[:, None]
+        after = np.arange(n, (width + 2) * n)
+        before = np.arange(-n, width * n)
+        by_row, ids, pair = pair, ids.ravel(), pair.ravel()
+        while True:
+            lowest = by_row.min(axis=0)
+            column = np.flatnonzero(lowest < self.none * (width + 1))
+            if not len(column):
+                break
+            rank, row = np.divmod(lowest[column], width + 1)
+            at = row * n + column
+            gone = after[at]
+            end, left = after[gone], before[at]
+            ids[at], ids[gone], pair[gone] = rank, self.none, self.none * (width + 1)
+            after[at], before[end] = end, at
+            pair[at] = self._rank(rank, ids[end]) * (width + 1) + row
+            pair[left] = self._rank(ids[left], rank) * (width + 1) + left // n % (width + 1)
+        tokens = ids.reshape(width + 1, n).T
+        held = tokens != self.none
+        packed = tokens[held].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(held.sum(axis=1))).tolist()
+        return [packed[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+
 class Encoder:
     """Encodes texts to token ids (little-endian unsigned 32-bit integers).
 
@@ -136,15 +197,20 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.words, self.older = ranks, {}, {}
+        self.short = ShortPieces(ranks) if all(bytes([byte]) in ranks for byte in range(256)) else None
         self.pieces, self.cut = regex.compile(SPLIT).findall, re.compile(r"(?<=\S) (?=\S)").split
 
     def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
-        """The packed ids of distinct parts of texts; pieces are merged in groups of about GROUP_BYTES."""
+        """The packed ids of distinct parts of texts; long pieces are merged in groups of about GROUP_BYTES."""
         pieces = [[p.encode("utf-8", "replace") for p in self.pieces(part)] for part in parts]
         ids: dict[bytes, bytes] = {}
+        distinct = sorted({p for own in pieces for p in own}, key=len)
+        n_short = bisect_right(distinct, SHORT_BYTES, key=len) if self.short else 0
+        for start in range(0, n_short, SIDE_BY_SIDE):
+            side = distinct[start : min(start + SIDE_BY_SIDE, n_short)]
+            ids.update(zip(side, self.short.merge(side), strict=True))
         group, size = [], 0
-        distinct = {p for own in pieces for p in own}
-        for count, piece in enumerate(distinct, 1):
+        for count, piece in enumerate(distinct[n_short:], n_short + 1):
             group.append(piece)
             size += len(piece)
             if size >= GROUP_BYTES or count == len(distinct):
